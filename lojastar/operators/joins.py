@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default largest row count that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops reading once
+    the bound is passed.  Above the bound the join falls back to Spark's own
+    choice (a shuffled sort-merge join, re-planned by AQE at runtime).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
