@@ -431,3 +431,31 @@ def order_status_snapshot(
         nxt.write.mode("overwrite").parquet(path)
         history = spark.read.parquet(path)
     return history
+
+
+# ---------------------------------------------------------------- streams
+def daily_feed_stream(spark, folder, out: str | None = None):
+    """Stream the order extracts of ``folder`` into day-partitioned raw orders."""
+    from lojastar.streaming import order_feed
+
+    target = out or run_folder(spark, "daily_feed_stream")
+    return order_feed.run_order_feed(
+        spark,
+        order_feed.source_glob(folder, "shop_orders"),
+        f"{target}/orders",
+        f"{target}/_checkpoint",
+    )
+
+
+def fx_feed_stream(spark, folder, out: str | None = None):
+    """Stream the rate answers of ``folder`` into the rate table seeded from it."""
+    from lojastar.streaming import fx_feed, order_feed
+
+    target = out or run_folder(spark, "fx_feed_stream")
+    return fx_feed.run_fx_feed(
+        spark,
+        order_feed.source_glob(folder, "fx_responses"),
+        f"{target}/usd_brl_rates",
+        f"{target}/_checkpoint",
+        initial_rates=read_source(spark, folder, "usd_brl_rates"),
+    )

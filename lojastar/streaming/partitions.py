@@ -1,0 +1,123 @@
+"""Replace keyed rows inside a partitioned Parquet table, one micro-batch at a time.
+
+Only the partitions that a batch touches are read (a brace glob over their
+folders, so the rest of the table is never listed) and rewritten, with a
+dynamic partition overwrite.  Spark writes the new files to a staging folder
+and swaps the partitions in only after every task has finished reading, so
+reading and replacing the same partitions in one job is safe.  Partitions
+left without rows are cleared by an empty overwrite.  The new content of a
+partition is its old rows minus the updated keys plus the updates, so a batch
+retried after a failure -- even one that replaced some partitions already --
+ends with the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    try:
+        spark.read.schema(schema).parquet(path).limit(0).collect()
+        return True
+    except AnalysisException as exc:
+        if _missing(exc):
+            return False
+        raise
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A partitioned table read with its schema (partition values stay text)."""
+    if not table_exists(spark, path, schema):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: T.StructType, part_col: str, values: Sequence[str]
+) -> DataFrame:
+    """Rows of the listed partitions only; absent partitions contribute nothing."""
+    glob = f"{path}/{part_col}={{{','.join(values)}}}"
+    try:
+        df = spark.read.schema(schema).option("basePath", path).parquet(glob)
+        df.limit(0).collect()
+        return df
+    except AnalysisException as exc:
+        if _missing(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def replace_rows(
+    spark: SparkSession,
+    table_path: str,
+    schema: T.StructType,
+    updates: DataFrame,
+    keys: Sequence[str],
+    part_col: str,
+    old_parts_col: str | None = None,
+) -> None:
+    """Replace the rows of ``keys`` in ``table_path`` with ``updates``.
+
+    ``updates`` holds the table's columns, one row per key; ``old_parts_col``
+    (optional) names an array column of partitions the key may have lived in
+    before, when a row can move between partitions.  ``updates`` is persisted
+    for the call, so the plan behind it runs once.
+    """
+    updates = updates.persist()
+    try:
+        _replace(spark, table_path, schema, updates, keys, part_col, old_parts_col)
+    finally:
+        updates.unpersist()
+
+
+def _replace(spark, table_path, schema, updates, keys, part_col, old_parts_col) -> None:
+    cols = schema.fieldNames()
+    new_parts = {
+        r[0] for r in updates.select(part_col).where(F.col(part_col).isNotNull()).distinct().collect()
+    }
+    old_parts: set[str] = set()
+    if old_parts_col is not None:
+        old_parts = {
+            r[0]
+            for r in updates.select(F.explode(old_parts_col))
+            .where(F.col("col").isNotNull())
+            .distinct()
+            .collect()
+        }
+    # Both sets hold one value per touched partition: small, bounded collects.
+    affected = sorted(new_parts | old_parts)
+    if not affected:
+        return
+    old = read_partitions(spark, table_path, schema, part_col, affected)
+    kept = old.join(updates.select(*keys), list(keys), "left_anti")
+    emptied = sorted(old_parts - new_parts)
+    if emptied:
+        remaining = {
+            r[0]
+            for r in kept.where(F.col(part_col).isin(emptied)).select(part_col).distinct().collect()
+        }
+        emptied = [p for p in emptied if p not in remaining]
+    merged = kept.select(*cols).unionByName(updates.select(*cols))
+    (
+        merged.repartition(part_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part_col)
+        .parquet(table_path)
+    )
+    data_schema = T.StructType([f for f in schema.fields if f.name != part_col])
+    for p in emptied:
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
+            f"{table_path}/{part_col}={p}"
+        )
