@@ -604,3 +604,30 @@ ORACLE_SQL["mart_rebuild"] = with_ctes(
         ]
     ),
 )
+
+ORACLE_SQL["daily_feed_stream"] = with_ctes(
+    ["current_orders"],
+    f"SELECT {_RAW_ORDER_COLS}, substr(order_purchase_timestamp, 1, 10) AS _loaded_for_date "
+    "FROM current_orders",
+)
+
+# Monthly runs from 2016-10-01 to 2019-02-01: each order's status as of each
+# run, with a new version wherever it differs from the previous run's.
+ORACLE_SQL["order_status_snapshot"] = f"""
+WITH runs AS (
+  SELECT CAST(r AS TIMESTAMP) AS as_of
+  FROM range(TIMESTAMP '2016-10-01', TIMESTAMP '2019-02-02', INTERVAL 1 MONTH) t(r)),
+seen AS (
+  SELECT r.as_of, s.order_id,
+    arg_max(s.order_status, s.extracted_at) AS order_status,
+    arg_max({_ts('s.order_purchase_timestamp')}, s.extracted_at) AS purchased_at
+  FROM runs r JOIN shop_orders s ON s.extracted_at < r.as_of
+  GROUP BY r.as_of, s.order_id),
+marked AS (
+  SELECT *, row_number() OVER w = 1
+    OR order_status IS DISTINCT FROM lag(order_status) OVER w AS opens
+  FROM seen WINDOW w AS (PARTITION BY order_id ORDER BY as_of)),
+versions AS (SELECT order_id, order_status, purchased_at, as_of AS valid_from FROM marked WHERE opens)
+SELECT order_id, order_status, purchased_at, valid_from,
+  lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from) AS valid_to
+FROM versions"""
