@@ -459,3 +459,19 @@ def fx_feed_stream(spark, folder, out: str | None = None):
         f"{target}/_checkpoint",
         initial_rates=read_source(spark, folder, "usd_brl_rates"),
     )
+
+
+# Two consecutive scheduled days replayed by the end-to-end job.
+REFRESH_DAYS = ("2018-08-14", "2018-08-15")
+
+
+def warehouse_refresh(spark, folder, out: str | None = None, days=REFRESH_DAYS):
+    """Run the scheduled daily refresh for each of ``days`` on one warehouse
+    folder; returns the graded check report of the last day."""
+    from lojastar.plans.refresh import refresh_day
+
+    target = out or run_folder(spark, "warehouse")
+    report = None
+    for day in days:
+        report = refresh_day(spark, folder, target, day)
+    return report

@@ -231,6 +231,9 @@ def fct_payments(stg_payments: DataFrame) -> DataFrame:
 class Warehouse:
     """Staged views and marts of one folder of raw sources, built lazily.
 
+    ``sources`` is a folder of source tables, or any object that offers the
+    source tables as attributes (``Sources``, or a warehouse's raw layer).
+
     Each attribute is a lazy DataFrame; nothing runs until an action.  The
     calendar bounds are [calendar_start, calendar_end).
     """
@@ -262,12 +265,12 @@ class Warehouse:
     def __init__(
         self,
         spark: SparkSession,
-        sources: Sources | str,
+        sources,
         calendar_start: dt.date = asof.CALENDAR_START,
         calendar_end: dt.date = asof.CALENDAR_END,
     ):
         self.spark = spark
-        self.src = sources if isinstance(sources, Sources) else Sources(spark, sources)
+        self.src = Sources(spark, sources) if isinstance(sources, str) else sources
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
 
