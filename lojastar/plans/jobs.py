@@ -475,3 +475,14 @@ def warehouse_refresh(spark, folder, out: str | None = None, days=REFRESH_DAYS):
     for day in days:
         report = refresh_day(spark, folder, target, day)
     return report
+
+
+def payment_type_mix(spark, folder):
+    """Monthly payment value per payment type and its share of the month."""
+    wh = _wh(spark, folder)
+    return R.payment_type_mix(wh.stg_payments, wh.stg_orders)
+
+
+def review_response_hours(spark, folder):
+    """Mean hours from review creation to answer, per review score."""
+    return R.review_response_hours(_wh(spark, folder).stg_reviews)

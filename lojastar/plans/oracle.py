@@ -631,3 +631,29 @@ versions AS (SELECT order_id, order_status, purchased_at, as_of AS valid_from FR
 SELECT order_id, order_status, purchased_at, valid_from,
   lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from) AS valid_to
 FROM versions"""
+
+ORACLE_SQL["dim_dates"] = with_ctes(
+    ["dim_dates"],
+    "SELECT date_day, CAST(year(date_day) AS INTEGER) AS year, "
+    "CAST(quarter(date_day) AS INTEGER) AS quarter, CAST(month(date_day) AS INTEGER) AS month, "
+    "CAST(day(date_day) AS INTEGER) AS day_of_month, CAST(dayofweek(date_day) AS INTEGER) AS day_of_week, "
+    "dayname(date_day) AS day_name, dayofweek(date_day) IN (0, 6) AS is_weekend FROM dim_dates",
+)
+ORACLE_SQL["payment_type_mix"] = with_ctes(
+    ["stg_payments", "stg_orders"],
+    "SELECT month, payment_type, payments, payment_value, "
+    "CASE WHEN sum(payment_value) OVER (PARTITION BY month) = 0 THEN NULL ELSE "
+    "CAST(payment_value AS DOUBLE) / CAST(sum(payment_value) OVER (PARTITION BY month) AS DOUBLE) "
+    "END AS value_share FROM (SELECT CAST(date_trunc('month', o.purchased_at) AS DATE) AS month, "
+    "p.payment_type, CAST(count(*) AS BIGINT) AS payments, "
+    "CAST(sum(p.payment_value) AS DECIMAL(22,2)) AS payment_value "
+    "FROM stg_payments p JOIN stg_orders o ON p.order_id = o.order_id GROUP BY 1, 2)",
+)
+ORACLE_SQL["review_response_hours"] = with_ctes(
+    ["stg_reviews"],
+    "SELECT review_score, CAST(count(*) AS BIGINT) AS answered_reviews, "
+    "sum(date_diff('second', review_created_at, review_answered_at)) / count(*) / 3600.0 "
+    "AS avg_response_hours FROM stg_reviews "
+    "WHERE review_created_at IS NOT NULL AND review_answered_at IS NOT NULL GROUP BY 1",
+)
+ORACLE_SQL["quality_report"] = ORACLE_SQL["quality_gate"]

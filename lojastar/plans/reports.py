@@ -9,7 +9,7 @@ that must round exactly are computed from whole-number sums with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lojastar.functions.keys import surrogate_key
@@ -252,3 +252,49 @@ def order_person_keys(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFr
             surrogate_key("order_id", "customer_unique_id").alias("order_person_key"),
         )
     )
+
+
+def payment_type_mix(stg_payments: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Per purchase month and payment type: payments, their exact total and the
+    share of the month's payment value (NULL when the month's total is 0).
+
+    Payments whose order is absent have no purchase month and drop out.  The
+    month totals come from a window over the aggregated rows, which hold one
+    row per month and type.
+    """
+    months = stg_orders.select("order_id", month_start(F.to_date("purchased_at")).alias("month"))
+    per_type = (
+        stg_payments.join(months, "order_id", "inner")
+        .groupBy("month", "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("payment_value").cast("decimal(22,2)").alias("payment_value"),
+        )
+    )
+    month_total = F.sum("payment_value").over(Window.partitionBy("month"))
+    return per_type.select(
+        "month",
+        "payment_type",
+        "payments",
+        "payment_value",
+        F.try_divide(F.col("payment_value").cast("double"), month_total.cast("double")).alias(
+            "value_share"
+        ),
+    )
+
+
+def review_response_hours(stg_reviews: DataFrame) -> DataFrame:
+    """Per review score: answered reviews and the mean hours from creation to answer."""
+    secs = F.timestamp_diff("SECOND", F.col("review_created_at"), F.col("review_answered_at"))
+    return (
+        stg_reviews.where(
+            F.col("review_created_at").isNotNull() & F.col("review_answered_at").isNotNull()
+        )
+        .groupBy("review_score")
+        .agg(F.count(F.lit(1)).alias("answered_reviews"), F.sum(secs).alias("s"))
+        .select(
+            "review_score",
+            "answered_reviews",
+            (F.col("s") / F.col("answered_reviews") / F.lit(3600.0)).alias("avg_response_hours"),
+        )
+    )
