@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VALID_FROM = "valid_from"
@@ -29,11 +29,8 @@ def history_schema(source: DataFrame) -> str:
     return f"{fields}, {VALID_FROM} timestamp_ntz, {VALID_TO} timestamp_ntz"
 
 
-def check_run(history: DataFrame | None, source: DataFrame, key: str, as_of: dt.datetime) -> None:
-    """Reject an ``as_of`` that does not advance and a source with repeated keys."""
-    repeated = source.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
-        raise SnapshotError(f"source has repeated values of {key}")
+def check_advances(history: DataFrame | None, as_of: dt.datetime) -> None:
+    """Reject an ``as_of`` that does not advance past every version stamp."""
     if history is not None:
         row = history.agg(
             F.greatest(F.max(VALID_FROM), F.max(VALID_TO)).alias("latest")
@@ -42,6 +39,19 @@ def check_run(history: DataFrame | None, source: DataFrame, key: str, as_of: dt.
             raise SnapshotError(f"as_of {as_of} does not advance past {row['latest']}")
 
 
+def unique_keys(source: DataFrame, key: str) -> DataFrame:
+    """``source`` unchanged, failing the job if any key occurs twice.
+
+    The count is a window over the key, so it shares the shuffle that the
+    merge with the history needs anyway; no separate pass over the source.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy(key))
+    checked = F.when(
+        n > 1, F.raise_error(F.concat(F.lit(f"repeated {key} in snapshot source: "), F.col(key)))
+    ).otherwise(F.col(key))
+    return source.select(checked.alias(key), *[c for c in source.columns if c != key])
+
+
 def snapshot_step(
     history: DataFrame | None,
     source: DataFrame,
@@ -49,8 +59,13 @@ def snapshot_step(
     check_cols: Sequence[str],
     as_of: dt.datetime,
 ) -> DataFrame:
-    """The history after one run at ``as_of`` (validated first)."""
-    check_run(history, source, key, as_of)
+    """The history after one run at ``as_of``.
+
+    An ``as_of`` that does not advance is rejected before anything runs; a
+    source with repeated keys fails the job that computes the result.
+    """
+    check_advances(history, as_of)
+    source = unique_keys(source, key)
     stamp = F.lit(as_of).cast("timestamp_ntz")
     cols = source.columns
     if history is None:

@@ -107,10 +107,13 @@ def load_day(
     empty; re-running adds no duplicates.
     """
     dt.date.fromisoformat(day)
-    orders = day_orders(shop_orders, day)
-    lines = day_lines(order_lines, orders)
-    _write_day(orders, f"{raw_dir}/{RAW_ORDERS_TABLE}", day)
-    _write_day(lines, f"{raw_dir}/{RAW_LINES_TABLE}", day)
+    # One day's orders: kept for the two writes instead of computed twice.
+    orders = day_orders(shop_orders, day).persist()
+    try:
+        _write_day(orders, f"{raw_dir}/{RAW_ORDERS_TABLE}", day)
+        _write_day(day_lines(order_lines, orders), f"{raw_dir}/{RAW_LINES_TABLE}", day)
+    finally:
+        orders.unpersist()
 
 
 def days_of(start: str, end: str) -> list[str]:

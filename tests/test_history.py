@@ -72,8 +72,9 @@ def test_snapshot_rejects_bad_runs(spark):
     with pytest.raises(scd2.SnapshotError):
         scd2.snapshot_step(h, _src(spark, "shipped"), "order_id", ["order_status"], first)
     twice = _src(spark, "shipped").unionByName(_src(spark, "created"))
-    with pytest.raises(scd2.SnapshotError):
-        scd2.snapshot_step(h, twice, "order_id", ["order_status"], dt.datetime(2017, 3, 1))
+    step = scd2.snapshot_step(h, twice, "order_id", ["order_status"], dt.datetime(2017, 3, 1))
+    with pytest.raises(Exception, match="repeated order_id"):
+        step.collect()
 
 
 def test_snapshot_ignores_purchase_time_alone_and_tracks_null_status(spark):
