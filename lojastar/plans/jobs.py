@@ -18,9 +18,9 @@ from lojastar.operators import scd2
 from lojastar.operators.staging import current_orders, type_orders
 from lojastar.plans import reports as R
 from lojastar.plans import suite as S
-from lojastar.plans.gate import grade, quality_gate
+from lojastar.plans.gate import SHUFFLED_STAGES, grade, quality_gate
 from lojastar.plans.marts import Warehouse
-from lojastar.session import run_folder
+from lojastar.session import materialize, run_folder
 from lojastar.sources import fx, loads
 from lojastar.sources.raw import Sources, read_source
 
@@ -332,6 +332,9 @@ def mart_rebuild(spark, folder, out: str | None = None):
     """Rebuild and publish all nine marts; expose the staged inputs as views."""
     target = out or run_folder(spark, "mart_rebuild")
     wh = _wh(spark, folder)
+    # Staged tables behind a shuffle feed several marts: write them once.
+    for name in SHUFFLED_STAGES:
+        wh.__dict__[name] = materialize(wh.table(name), f"{target}/_staged/{name}")
     for name in Warehouse.STAGED:
         wh.table(name).createOrReplaceTempView(name)
     counts = None

@@ -94,15 +94,24 @@ def order_items_enriched(
     )
 
 
-def dim_customers(stg_customers: DataFrame) -> DataFrame:
+def greatest_text(col: str, collation: str | None = None) -> F.Column:
+    """The greatest value of a text column: by code point, or by ``collation``
+    (a Spark collation name such as ``UNICODE``) when one is given."""
+    if collation is None:
+        return F.max(col)
+    return F.max(F.collate(F.col(col), collation)).cast("string")
+
+
+def dim_customers(stg_customers: DataFrame, collation: str | None = None) -> DataFrame:
     """One row per person: key, number of accounts, greatest state and city.
 
-    State and city are each the greatest by code point, taken independently.
+    State and city are each the greatest value, taken independently, so the
+    pair may appear in no input row.
     """
     return stg_customers.groupBy("customer_unique_id").agg(
         F.count_distinct("customer_id").alias("order_account_count"),
-        F.max("state").alias("customer_state"),
-        F.max("city").alias("customer_city"),
+        greatest_text("state", collation).alias("customer_state"),
+        greatest_text("city", collation).alias("customer_city"),
     ).select(
         "customer_unique_id",
         surrogate_key("customer_unique_id").alias("customer_key"),
@@ -142,7 +151,7 @@ def dim_sellers(stg_sellers: DataFrame) -> DataFrame:
     )
 
 
-def dim_geography(stg_geolocation: DataFrame) -> DataFrame:
+def dim_geography(stg_geolocation: DataFrame, collation: str | None = None) -> DataFrame:
     """One centroid per zip prefix, repeated points weighted; greatest state and city.
 
     The means are exact decimal means of all points, converted to double.  The
@@ -150,8 +159,8 @@ def dim_geography(stg_geolocation: DataFrame) -> DataFrame:
     in one task.
     """
     return stg_geolocation.groupBy("zip_code_prefix").agg(
-        F.max("state").alias("state"),
-        F.max("city").alias("city"),
+        greatest_text("state", collation).alias("state"),
+        greatest_text("city", collation).alias("city"),
         F.avg("latitude").cast("double").alias("latitude"),
         F.avg("longitude").cast("double").alias("longitude"),
     )

@@ -121,3 +121,12 @@ def test_rates_fill_weekends(spark, shop):
 def test_reviews_keep_line_breaks(spark, shop):
     msgs = {r["review_comment_message"] for r in jobs.stg_reviews(spark, shop).collect()}
     assert msgs == {"bom\r\nproduto"}
+
+
+def test_collation_changes_the_greatest_city(spark):
+    from lojastar.plans.marts import dim_customers
+
+    rows = [("c1", "u", "1", "são paulo", "SP"), ("c2", "u", "1", "suzano", "SP")]
+    stg = spark.createDataFrame(rows, "customer_id string, customer_unique_id string, zip_code_prefix string, city string, state string")
+    assert dim_customers(stg).first()["customer_city"] == "são paulo"
+    assert dim_customers(stg, collation="UNICODE").first()["customer_city"] == "suzano"
