@@ -329,7 +329,12 @@ def quality_gate_job(spark, folder, out: str | None = None):
 
 # ---------------------------------------------------------------- whole runs
 def mart_rebuild(spark, folder, out: str | None = None):
-    """Rebuild and publish all nine marts; expose the staged inputs as views."""
+    """Rebuild and publish all nine marts; expose the staged inputs as views.
+
+    Each mart is written to ``<out>/<mart>`` (replacing its previous content)
+    and registered as a temporary view over the written table, next to the
+    ten staged views, so SQL can query the warehouse by name.
+    """
     target = out or run_folder(spark, "mart_rebuild")
     wh = _wh(spark, folder)
     # Staged tables behind a shuffle feed several marts: write them once.
@@ -341,9 +346,9 @@ def mart_rebuild(spark, folder, out: str | None = None):
     for name in Warehouse.MARTS:
         path = f"{target}/{name}"
         wh.table(name).write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).agg(
-            F.lit(name).alias("mart"), F.count(F.lit(1)).alias("row_count")
-        )
+        published = spark.read.parquet(path)
+        published.createOrReplaceTempView(name)
+        n = published.agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("row_count"))
         counts = n if counts is None else counts.unionByName(n)
     return counts
 

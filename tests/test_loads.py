@@ -184,3 +184,36 @@ def test_raw_reader_checks_types(spark, scratch):
     df = read_source(spark, shop, "shop_orders")
     assert df.schema == SOURCES["shop_orders"]
     assert df.where(F.col("order_id").isNull()).count() == 0
+
+
+# Rate loads checked against DuckDB over the whole tables; loaded_at is the
+# load's own clock, so it is left out of the comparison.
+_RATE_SQL = r"""
+WITH answers AS (
+  SELECT response_id, fetched_at, endpoint, body FROM fx_responses WHERE status_code = 200),
+daily AS (
+  SELECT json_extract_string(body, '$.date') AS rate_date,
+         regexp_extract(body, '"BRL"\s*:\s*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)', 1) AS rate,
+         fetched_at, response_id
+  FROM answers WHERE endpoint = 'daily'),
+ranged AS (
+  SELECT k.key AS rate_date, CAST(json_extract(k.value, '$.BRL') AS VARCHAR) AS rate, fetched_at, response_id
+  FROM answers, json_each(json_extract(body, '$.rates')) AS k WHERE endpoint = 'range'),
+given AS (
+  SELECT * FROM {source} WHERE rate_date IS NOT NULL AND rate IS NOT NULL AND rate <> ''),
+winners AS (
+  SELECT rate_date, arg_max(rate, (fetched_at, response_id)) AS rate FROM given GROUP BY rate_date)
+SELECT rate_date, base, quote, rate FROM usd_brl_rates WHERE rate_date NOT IN (SELECT rate_date FROM winners)
+UNION ALL
+SELECT rate_date, 'USD', 'BRL', rate FROM winners
+"""
+
+
+@pytest.mark.parametrize("name,source", [("fx_daily_load", "daily"), ("fx_range_backfill", "ranged")])
+def test_rate_loads_match_sql(spark, sf001, name, source):
+    from lojastar.plans import jobs
+    from tests.compare import compare, duck_rows
+
+    df = getattr(jobs, name)(spark, sf001).drop("loaded_at")
+    cols, rows = duck_rows(sf001, _RATE_SQL.format(source=source))
+    assert compare(df, cols, rows) == []
