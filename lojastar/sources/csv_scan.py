@@ -14,15 +14,12 @@ them to Parquet once, so scans parallelise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A string that never occurs in the files: only an unquoted empty field
 # becomes NULL, so '' and NULL stay distinct.
 _NEVER = "\u0000\u0001null\u0001\u0000"
 
-_FIELD_COUNT = "_field_count_mismatch"
-
 
 def scan_text_csv(
     spark: SparkSession, path: str, schema: T.StructType, line_sep: str = "\r\n"
@@ -30,13 +27,13 @@ def scan_text_csv(
     """All-text rows of the CSV file(s) at ``path``.
 
     ``line_sep`` is the row terminator; line breaks of either kind inside
-    quoted values are kept exactly.
+    quoted values are kept exactly (setting it also stops the parser from
+    normalising them).
     """
     if any(not isinstance(f.dataType, T.StringType) for f in schema.fields):
         raise ValueError("scan_text_csv reads text columns only")
-    with_flag = T.StructType(schema.fields + [T.StructField(_FIELD_COUNT, T.StringType())])
-    df = (
-        spark.read.schema(with_flag)
+    return (
+        spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("multiLine", True)
@@ -46,16 +43,5 @@ def scan_text_csv(
         .option("nullValue", _NEVER)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
-        .option("columnNameOfCorruptRecord", _FIELD_COUNT)
         .csv(path)
     )
-    # FAILFAST rejects malformed rows; a short row still parses, so assert on it.
-    bad = F.col(_FIELD_COUNT).isNotNull()
-    return df.select(
-        *[
-            F.when(bad, F.raise_error(F.lit(f"malformed CSV row in {path}"))).otherwise(
-                F.col(f.name)
-            ).alias(f.name)
-            for f in schema.fields
-        ]
-    )

@@ -133,27 +133,41 @@ def load_range(
     """
     days = days_of(start, end)
     in_range = purchase_day().between(F.lit(start), F.lit(end))
+    # The range's orders feed both writes and the list of loaded days.
     orders = _orders_in(shop_orders, in_range).select(
         *ORDER_COLUMNS, purchase_day().alias(LOAD_DAY)
-    )
+    ).persist()
+    try:
+        _write_range(orders, order_lines, raw_dir)
+        # One row per loaded day at most: a small, bounded collect.
+        loaded = {r[0] for r in orders.select(LOAD_DAY).distinct().collect()}
+    finally:
+        orders.unpersist()
+    for day in days:
+        if day not in loaded:
+            for schema, table in ((RAW_ORDERS, RAW_ORDERS_TABLE), (RAW_ORDER_LINES, RAW_LINES_TABLE)):
+                empty = shop_orders.sparkSession.createDataFrame([], schema)
+                _write_day(empty, f"{raw_dir}/{table}", day)
+
+
+def _write_range(orders: DataFrame, order_lines: DataFrame, raw_dir: str) -> None:
+    """Write the range's orders and their lines, replacing exactly their days.
+
+    The rebalance hint groups rows by day so each day gets few files, while
+    adaptive execution splits a day too large for one task and merges small
+    days together.
+    """
     lines = order_lines.join(
         orders.select("order_id", LOAD_DAY), "order_id", "inner"
     ).select(*LINE_COLUMNS, LOAD_DAY)
     for df, table in ((orders, RAW_ORDERS_TABLE), (lines, RAW_LINES_TABLE)):
         (
-            df.repartition(LOAD_DAY)
+            df.hint("rebalance", LOAD_DAY)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_DAY)
             .parquet(f"{raw_dir}/{table}")
         )
-    # One row per loaded day at most: a small, bounded collect.
-    loaded = {r[0] for r in orders.select(LOAD_DAY).distinct().collect()}
-    for day in days:
-        if day not in loaded:
-            for schema, table in ((RAW_ORDERS, RAW_ORDERS_TABLE), (RAW_ORDER_LINES, RAW_LINES_TABLE)):
-                empty = shop_orders.sparkSession.createDataFrame([], schema)
-                _write_day(empty, f"{raw_dir}/{table}", day)
 
 
 def read_raw_orders(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def seed_table(spark: SparkSession, table_path: str, rates: DataFrame) -> None:
     """Write the starting rate table, unless the table already exists."""
     if table_exists(spark, table_path, TABLE_SCHEMA):
         return
-    rates.select(*fx.RATE_COLUMNS, _month().alias(MONTH)).repartition(MONTH).write.mode(
+    rates.select(*fx.RATE_COLUMNS, _month().alias(MONTH)).hint("rebalance", MONTH).write.mode(
         "overwrite"
     ).partitionBy(MONTH).parquet(table_path)
 

@@ -110,7 +110,7 @@ def _replace(spark, table_path, schema, updates, keys, part_col, old_parts_col)
         emptied = [p for p in emptied if p not in remaining]
     merged = kept.select(*cols).unionByName(updates.select(*cols))
     (
-        merged.repartition(part_col)
+        merged.hint("rebalance", part_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
