@@ -52,6 +52,22 @@ def blocked_tables(statuses: Sequence[tuple[str, str]]) -> set[str]:
     return blocked
 
 
+def materialized_tables(wh: Warehouse, folder: str) -> dict[str, DataFrame]:
+    """Every staged table and mart, with the shuffle-derived stages and all
+    marts written once under ``folder`` and read back.
+
+    Checks then read the written columns instead of recomputing each mart
+    once per check; the marts are built from the written stages.
+    """
+    for name in SHUFFLED_STAGES:
+        wh.__dict__[name] = materialize(wh.table(name), f"{folder}/{name}")
+    tables = {name: wh.table(name) for name in Warehouse.STAGED}
+    for name in Warehouse.MARTS:
+        wh.__dict__[name] = materialize(wh.table(name), f"{folder}/{name}")
+        tables[name] = wh.__dict__[name]
+    return tables
+
+
 def quality_gate(
     wh: Warehouse, folder: str, suite: Sequence[Check] = SUITE
 ) -> tuple[DataFrame, list[str]]:
@@ -63,15 +79,7 @@ def quality_gate(
     of recomputing the plans.
     """
     spark = wh.spark
-    cand = f"{folder}/_candidates"
-    for name in SHUFFLED_STAGES:
-        wh.__dict__[name] = materialize(wh.table(name), f"{cand}/{name}")
-    tables: dict[str, DataFrame] = {}
-    for name in Warehouse.STAGED:
-        tables[name] = wh.table(name)
-    for name in Warehouse.MARTS:
-        wh.__dict__[name] = materialize(wh.table(name), f"{cand}/{name}")
-        tables[name] = wh.__dict__[name]
+    tables = materialized_tables(wh, f"{folder}/_candidates")
     report = grade(run_checks(tables, suite))
     report_path = f"{folder}/{REPORT_TABLE}"
     report.coalesce(1).write.mode("overwrite").parquet(report_path)

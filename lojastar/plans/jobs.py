@@ -316,7 +316,11 @@ def check_severity(spark, folder):
 
 
 def quality_report(spark, folder):
-    """All 63 checks graded, without publishing anything."""
+    """All 63 checks graded, without publishing anything.
+
+    One lazy plan: Spark reuses identical shuffles across the checks'
+    branches, so a table shared by several checks is not rebuilt for each.
+    """
     return grade(Q.run_checks(_tables(_wh(spark, folder)), S.SUITE))
 
 
