@@ -632,7 +632,7 @@ SELECT order_id, order_status, purchased_at, valid_from,
   lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from) AS valid_to
 FROM versions"""
 
-ORACLE_SQL["dim_dates"] = with_ctes(
+DIM_DATES_SQL = with_ctes(
     ["dim_dates"],
     "SELECT date_day, CAST(year(date_day) AS INTEGER) AS year, "
     "CAST(quarter(date_day) AS INTEGER) AS quarter, CAST(month(date_day) AS INTEGER) AS month, "

@@ -46,3 +46,11 @@ def test_odd_rows_match_reference_sql(spark, data_dir, name):
     df = _job(name)(spark, folder)
     cols, rows = duck_rows(folder, ORACLE_SQL[name])
     assert compare(df, cols, rows) == []
+
+
+def test_calendar_matches_reference_sql(spark, sf0001):
+    from lojastar.plans.oracle import DIM_DATES_SQL
+
+    df = jobs.dim_dates(spark, sf0001)
+    cols, rows = duck_rows(sf0001, DIM_DATES_SQL)
+    assert compare(df, cols, rows) == []
