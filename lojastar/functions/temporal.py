@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +14,27 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _second_of_day(t: Column) -> Column:
+    return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end``; NULL if either is NULL."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    """Whole seconds from ``start`` to ``end`` (zone-less timestamps); NULL if
+    either is NULL.
+
+    Computed from calendar days and seconds of the day, which a zone-less
+    value holds as written, so no session time zone -- and no daylight-saving
+    gap -- can shift the result.
+    """
+    a, b = _c(start), _c(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("bigint")
+    return days * F.lit(SECONDS_PER_DAY) + (_second_of_day(b) - _second_of_day(a)).cast("bigint")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, built from its text so that no time zone
+    of the Python process or the session converts it."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lojastar.functions.temporal import ntz_literal
+
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
@@ -66,7 +68,7 @@ def snapshot_step(
     """
     check_advances(history, as_of)
     source = unique_keys(source, key)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = ntz_literal(as_of)
     cols = source.columns
     if history is None:
         return source.select(*cols, stamp.alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO))

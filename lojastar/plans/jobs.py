@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lojastar.functions.temporal import ntz_literal
 from lojastar.operators import quality as Q
 from lojastar.operators import scd2
 from lojastar.operators.staging import current_orders, type_orders
@@ -406,7 +407,7 @@ def fx_range_backfill(spark, folder):
 # ---------------------------------------------------------------- history
 def snapshot_source(shop_orders: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per order, its latest extract before ``as_of``: id, status, purchase time."""
-    before = shop_orders.where(F.col("extracted_at") < F.lit(as_of).cast("timestamp_ntz"))
+    before = shop_orders.where(F.col("extracted_at") < ntz_literal(as_of))
     return type_orders(current_orders(before)).select("order_id", "order_status", "purchased_at")
 
 

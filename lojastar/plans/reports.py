@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lojastar.functions.keys import surrogate_key
 from lojastar.functions.numeric import convert_currency, round_ratio, to_whole
-from lojastar.functions.temporal import SECONDS_PER_DAY, month_start
+from lojastar.functions.temporal import SECONDS_PER_DAY, month_start, seconds_between
 
 TOP_N = 12
 
@@ -285,7 +285,7 @@ def payment_type_mix(stg_payments: DataFrame, stg_orders: DataFrame) -> DataFram
 
 def review_response_hours(stg_reviews: DataFrame) -> DataFrame:
     """Per review score: answered reviews and the mean hours from creation to answer."""
-    secs = F.timestamp_diff("SECOND", F.col("review_created_at"), F.col("review_answered_at"))
+    secs = seconds_between("review_created_at", "review_answered_at")
     return (
         stg_reviews.where(
             F.col("review_created_at").isNotNull() & F.col("review_answered_at").isNotNull()
