@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lojastar.functions.casts import strict_cast
+
 SECONDS_PER_DAY = 86400
 
 
@@ -45,9 +47,9 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 def to_text_time(value: Column | str) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS`` text as a zone-less timestamp; '' gives NULL.
 
-    Non-empty text that does not parse fails the job (ANSI cast).
+    Non-empty text that does not parse fails the job.
     """
-    return F.nullif(_c(value), F.lit("")).cast("timestamp_ntz")
+    return strict_cast(F.nullif(_c(value), F.lit("")), "timestamp_ntz")
 
 
 def month_start(day: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Staging: type and rename the raw text feeds, one function per feed.
 
-Casts are ANSI: non-empty text that does not parse as the column's type fails
-the job rather than becoming NULL.  Only the columns documented as such turn
+Casts are strict: non-empty text that does not parse as the column's type
+fails the job rather than becoming NULL, whatever the session's ANSI setting.  Only the columns documented as such turn
 '' into NULL first.  Nothing here filters rows, except that exact repeats of a
 keyed row count once where the feed promises that rows equal on the key are
 copies.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lojastar.functions.casts import strict_cast
 from lojastar.functions.temporal import to_text_time
 
 MONEY = "decimal(12,2)"
@@ -78,12 +79,12 @@ def stg_order_items(order_lines: DataFrame) -> DataFrame:
     """
     return order_lines.distinct().select(
         "order_id",
-        F.col("order_item_id").cast("int").alias("order_item_number"),
+        strict_cast(F.col("order_item_id"), "int").alias("order_item_number"),
         "product_id",
         "seller_id",
         to_text_time("shipping_limit_date").alias("shipping_limit_at"),
-        F.col("price").cast(MONEY).alias("price"),
-        F.col("freight_value").cast(MONEY).alias("freight_value"),
+        strict_cast(F.col("price"), MONEY).alias("price"),
+        strict_cast(F.col("freight_value"), MONEY).alias("freight_value"),
     )
 
 
@@ -103,9 +104,9 @@ def stg_products(shop_products: DataFrame) -> DataFrame:
     return shop_products.select(
         "product_id",
         "product_category_name",
-        _blank_to_null("product_photos_qty").cast("int").alias("product_photos_qty"),
+        strict_cast(_blank_to_null("product_photos_qty"), "int").alias("product_photos_qty"),
         *[
-            _blank_to_null(c).cast(MEASURE).alias(c)
+            strict_cast(_blank_to_null(c), MEASURE).alias(c)
             for c in (
                 "product_weight_g",
                 "product_length_cm",
@@ -130,8 +131,8 @@ def stg_geolocation(geo_points: DataFrame) -> DataFrame:
     """Zip points with exact decimal coordinates; repeated points kept."""
     return geo_points.select(
         F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
-        F.col("geolocation_lat").cast(COORDINATE).alias("latitude"),
-        F.col("geolocation_lng").cast(COORDINATE).alias("longitude"),
+        strict_cast(F.col("geolocation_lat"), COORDINATE).alias("latitude"),
+        strict_cast(F.col("geolocation_lng"), COORDINATE).alias("longitude"),
         F.col("geolocation_city").alias("city"),
         F.col("geolocation_state").alias("state"),
     )
@@ -141,10 +142,10 @@ def stg_payments(order_payments: DataFrame) -> DataFrame:
     """One typed row per (order_id, payment_sequential); exact repeats count once."""
     return order_payments.distinct().select(
         "order_id",
-        F.col("payment_sequential").cast("int").alias("payment_sequential"),
+        strict_cast(F.col("payment_sequential"), "int").alias("payment_sequential"),
         "payment_type",
-        F.col("payment_installments").cast("int").alias("payment_installments"),
-        F.col("payment_value").cast(MONEY).alias("payment_value"),
+        strict_cast(F.col("payment_installments"), "int").alias("payment_installments"),
+        strict_cast(F.col("payment_value"), MONEY).alias("payment_value"),
     )
 
 
@@ -153,7 +154,7 @@ def stg_reviews(order_reviews: DataFrame) -> DataFrame:
     return order_reviews.select(
         "review_id",
         "order_id",
-        _blank_to_null("review_score").cast("int").alias("review_score"),
+        strict_cast(_blank_to_null("review_score"), "int").alias("review_score"),
         "review_comment_title",
         "review_comment_message",
         to_text_time("review_creation_date").alias("review_created_at"),
@@ -176,8 +177,8 @@ def stg_fx_rates(usd_brl_rates: DataFrame) -> DataFrame:
     zero when it has more places.
     """
     return usd_brl_rates.select(
-        F.col("rate_date").cast("date").alias("rate_date"),
+        strict_cast(F.col("rate_date"), "date").alias("rate_date"),
         F.col("base").alias("base_currency"),
         F.col("quote").alias("quote_currency"),
-        F.col("rate").cast(RATE).alias("brl_per_usd"),
+        strict_cast(F.col("rate"), RATE).alias("brl_per_usd"),
     )

@@ -57,3 +57,26 @@ def test_order_id_pattern_rejects_trailing_newline_and_case(spark):
     df = spark.createDataFrame([(ok,), (ok + "\n",), (ok.upper(),), (" " + ok,)], "v string")
     got = [r[0] for r in df.select(F.col("v").rlike(ORDER_ID_PATTERN)).collect()]
     assert got == [True, False, False, False]
+
+
+def test_strict_cast_fails_on_bad_text_even_without_ansi(spark):
+    import pytest
+
+    from lojastar.functions.casts import strict_cast
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        good = spark.createDataFrame([("1.50",), (None,)], "v string")
+        assert [r[0] for r in good.select(strict_cast(F.col("v"), "decimal(12,2)")).collect()] == [
+            Decimal("1.50"),
+            None,
+        ]
+        bad = spark.createDataFrame([("1,50",)], "v string")
+        with pytest.raises(Exception, match="cannot read as decimal"):
+            bad.select(strict_cast(F.col("v"), "decimal(12,2)")).collect()
+        empty = spark.createDataFrame([("",)], "v string")
+        with pytest.raises(Exception, match="cannot read as int"):
+            empty.select(strict_cast(F.col("v"), "int")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
