@@ -31,14 +31,21 @@ def history_schema(source: DataFrame) -> str:
     return f"{fields}, {VALID_FROM} timestamp_ntz, {VALID_TO} timestamp_ntz"
 
 
-def check_advances(history: DataFrame | None, as_of: dt.datetime) -> None:
-    """Reject an ``as_of`` that does not advance past every version stamp."""
-    if history is not None:
-        row = history.agg(
-            F.greatest(F.max(VALID_FROM), F.max(VALID_TO)).alias("latest")
-        ).first()
-        if row["latest"] is not None and as_of <= row["latest"]:
-            raise SnapshotError(f"as_of {as_of} does not advance past {row['latest']}")
+def check_advances(
+    history: DataFrame | None, as_of: dt.datetime, latest_stamp: dt.datetime | None = None
+) -> None:
+    """Reject an ``as_of`` that does not advance past every version stamp.
+
+    ``latest_stamp``, when the caller knows it (it wrote the history), saves
+    reading the history's stamps.
+    """
+    if history is None:
+        return
+    latest = latest_stamp
+    if latest is None:
+        latest = history.agg(F.greatest(F.max(VALID_FROM), F.max(VALID_TO))).first()[0]
+    if latest is not None and as_of <= latest:
+        raise SnapshotError(f"as_of {as_of} does not advance past {latest}")
 
 
 def unique_keys(source: DataFrame, key: str) -> DataFrame:
@@ -60,13 +67,15 @@ def snapshot_step(
     key: str,
     check_cols: Sequence[str],
     as_of: dt.datetime,
+    latest_stamp: dt.datetime | None = None,
 ) -> DataFrame:
     """The history after one run at ``as_of``.
 
     An ``as_of`` that does not advance is rejected before anything runs; a
     source with repeated keys fails the job that computes the result.
+    ``latest_stamp`` is the history's latest stamp when the caller knows it.
     """
-    check_advances(history, as_of)
+    check_advances(history, as_of, latest_stamp)
     source = unique_keys(source, key)
     stamp = ntz_literal(as_of)
     cols = source.columns

@@ -405,10 +405,17 @@ def fx_range_backfill(spark, folder):
 
 
 # ---------------------------------------------------------------- history
-def snapshot_source(shop_orders: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per order, its latest extract before ``as_of``: id, status, purchase time."""
-    before = shop_orders.where(F.col("extracted_at") < ntz_literal(as_of))
-    return type_orders(current_orders(before)).select("order_id", "order_status", "purchased_at")
+def snapshot_source(
+    shop_orders: DataFrame, as_of: dt.datetime, since: dt.datetime | None = None
+) -> DataFrame:
+    """Per order, its latest extract before ``as_of`` (and, with ``since``, at
+    or after ``since``): id, status, purchase time."""
+    window = F.col("extracted_at") < ntz_literal(as_of)
+    if since is not None:
+        window = window & (F.col("extracted_at") >= ntz_literal(since))
+    return type_orders(current_orders(shop_orders.where(window))).select(
+        "order_id", "order_status", "purchased_at"
+    )
 
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
@@ -430,16 +437,25 @@ def order_status_snapshot(
 ):
     """Advance the order-status history once per month; return the final history.
 
-    Each run writes the next history to its own folder and the following run
-    reads it, so a run never overwrites what it reads.
+    A run's source is, per order, the latest extract before its ``as_of``.
+    Only orders with an extract since the previous run can differ from their
+    open version -- every other order's latest extract is the one the open
+    version already reflects -- and a key missing from the source stays open.
+    So each run reads just the extracts of its own window, and the replay
+    reads every extract once instead of once per run.  Each run writes the
+    next history to its own folder and the following run reads it, so a run
+    never overwrites what it reads.
     """
     target = out or run_folder(spark, "order_status_snapshot")
     shop_orders = read_source(spark, folder, "shop_orders")
     history = None
+    since = None
     for i, as_of in enumerate(month_starts(first, last)):
+        source = snapshot_source(shop_orders, as_of, since)
         nxt = scd2.snapshot_step(
-            history, snapshot_source(shop_orders, as_of), "order_id", ["order_status"], as_of
+            history, source, "order_id", ["order_status"], as_of, latest_stamp=since
         )
+        since = as_of
         path = f"{target}/run={i:04d}"
         nxt.write.mode("overwrite").parquet(path)
         history = spark.read.parquet(path)
