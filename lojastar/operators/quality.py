@@ -11,7 +11,7 @@ anti join.  Every result is a small DataFrame of
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,6 @@ ROW_COUNT = "check_row_count"
 MEAN_BETWEEN = "check_mean_between"
 DELIVERED_HAS_DATE = "check_delivered_has_date"
 
-REPORT_COLUMNS = ("model", "check_name", "column_name", "failures")
-
 
 @dataclass(frozen=True)
 class Check:
@@ -44,7 +42,6 @@ class Check:
     pattern: str | None = None
     parent: str | None = None
     parent_column: str | None = None
-    params: dict = field(default_factory=dict, compare=False, hash=False)
 
 
 # ---------------------------------------------------------------- aggregates

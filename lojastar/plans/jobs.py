@@ -118,26 +118,32 @@ def asof_join(spark, folder):
 
 
 def dim_customers(spark, folder):
+    """One row per person: surrogate key, number of order accounts, greatest state and city."""
     return _wh(spark, folder).dim_customers
 
 
 def dim_products(spark, folder):
+    """One row per product: surrogate key, English category with fallbacks, measures, photos."""
     return _wh(spark, folder).dim_products
 
 
 def dim_sellers(spark, folder):
+    """One row per seller: surrogate key, state, city and zip prefix."""
     return _wh(spark, folder).dim_sellers
 
 
 def dim_geography(spark, folder):
+    """One centroid per zip prefix, with its greatest state and city."""
     return _wh(spark, folder).dim_geography
 
 
 def dim_dates(spark, folder):
+    """The calendar dimension, 2016-01-01 to 2018-12-31."""
     return _wh(spark, folder).dim_dates
 
 
 def dim_fx_rates(spark, folder):
+    """The USD-to-BRL rate in force on every calendar day from the first rate."""
     return _wh(spark, folder).dim_fx_rates
 
 
@@ -158,6 +164,7 @@ def fct_order_items(spark, folder, out: str | None = None):
 
 
 def fct_payments(spark, folder):
+    """One row per payment keyed by the hash of order and sequence number."""
     return _wh(spark, folder).fct_payments
 
 
@@ -175,52 +182,64 @@ def currency_convert(spark, folder):
 
 # ---------------------------------------------------------------- reports
 def total_orders(spark, folder):
+    """Dashboard tile: the number of orders, every status included."""
     return R.total_orders(_wh(spark, folder).fct_orders)
 
 
 def total_gmv(spark, folder):
+    """Dashboard tile: the sum of all payments in whole reais."""
     return R.total_gmv(_wh(spark, folder).fct_orders)
 
 
 def monthly_gmv(spark, folder):
+    """Dashboard line: payments summed by purchase month."""
     return R.monthly_gmv(_wh(spark, folder).fct_orders)
 
 
 def top_states(spark, folder):
+    """Dashboard bars: the 12 customer states with the most orders."""
     return R.top_states(_wh(spark, folder).fct_orders)
 
 
 def delivery_by_review_score(spark, folder):
+    """Dashboard bars: mean delivery days for each review score."""
     return R.delivery_by_review_score(_wh(spark, folder).fct_orders)
 
 
 def top_categories(spark, folder):
+    """Dashboard bars: the 12 categories with the most item revenue."""
     return R.top_categories(_wh(spark, folder).fct_order_items)
 
 
 def monthly_fx_average(spark, folder):
+    """Dashboard line: mean daily rate per calendar month, filled days included."""
     return R.monthly_fx_average(_wh(spark, folder).dim_fx_rates)
 
 
 def delivery_vs_estimate_by_state(spark, folder):
+    """Per customer state: delivered orders, mean delivery days and days against the estimate."""
     return R.delivery_vs_estimate_by_state(_wh(spark, folder).fct_orders)
 
 
 def review_delay_correlation(spark, folder):
+    """Pearson correlation of review score and days against the estimate."""
     return R.review_delay_correlation(_wh(spark, folder).fct_orders)
 
 
 def gmv_by_category_region(spark, folder):
+    """Gross item value in BRL and USD per month, category and customer state."""
     wh = _wh(spark, folder)
     return R.gmv_by_category_region(wh.fct_order_items, wh.fct_orders)
 
 
 def seller_on_time_rate(spark, folder):
+    """Per seller: distinct delivered orders, those on time, and their share."""
     wh = _wh(spark, folder)
     return R.seller_on_time_rate(wh.fct_order_items, wh.fct_orders)
 
 
 def repeat_customer_rate(spark, folder):
+    """Share of persons with more than one order account."""
     return R.repeat_customer_rate(_wh(spark, folder).dim_customers)
 
 
@@ -236,30 +255,37 @@ def _failures(spark, folder, checks) -> DataFrame:
 
 
 def check_not_null(spark, folder):
+    """NULL counts of the suite's 28 not-null checks."""
     return _failures(spark, folder, S.NOT_NULL_CHECKS)
 
 
 def check_unique(spark, folder):
+    """Repeated-value counts of the suite's 18 uniqueness checks."""
     return _failures(spark, folder, S.UNIQUE_CHECKS)
 
 
 def check_accepted_values(spark, folder):
+    """Distinct values outside the accepted lists of the suite's 3 checks."""
     return _failures(spark, folder, S.ACCEPTED_VALUES_CHECKS)
 
 
 def check_relationships(spark, folder):
+    """Order-fact rows whose customer key has no parent in the customer dimension."""
     return _failures(spark, folder, S.RELATIONSHIP_CHECKS)
 
 
 def check_between(spark, folder):
+    """Rows outside the inclusive bounds of the suite's 6 range checks."""
     return _failures(spark, folder, S.BETWEEN_CHECKS)
 
 
 def check_in_set(spark, folder):
+    """Rows NULL or outside the value set of the suite's 2 set checks."""
     return _failures(spark, folder, S.IN_SET_CHECKS)
 
 
 def check_regex(spark, folder):
+    """Order ids that are not exactly 32 lowercase hex characters."""
     return _failures(spark, folder, S.REGEX_CHECKS)
 
 
