@@ -1,4 +1,4 @@
-"""Incremental merges and the type-2 snapshot over several runs."""
+"""Incremental merges and the type-2 snapshot over several runs (rows made up for the tests)."""
 
 from __future__ import annotations
 

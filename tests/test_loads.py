@@ -1,4 +1,7 @@
-"""Loads: CSV scans, day replacement, range backfills, full refreshes, rate answers."""
+"""Loads: CSV scans, day replacement, range backfills, full refreshes, rate answers.
+
+Hand-written files, extracts and answers here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming feeds survive restarts, ignore stale answers and move re-dated orders."""
+"""Streaming feeds survive restarts, ignore stale answers and move re-dated orders.
+
+Hand-written extracts here are made up for the tests.
+"""
 
 from __future__ import annotations
 
