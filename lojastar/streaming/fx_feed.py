@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from lojastar.schemas import FX_RESPONSES
 from lojastar.sources import fx
-from lojastar.streaming.partitions import read_table, replace_rows, table_exists
+from lojastar.streaming.partitions import read_table, replace_rows
 
 MONTH = "rate_month"
 
@@ -48,12 +48,17 @@ def _month(col: str = "rate_date") -> F.Column:
 
 
 def seed_table(spark: SparkSession, table_path: str, rates: DataFrame) -> None:
-    """Write the starting rate table, unless the table already exists."""
-    if table_exists(spark, table_path, TABLE_SCHEMA):
-        return
-    rates.select(*fx.RATE_COLUMNS, _month().alias(MONTH)).hint("rebalance", MONTH).write.mode(
-        "overwrite"
-    ).partitionBy(MONTH).parquet(table_path)
+    """Add the starting rates for dates the table does not hold yet.
+
+    Rows are never removed from the rate table, so seeding only missing
+    dates is safe on every start: a seed cut short by a failure is completed
+    on the next start, and a date already replaced by an answer stays as is.
+    """
+    present = read_table(spark, table_path, TABLE_SCHEMA).select("rate_date")
+    missing = rates.select(*fx.RATE_COLUMNS, _month().alias(MONTH)).join(
+        present, "rate_date", "left_anti"
+    )
+    replace_rows(spark, table_path, TABLE_SCHEMA, missing, ["rate_date"], MONTH)
 
 
 def start_fx_feed(
