@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lojastar.functions.casts import strict_cast
+from lojastar.functions.casts import Caster, strict_cast
 
 SECONDS_PER_DAY = 86400
 
@@ -44,12 +44,12 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return seconds_between(start, end).cast("double") / F.lit(float(SECONDS_PER_DAY))
 
 
-def to_text_time(value: Column | str) -> Column:
+def to_text_time(value: Column | str, cast: Caster = strict_cast) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS`` text as a zone-less timestamp; '' gives NULL.
 
     Non-empty text that does not parse fails the job.
     """
-    return strict_cast(F.nullif(_c(value), F.lit("")), "timestamp_ntz")
+    return cast(F.nullif(_c(value), F.lit("")), "timestamp_ntz")
 
 
 def month_start(day: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lojastar.functions.casts import strict_cast
+from lojastar.functions.casts import text_caster
 from lojastar.functions.temporal import to_text_time
 
 MONEY = "decimal(12,2)"
@@ -54,15 +54,16 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
 
 def type_orders(orders_text: DataFrame) -> DataFrame:
     """Type order text columns: five zone-less timestamps, '' as NULL."""
+    cast = text_caster(orders_text)
     return orders_text.select(
         "order_id",
         "customer_id",
         "order_status",
-        to_text_time("order_purchase_timestamp").alias("purchased_at"),
-        to_text_time("order_approved_at").alias("approved_at"),
-        to_text_time("order_delivered_carrier_date").alias("delivered_to_carrier_at"),
-        to_text_time("order_delivered_customer_date").alias("delivered_to_customer_at"),
-        to_text_time("order_estimated_delivery_date").alias("estimated_delivery_at"),
+        to_text_time("order_purchase_timestamp", cast).alias("purchased_at"),
+        to_text_time("order_approved_at", cast).alias("approved_at"),
+        to_text_time("order_delivered_carrier_date", cast).alias("delivered_to_carrier_at"),
+        to_text_time("order_delivered_customer_date", cast).alias("delivered_to_customer_at"),
+        to_text_time("order_estimated_delivery_date", cast).alias("estimated_delivery_at"),
     )
 
 
@@ -77,14 +78,15 @@ def stg_order_items(order_lines: DataFrame) -> DataFrame:
     Rows equal in (order_id, order_item_id) are exact copies, so ``distinct``
     (a hash aggregate with map-side combine) keeps one of each.
     """
+    cast = text_caster(order_lines)
     return order_lines.distinct().select(
         "order_id",
-        strict_cast(F.col("order_item_id"), "int").alias("order_item_number"),
+        cast(F.col("order_item_id"), "int").alias("order_item_number"),
         "product_id",
         "seller_id",
-        to_text_time("shipping_limit_date").alias("shipping_limit_at"),
-        strict_cast(F.col("price"), MONEY).alias("price"),
-        strict_cast(F.col("freight_value"), MONEY).alias("freight_value"),
+        to_text_time("shipping_limit_date", cast).alias("shipping_limit_at"),
+        cast(F.col("price"), MONEY).alias("price"),
+        cast(F.col("freight_value"), MONEY).alias("freight_value"),
     )
 
 
@@ -101,12 +103,13 @@ def stg_customers(shop_customers: DataFrame) -> DataFrame:
 
 def stg_products(shop_products: DataFrame) -> DataFrame:
     """Catalogue typed: photo count int, four measures decimal(18,4); '' as NULL."""
+    cast = text_caster(shop_products)
     return shop_products.select(
         "product_id",
         "product_category_name",
-        strict_cast(_blank_to_null("product_photos_qty"), "int").alias("product_photos_qty"),
+        cast(_blank_to_null("product_photos_qty"), "int").alias("product_photos_qty"),
         *[
-            strict_cast(_blank_to_null(c), MEASURE).alias(c)
+            cast(_blank_to_null(c), MEASURE).alias(c)
             for c in (
                 "product_weight_g",
                 "product_length_cm",
@@ -129,10 +132,11 @@ def stg_sellers(shop_sellers: DataFrame) -> DataFrame:
 
 def stg_geolocation(geo_points: DataFrame) -> DataFrame:
     """Zip points with exact decimal coordinates; repeated points kept."""
+    cast = text_caster(geo_points)
     return geo_points.select(
         F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
-        strict_cast(F.col("geolocation_lat"), COORDINATE).alias("latitude"),
-        strict_cast(F.col("geolocation_lng"), COORDINATE).alias("longitude"),
+        cast(F.col("geolocation_lat"), COORDINATE).alias("latitude"),
+        cast(F.col("geolocation_lng"), COORDINATE).alias("longitude"),
         F.col("geolocation_city").alias("city"),
         F.col("geolocation_state").alias("state"),
     )
@@ -140,25 +144,27 @@ def stg_geolocation(geo_points: DataFrame) -> DataFrame:
 
 def stg_payments(order_payments: DataFrame) -> DataFrame:
     """One typed row per (order_id, payment_sequential); exact repeats count once."""
+    cast = text_caster(order_payments)
     return order_payments.distinct().select(
         "order_id",
-        strict_cast(F.col("payment_sequential"), "int").alias("payment_sequential"),
+        cast(F.col("payment_sequential"), "int").alias("payment_sequential"),
         "payment_type",
-        strict_cast(F.col("payment_installments"), "int").alias("payment_installments"),
-        strict_cast(F.col("payment_value"), MONEY).alias("payment_value"),
+        cast(F.col("payment_installments"), "int").alias("payment_installments"),
+        cast(F.col("payment_value"), MONEY).alias("payment_value"),
     )
 
 
 def stg_reviews(order_reviews: DataFrame) -> DataFrame:
     """Reviews typed: score int, two timestamps; comments unchanged."""
+    cast = text_caster(order_reviews)
     return order_reviews.select(
         "review_id",
         "order_id",
-        strict_cast(_blank_to_null("review_score"), "int").alias("review_score"),
+        cast(_blank_to_null("review_score"), "int").alias("review_score"),
         "review_comment_title",
         "review_comment_message",
-        to_text_time("review_creation_date").alias("review_created_at"),
-        to_text_time("review_answer_timestamp").alias("review_answered_at"),
+        to_text_time("review_creation_date", cast).alias("review_created_at"),
+        to_text_time("review_answer_timestamp", cast).alias("review_answered_at"),
     )
 
 
@@ -176,9 +182,10 @@ def stg_fx_rates(usd_brl_rates: DataFrame) -> DataFrame:
     The rate text is cast exactly to ``decimal(12,6)``, rounding half away from
     zero when it has more places.
     """
+    cast = text_caster(usd_brl_rates)
     return usd_brl_rates.select(
-        strict_cast(F.col("rate_date"), "date").alias("rate_date"),
+        cast(F.col("rate_date"), "date").alias("rate_date"),
         F.col("base").alias("base_currency"),
         F.col("quote").alias("quote_currency"),
-        strict_cast(F.col("rate"), RATE).alias("brl_per_usd"),
+        cast(F.col("rate"), RATE).alias("brl_per_usd"),
     )

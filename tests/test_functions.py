@@ -59,6 +59,23 @@ def test_order_id_pattern_rejects_trailing_newline_and_case(spark):
     assert got == [True, False, False, False]
 
 
+def test_staging_fails_on_bad_text_with_ansi_off(spark):
+    import pytest
+
+    from lojastar.operators.staging import stg_payments
+    from lojastar.schemas import SOURCES
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        # A made-up payment whose value uses a decimal comma.
+        bad = spark.createDataFrame([("o", "1", "boleto", "1", "10,50")], SOURCES["order_payments"])
+        with pytest.raises(Exception, match="cannot read as decimal"):
+            stg_payments(bad).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_strict_cast_fails_on_bad_text_even_without_ansi(spark):
     import pytest
 
