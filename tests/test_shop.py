@@ -130,3 +130,27 @@ def test_collation_changes_the_greatest_city(spark):
     stg = spark.createDataFrame(rows, "customer_id string, customer_unique_id string, zip_code_prefix string, city string, state string")
     assert dim_customers(stg).first()["customer_city"] == "são paulo"
     assert dim_customers(stg, collation="UNICODE").first()["customer_city"] == "suzano"
+
+
+def test_gate_blocks_marts_downstream_of_a_staging_error(spark, tmp_path, scratch):
+    import os
+
+    from tests.shop import CATEGORIES
+
+    # Made-up duplicates: a seller listed twice and a category translated twice.
+    folder = write_shop(
+        spark,
+        str(tmp_path),
+        shop_sellers=[("s1", "01037", "sao paulo", "SP"), ("s1", "01037", "sp", "SP")],
+        category_names=CATEGORIES + [("beleza", "beauty_again")],
+    )
+    report = {
+        (r["model"], r["check_name"], r["column_name"]): r["status"]
+        for r in jobs.quality_gate_job(spark, folder, out=scratch).collect()
+    }
+    assert report[("stg_sellers", "check_unique", "seller_id")] == "error"
+    assert report[("stg_category_translation", "check_unique", "product_category_name")] == "error"
+    published = {n for n in os.listdir(scratch) if not n.startswith("_")}
+    assert "dim_sellers" not in published
+    assert "dim_products" not in published and "fct_order_items" not in published
+    assert {"dim_dates", "dim_fx_rates", "fct_payments", "dim_geography"} <= published
