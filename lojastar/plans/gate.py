@@ -7,6 +7,7 @@ has a check at 'error'.  The graded report is written next to the marts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -74,12 +75,12 @@ def quality_gate(
     """Check every table before publishing it; returns (report, published marts).
 
     Marts are written to ``<folder>/<mart>`` and the graded report to
-    ``<folder>/_quality_report``.  Candidates are written under
-    ``<folder>/_candidates`` first, so checks and publishing read them instead
-    of recomputing the plans.
+    ``<folder>/_quality_report``.  Candidates are written under a new
+    ``<folder>/_candidates/<run>`` first, so checks and publishing read them
+    instead of recomputing the plans.
     """
     spark = wh.spark
-    tables = materialized_tables(wh, f"{folder}/_candidates")
+    tables = materialized_tables(wh, f"{folder}/_candidates/{uuid.uuid4().hex}")
     report = grade(run_checks(tables, suite))
     report_path = f"{folder}/{REPORT_TABLE}"
     report.coalesce(1).write.mode("overwrite").parquet(report_path)

@@ -9,6 +9,7 @@ they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -369,8 +370,9 @@ def mart_rebuild(spark, folder, out: str | None = None):
     target = out or run_folder(spark, "mart_rebuild")
     wh = _wh(spark, folder)
     # Staged tables behind a shuffle feed several marts: write them once.
+    staged = f"{target}/_staged/{uuid.uuid4().hex}"
     for name in SHUFFLED_STAGES:
-        wh.__dict__[name] = materialize(wh.table(name), f"{target}/_staged/{name}")
+        wh.__dict__[name] = materialize(wh.table(name), f"{staged}/{name}")
     for name in Warehouse.STAGED:
         wh.table(name).createOrReplaceTempView(name)
     counts = None
