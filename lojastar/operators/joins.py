@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default largest row count that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+# Default largest row count that is broadcast to every executor: about 20 MB
+# for the narrow key-and-label rows this is used for (ids, category names).
+BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
