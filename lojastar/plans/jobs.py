@@ -543,3 +543,8 @@ def payment_type_mix(spark, folder):
 def review_response_hours(spark, folder):
     """Mean hours from review creation to answer, per review score."""
     return R.review_response_hours(_wh(spark, folder).stg_reviews)
+
+
+def fulfilment_stage_hours(spark, folder):
+    """Mean hours of approval, carrier hand-over and delivery per purchase month."""
+    return R.fulfilment_stage_hours(_wh(spark, folder).stg_orders)

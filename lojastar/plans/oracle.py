@@ -657,3 +657,20 @@ ORACLE_SQL["review_response_hours"] = with_ctes(
     "WHERE review_created_at IS NOT NULL AND review_answered_at IS NOT NULL GROUP BY 1",
 )
 ORACLE_SQL["quality_report"] = ORACLE_SQL["quality_gate"]
+
+ORACLE_SQL["fulfilment_stage_hours"] = with_ctes(
+    ["stg_orders"],
+    "SELECT CAST(date_trunc('month', purchased_at) AS DATE) AS month, "
+    + ", ".join(
+        f"CAST(count(date_diff('second', {a}, {b})) AS BIGINT) AS {n}_orders, "
+        f"CASE WHEN count(date_diff('second', {a}, {b})) = 0 THEN NULL ELSE "
+        f"sum(date_diff('second', {a}, {b})) / (count(date_diff('second', {a}, {b})) * 3600.0) "
+        f"END AS avg_{n}_hours"
+        for n, a, b in (
+            ("approval", "purchased_at", "approved_at"),
+            ("carrier", "approved_at", "delivered_to_carrier_at"),
+            ("delivery", "delivered_to_carrier_at", "delivered_to_customer_at"),
+        )
+    )
+    + " FROM stg_orders GROUP BY 1",
+)

@@ -298,3 +298,31 @@ def review_response_hours(stg_reviews: DataFrame) -> DataFrame:
             (F.col("s") / F.col("answered_reviews") / F.lit(3600.0)).alias("avg_response_hours"),
         )
     )
+
+
+def fulfilment_stage_hours(stg_orders: DataFrame) -> DataFrame:
+    """Per purchase month: mean hours of each fulfilment stage.
+
+    Stages are purchase to approval, approval to hand-over to the carrier and
+    carrier to customer; each mean is over the orders where both of its times
+    are known (a NULL when none), with the count of those orders.
+    """
+    stages = (
+        ("approval", "purchased_at", "approved_at"),
+        ("carrier", "approved_at", "delivered_to_carrier_at"),
+        ("delivery", "delivered_to_carrier_at", "delivered_to_customer_at"),
+    )
+    aggs = []
+    for name, start, end in stages:
+        secs = seconds_between(start, end)
+        aggs += [F.count(secs).alias(f"{name}_orders"), F.sum(secs).alias(f"_{name}_s")]
+    out = stg_orders.groupBy(month_start(F.to_date("purchased_at")).alias("month")).agg(*aggs)
+    cols = ["month"]
+    for name, _, _ in stages:
+        cols += [
+            f"{name}_orders",
+            F.try_divide(F.col(f"_{name}_s"), F.col(f"{name}_orders") * F.lit(3600.0)).alias(
+                f"avg_{name}_hours"
+            ),
+        ]
+    return out.select(*cols)
