@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, SOURCES
@@ -86,3 +87,32 @@ def test_fx_feed_restarts_without_loss(spark, data_dir, scratch):
     got = fx_feed.read_rates(spark, table).drop("loaded_at")
     want = fx.load_answers(src.usd_brl_rates, answers).drop("loaded_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replaying_a_batch_changes_nothing(spark, scratch):
+    from lojastar.streaming.partitions import read_table, replace_rows
+
+    schema = order_feed.TABLE_SCHEMA
+    t = dt.datetime(2017, 1, 10)
+    update_schema = T.StructType(
+        schema.fields + [T.StructField(order_feed.OLD_DAYS, T.ArrayType(T.StringType()))]
+    )
+
+    def row(order_id, status, day, old_days=()):
+        return (order_id, "c", status, f"{day} 10:00:00", None, None, None, None, t, day, list(old_days))
+
+    table = f"{scratch}/orders"
+    first = spark.createDataFrame([row("a", "created", "2017-01-05"), row("b", "created", "2017-01-06")], update_schema)
+    moved = spark.createDataFrame([row("a", "shipped", "2017-01-06", ["2017-01-05"])], update_schema)
+    replace_rows(spark, table, schema, first, ["order_id"], "_loaded_for_date", order_feed.OLD_DAYS)
+    replace_rows(spark, table, schema, moved, ["order_id"], "_loaded_for_date", order_feed.OLD_DAYS)
+    once = sorted(tuple(r) for r in read_table(spark, table, schema).collect())
+    # A retried batch writes the same content again.
+    replace_rows(spark, table, schema, moved, ["order_id"], "_loaded_for_date", order_feed.OLD_DAYS)
+    twice = sorted(tuple(r) for r in read_table(spark, table, schema).collect())
+    assert once == twice
+    # The moved order left its old day, which is now empty.
+    assert [(r[0], r[2], r[-1]) for r in once] == [
+        ("a", "shipped", "2017-01-06"),
+        ("b", "created", "2017-01-06"),
+    ]
