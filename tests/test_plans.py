@@ -55,3 +55,16 @@ def test_report_scans_prune_columns(spark, sf0001):
     plan = _plan(jobs.top_categories(spark, sf0001))
     assert "product_weight_g" not in plan
     assert "order_approved_at" not in plan
+
+
+def test_snapshot_window_reaches_the_scan(spark, sf0001):
+    import datetime as dt
+
+    from lojastar.sources.raw import read_source
+
+    src = jobs.snapshot_source(
+        read_source(spark, sf0001, "shop_orders"), dt.datetime(2017, 2, 1), dt.datetime(2017, 1, 1)
+    )
+    plan = _plan(src)
+    assert "PushedFilters: [IsNotNull(extracted_at), LessThan(extracted_at" in plan
+    assert "GreaterThanOrEqual(extracted_at" in plan
