@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lojastar.operators.quality import DELIVERED_HAS_DATE, Check, run_checks, severity
 from lojastar.plans.marts import Warehouse
 from lojastar.plans.suite import DELIVERED_ERROR_ABOVE, DELIVERED_WARN_ABOVE, SUITE, UPSTREAM
-from lojastar.session import materialize
+from lojastar.session import materialize, write_all
 
 REPORT_TABLE = "_quality_report"
 
@@ -60,15 +60,24 @@ def materialized_tables(wh: Warehouse, folder: str) -> dict[str, DataFrame]:
     Checks then read the written columns instead of recomputing each mart
     once per check; the marts are built from the written stages.
     """
-    for name in SHUFFLED_STAGES:
-        wh.__dict__[name] = materialize(wh.table(name), f"{folder}/{name}")
+    stages = write_all(
+        [_materializer(wh.table(n), f"{folder}/{n}") for n in SHUFFLED_STAGES]
+    )
+    for name, df in zip(SHUFFLED_STAGES, stages):
+        wh.__dict__[name] = df
     tables = {name: wh.table(name) for name in Warehouse.STAGED}
-    for name in Warehouse.MARTS:
-        wh.__dict__[name] = materialize(wh.table(name), f"{folder}/{name}")
-        tables[name] = wh.__dict__[name]
+    plans = [wh.table(n) for n in Warehouse.MARTS]
+    marts = write_all([_materializer(df, f"{folder}/{n}") for n, df in zip(Warehouse.MARTS, plans)])
+    for name, df in zip(Warehouse.MARTS, marts):
+        wh.__dict__[name] = df
+        tables[name] = df
     return tables
 
 
+def _materializer(df: DataFrame, path: str):
+    return lambda: materialize(df, path)
+
+
 def quality_gate(
     wh: Warehouse, folder: str, suite: Sequence[Check] = SUITE
 ) -> tuple[DataFrame, list[str]]:
@@ -88,9 +97,10 @@ def quality_gate(
     # One row per check use: a bounded, tiny collect.
     statuses = [(r["model"], r["status"]) for r in report.select("model", "status").collect()]
     blocked = blocked_tables(statuses)
-    published = []
-    for name in Warehouse.MARTS:
-        if name not in blocked:
-            tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
-            published.append(name)
+    published = [name for name in Warehouse.MARTS if name not in blocked]
+    write_all([_writer(tables[name], f"{folder}/{name}") for name in published])
     return report, published
+
+
+def _writer(df: DataFrame, path: str):
+    return lambda: df.write.mode("overwrite").parquet(path)

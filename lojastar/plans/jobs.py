@@ -22,7 +22,7 @@ from lojastar.plans import reports as R
 from lojastar.plans import suite as S
 from lojastar.plans.gate import SHUFFLED_STAGES, grade, quality_gate
 from lojastar.plans.marts import Warehouse
-from lojastar.session import materialize, run_folder
+from lojastar.session import materialize, run_folder, write_all
 from lojastar.sources import fx, loads
 from lojastar.sources.raw import Sources, read_source
 
@@ -371,15 +371,20 @@ def mart_rebuild(spark, folder, out: str | None = None):
     wh = _wh(spark, folder)
     # Staged tables behind a shuffle feed several marts: write them once.
     staged = f"{target}/_staged/{uuid.uuid4().hex}"
-    for name in SHUFFLED_STAGES:
-        wh.__dict__[name] = materialize(wh.table(name), f"{staged}/{name}")
+    stage_plans = {name: wh.table(name) for name in SHUFFLED_STAGES}
+    stages = write_all(
+        [(lambda n=n: materialize(stage_plans[n], f"{staged}/{n}")) for n in SHUFFLED_STAGES]
+    )
+    for name, df in zip(SHUFFLED_STAGES, stages):
+        wh.__dict__[name] = df
     for name in Warehouse.STAGED:
         wh.table(name).createOrReplaceTempView(name)
+    plans = {name: wh.table(name) for name in Warehouse.MARTS}
+    written = write_all(
+        [(lambda n=n: materialize(plans[n], f"{target}/{n}")) for n in Warehouse.MARTS]
+    )
     counts = None
-    for name in Warehouse.MARTS:
-        path = f"{target}/{name}"
-        wh.table(name).write.mode("overwrite").parquet(path)
-        published = spark.read.parquet(path)
+    for name, published in zip(Warehouse.MARTS, written):
         published.createOrReplaceTempView(name)
         n = published.agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("row_count"))
         counts = n if counts is None else counts.unionByName(n)

@@ -66,3 +66,18 @@ def materialize(df, folder: str):
     """
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def write_all(writes, max_parallel: int = 4) -> list:
+    """Run independent writes as concurrent Spark jobs; returns their results.
+
+    ``writes`` is a list of no-argument callables, each running one job.
+    Spark schedules jobs submitted from several threads side by side, so
+    small tables do not leave the cluster idle while one of them finishes.
+    The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
