@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lojastar.operators.joins import broadcast_if_small
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, RAW_ORDER_LINES, RAW_ORDERS
+from lojastar.session import write_all
 from lojastar.sources.raw import read_source
 
 # Raw table name -> the source table that feeds it, for the full refresh.
@@ -55,11 +56,13 @@ def full_refresh(spark: SparkSession, source_folder: str, raw_dir: str) -> DataF
     ``(table_name, row_count)`` of the written tables.
     """
     sources = [(raw, read_source(spark, source_folder, src)) for raw, src in REFERENCE_TABLES]
+    # The seven copies are independent: run them as concurrent jobs.
+    write_all(
+        [(lambda df=df, raw=raw: df.write.mode("overwrite").parquet(f"{raw_dir}/{raw}")) for raw, df in sources]
+    )
     counts = None
     for raw, df in sources:
-        path = f"{raw_dir}/{raw}"
-        df.write.mode("overwrite").parquet(path)
-        n = spark.read.schema(df.schema).parquet(path).agg(
+        n = spark.read.schema(df.schema).parquet(f"{raw_dir}/{raw}").agg(
             F.lit(raw).alias("table_name"), F.count(F.lit(1)).alias("row_count")
         )
         counts = n if counts is None else counts.unionByName(n)
