@@ -113,8 +113,13 @@ def load_day(
     # One day's orders: kept for the two writes instead of computed twice.
     orders = day_orders(shop_orders, day).persist()
     try:
-        _write_day(orders, f"{raw_dir}/{RAW_ORDERS_TABLE}", day)
-        _write_day(day_lines(order_lines, orders), f"{raw_dir}/{RAW_LINES_TABLE}", day)
+        lines = day_lines(order_lines, orders)
+        write_all(
+            [
+                lambda: _write_day(orders, f"{raw_dir}/{RAW_ORDERS_TABLE}", day),
+                lambda: _write_day(lines, f"{raw_dir}/{RAW_LINES_TABLE}", day),
+            ]
+        )
     finally:
         orders.unpersist()
 
@@ -163,7 +168,7 @@ def _write_range(orders: DataFrame, order_lines: DataFrame, raw_dir: str) -> Non
     lines = order_lines.join(
         orders.select("order_id", LOAD_DAY), "order_id", "inner"
     ).select(*LINE_COLUMNS, LOAD_DAY)
-    for df, table in ((orders, RAW_ORDERS_TABLE), (lines, RAW_LINES_TABLE)):
+    def write(df: DataFrame, table: str) -> None:
         (
             df.hint("rebalance", LOAD_DAY)
             .write.mode("overwrite")
@@ -172,6 +177,8 @@ def _write_range(orders: DataFrame, order_lines: DataFrame, raw_dir: str) -> Non
             .parquet(f"{raw_dir}/{table}")
         )
 
+    write_all([lambda: write(orders, RAW_ORDERS_TABLE), lambda: write(lines, RAW_LINES_TABLE)])
+
 
 def read_raw_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The day-partitioned raw orders table (empty when nothing is loaded)."""
