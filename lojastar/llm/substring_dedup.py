@@ -92,7 +92,8 @@ def sent_on(
     owner = np.r_[document[~later], d[begins]]
     n_open, n_settled = int((~later).sum()), int(begins.sum())
     ranges = np.r_[
-        (kmers[~later] >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32),
+        # Chosen kmers have small hashes; mixed again they spread evenly.
+        (mixed(kmers[~later]) >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32),
         (d[begins] % n_ranges).astype(np.uint64),
     ]
     settled = np.r_[np.zeros(n_open, bool), np.ones(n_settled, bool)]
