@@ -8,11 +8,12 @@ since are skipped. Decoding concatenates the byte strings of the vocabulary.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
 from functools import lru_cache
+from hashlib import sha256
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -27,9 +28,8 @@ from lojastar.llm.batches import map_columns
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Each worker remembers words with their ids up to about this many bytes.
-REMEMBERED = 80_000_000
-ENTRY_SIZE = 250
+#: Each worker remembers the ids of about twice so many words.
+REMEMBERED_WORDS = 200_000
 
 
 def byte_characters() -> list[str]:
@@ -49,10 +49,15 @@ class Codec:
         byte_of = {character: b for b, character in enumerate(characters)}
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]
         self.byte_ids = [vocabulary[c] for c in characters]
-        self.ranks = {
-            vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(pairs)
-        }
         self.merged = [vocabulary[a + b] for a, b in pairs]
+        #: For each symbol, the ranks of its pairs by the symbol that follows.
+        self.follow: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 1)]
+        for rank, (a, b) in enumerate(pairs):
+            self.follow[vocabulary[a]][vocabulary[b]] = rank
+        self.byte_follow = [
+            {b: self.follow[i][j] for b, j in enumerate(self.byte_ids) if j in self.follow[i]}
+            for i in self.byte_ids
+        ]
         added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self.added = added
         longest_first = sorted(added, key=len, reverse=True)
@@ -63,55 +68,61 @@ class Codec:
             known = all(c in byte_of for c in token)
             self.bytes[i] = bytes(map(byte_of.get, token)) if known else token.encode()
         self.known: dict[str, tuple[int, ...]] = {}
-        self.held = 0
+        self.older: dict[str, tuple[int, ...]] = {}
+        self.wanted: set[str] = set()
 
     def merge(self, word: str) -> tuple[int, ...]:
-        """Merge the lowest rank first, the leftmost pair among equal ranks."""
-        ids = [self.byte_ids[b] for b in word.encode()]
-        end = len(ids)
-        ranks, merged = self.ranks, self.merged
-        before, after = list(range(-1, end)), list(range(1, end + 1))
+        """The ids of a word: the lowest rank merges first, the leftmost among equal ones."""
+        data = word.encode()
+        size = len(data)
+        bits = size.bit_length()
+        place = (1 << bits) - 1
+        follow, merged = self.follow, self.merged
+        ids = [self.byte_ids[b] for b in data] + [-1]
+        before, after = list(range(-1, size)), list(range(1, size + 2))
         #: The rank of the pair that begins at each symbol, -1 for none.
-        current = [ranks.get(a << 32 | b, -1) for a, b in zip(ids, ids[1:])]
-        current.append(-1)
-        queue = [rank << 32 | i for i, rank in enumerate(current) if rank >= 0]
-        heapq.heapify(queue)
+        current = [self.byte_follow[a].get(b, -1) for a, b in zip(data, data[1:])] + [-1]
+        queue = [rank << bits | i for i, rank in enumerate(current) if rank >= 0]
+        heapify(queue)
         while queue:
-            entry = heapq.heappop(queue)
-            rank, i = entry >> 32, entry & 0xFFFFFFFF
+            entry = heappop(queue)
+            i, rank = entry & place, entry >> bits
             if current[i] != rank:
                 continue  # a stale entry: one of its symbols has been merged since
             gone = after[i]
             own = ids[i] = merged[rank]
             ids[gone] = current[gone] = -1
-            after[i] = j = after[gone]
-            current[i] = -1
-            if j < end:
-                before[j] = i
-                if (rank := ranks.get(own << 32 | ids[j], -1)) >= 0:
-                    current[i] = rank
-                    heapq.heappush(queue, rank << 32 | i)
-            if (h := before[i]) >= 0:
-                current[h] = rank = ranks.get(ids[h] << 32 | own, -1)
+            j = after[i] = after[gone]
+            before[j] = i
+            rank = current[i] = follow[own].get(ids[j], -1)
+            if rank >= 0:
+                heappush(queue, rank << bits | i)
+            h = before[i]
+            if h >= 0:
+                rank = current[h] = follow[ids[h]].get(own, -1)
                 if rank >= 0:
-                    heapq.heappush(queue, rank << 32 | h)
+                    heappush(queue, rank << bits | h)
         return tuple([i for i in ids if i >= 0])
 
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of words; the ones not met for long are forgotten."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {}, self.known
+            words = words.union(self.wanted)
+        for word in words:
+            self.known[word] = self.older.get(word) or self.merge(word)
+
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
-        known = self.known
         for k, part in enumerate(self.split.split(text) if self.split else [text]):
             if k % 2:
                 ids.append(self.added[part])
                 continue
             words = WORDS.findall(part)
-            for word in set(words).difference(known):
-                known[word] = self.merge(word)
-                self.held += len(word) + ENTRY_SIZE
-            ids.extend(chain.from_iterable(map(known.__getitem__, words)))
-            if self.held > REMEMBERED:
-                known.clear()
-                self.held = 0
+            self.wanted = set(words)
+            if missing := self.wanted.difference(self.known):
+                self.learn(missing)
+            ids.extend(chain.from_iterable(map(self.known.__getitem__, words)))
         return ids
 
     def decode(self, ids: list[int]) -> str:
@@ -149,23 +160,32 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """doc_id and ids of each row, with the text that the ids stand for."""
+    """encoded with the text that the ids of each row stand for; null ids give an empty text.
+
+    All columns stay; one named text is replaced.
+    """
     spec = encoded.sparkSession.sparkContext.broadcast(tokenizer_spec(path))
 
-    def rule(doc_ids: list, ids: list) -> list:
+    def rule(ids: pa.Array) -> pa.Array:
         own = codec(spec.value)
-        return [doc_ids, ids, [own.decode(row or []) for row in ids]]
+        return pa.array([own.decode(row.values.tolist() if row.values else []) for row in ids], pa.string())
+
+    return encoded.withColumn("text", F.arrow_udf(rule, "string")("ids"))
+
 
-    fields = {"doc_id": "bigint", "ids": "array<int>", "text": "string"}
-    return map_columns(encoded.select("doc_id", "ids"), fields, rule)
+def ids_digest(ids: pa.Array) -> pa.Array:
+    """SHA-256 of each row's ids in decimal digits, joined by commas."""
+    rows = (row.values.tolist() if row.values else [] for row in ids)
+    return pa.array([sha256(",".join(map(str, row)).encode()).hexdigest() for row in rows], pa.string())
 
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Per document: the number of tokens and digests of its ids and decoded text."""
-    decoded = decode(encode(docs, path), path)
-    return decoded.select(
+    encoded = encode(docs, path)
+    digests = encoded.withColumn("ids_sha256", F.arrow_udf(ids_digest, "string")("ids"))
+    return decode(digests, path).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("text", 256).alias("decoded_sha256"),
     )
