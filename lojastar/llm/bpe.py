@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
@@ -159,6 +160,13 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     return map_columns(columns, {"doc_id": "bigint", "ids": "array<int>"}, rule)
 
 
+def id_lists(ids: pa.ListArray) -> Iterator[list[int]]:
+    """The ids of each row; none where they are null."""
+    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+    for start, end in zip(ends, ends[1:]):
+        yield values[start:end].tolist()
+
+
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """encoded with the text that the ids of each row stand for; null ids give an empty text.
 
@@ -168,15 +176,15 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def rule(ids: pa.Array) -> pa.Array:
         own = codec(spec.value)
-        return pa.array([own.decode(row.values.tolist() if row.values else []) for row in ids], pa.string())
+        return pa.array([own.decode(row) for row in id_lists(ids)], pa.string())
 
     return encoded.withColumn("text", F.arrow_udf(rule, "string")("ids"))
 
 
 def ids_digest(ids: pa.Array) -> pa.Array:
     """SHA-256 of each row's ids in decimal digits, joined by commas."""
-    rows = (row.values.tolist() if row.values else [] for row in ids)
-    return pa.array([sha256(",".join(map(str, row)).encode()).hexdigest() for row in rows], pa.string())
+    digests = [sha256(",".join(map(str, row)).encode()).hexdigest() for row in id_lists(ids)]
+    return pa.array(digests, pa.string())
 
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
