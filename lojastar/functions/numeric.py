@@ -64,8 +64,3 @@ def convert_currency(
     num = to_whole(amount, amount_scale) * _whole(10**rate_scale)
     den = to_whole(rate, rate_scale) * _whole(10**amount_scale)
     return round_ratio(num, den, places)
-
-
-def round_half_away(value: Column | str, places: int) -> Column:
-    """Round a decimal half away from zero (``F.round`` on a decimal is exact)."""
-    return F.round(_c(value), places)

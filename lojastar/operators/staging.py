@@ -42,13 +42,11 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
     Extracts equal in (order_id, extracted_at) are copies, so the latest one is
     unique up to copies.  ``max_by`` is a partial aggregate: every partition
     keeps only its latest extract per order before the shuffle, so an order
-    with very many extracts never lands whole in one task.
+    with very many extracts never lands whole in one task.  Each column has its
+    own aggregate, so columns that nobody reads are not scanned.
     """
-    latest = F.max_by(F.struct(*_ORDER_TEXT[1:]), F.col("extracted_at"))
-    return (
-        shop_orders.groupBy("order_id")
-        .agg(latest.alias("o"))
-        .select("order_id", *[F.col(f"o.{c}").alias(c) for c in _ORDER_TEXT[1:]])
+    return shop_orders.groupBy("order_id").agg(
+        *[F.max_by(c, "extracted_at").alias(c) for c in _ORDER_TEXT[1:]]
     )
 
 

@@ -184,7 +184,7 @@ def currency_convert(spark, folder):
 # ---------------------------------------------------------------- reports
 def total_orders(spark, folder):
     """Dashboard tile: the number of orders, every status included."""
-    return R.total_orders(_wh(spark, folder).fct_orders)
+    return R.total_orders(_wh(spark, folder).stg_orders)
 
 
 def total_gmv(spark, folder):
@@ -239,6 +239,17 @@ def seller_on_time_rate(spark, folder):
     return R.seller_on_time_rate(wh.fct_order_items, wh.fct_orders)
 
 
+def seller_late_share_by_state(spark, folder):
+    """Per seller state: delivered orders, late ones, their share and its rank."""
+    wh = _wh(spark, folder)
+    return R.seller_late_share_by_state(wh.stg_order_items, wh.stg_sellers, wh.stg_orders)
+
+
+def category_monthly_growth(spark, folder):
+    """Item revenue per category and month, with its change from month to month."""
+    return R.category_monthly_growth(_wh(spark, folder).fct_order_items)
+
+
 def repeat_customer_rate(spark, folder):
     """Share of persons with more than one order account."""
     return R.repeat_customer_rate(_wh(spark, folder).dim_customers)
@@ -307,7 +318,8 @@ def check_unique_proportion(spark, folder):
 def check_row_count(spark, folder):
     """Row count of the order fact and whether it is at least one."""
     (c,) = S.ROW_COUNT_CHECKS
-    return _wh(spark, folder).fct_orders.agg(F.count(F.lit(1)).alias("row_count")).select(
+    # The fact has one row for each staged order, which needs no joins to count.
+    return _wh(spark, folder).stg_orders.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(c.model).alias("model"),
         "row_count",
         Q.within(F.col("row_count"), c.low, c.high).alias("passed"),
@@ -423,18 +435,18 @@ def range_backfill(
     return loads.read_raw_orders(spark, target)
 
 
-def fx_daily_load(spark, folder):
-    """The rate table after upserting every counting daily answer."""
+def fx_daily_load(spark, folder, out: str | None = None):
+    """Write the rate table with every counting daily answer upserted; return it read back."""
     src = Sources(spark, folder)
     new = fx.latest_per_date(fx.parse_daily(src.fx_responses))
-    return fx.upsert_rates(src.usd_brl_rates, new)
+    return materialize(fx.upsert_rates(src.usd_brl_rates, new), out or run_folder(spark, "fx_rates"))
 
 
-def fx_range_backfill(spark, folder):
-    """The rate table after upserting every rate of the counting range answers."""
+def fx_range_backfill(spark, folder, out: str | None = None):
+    """Write the rate table with the rates of counting range answers upserted; return it read back."""
     src = Sources(spark, folder)
     new = fx.latest_per_date(fx.parse_range(src.fx_responses))
-    return fx.upsert_rates(src.usd_brl_rates, new)
+    return materialize(fx.upsert_rates(src.usd_brl_rates, new), out or run_folder(spark, "fx_rates"))
 
 
 # ---------------------------------------------------------------- history

@@ -16,7 +16,6 @@ from lojastar.functions.keys import surrogate_key
 from lojastar.functions.numeric import convert_currency
 from lojastar.functions.temporal import days_between
 from lojastar.operators import asof, rollups, staging
-from lojastar.operators.joins import broadcast_if_small
 from lojastar.sources.raw import Sources
 
 UNKNOWN_CATEGORY = "unknown"
@@ -65,18 +64,16 @@ def order_items_enriched(
 ) -> DataFrame:
     """Order lines with product category, gross value, purchase time and order date.
 
-    The order join comes first: lines and orders are both partitioned by
-    ``order_id`` already, so it needs no further shuffle of the lines.  The
-    catalogue and the translations join next, broadcast when their row
-    counts are within the checked bound.
+    The joins carry no hints: Spark picks broadcast or sort-merge from the sizes
+    it measures, and adaptive execution corrects it at run time.
     """
     orders = stg_orders.select("order_id", "purchased_at")
     products = stg_products.select("product_id", "product_category_name")
     translations = stg_translations.select("product_category_name", "category_name_english")
     return (
         stg_items.join(orders, "order_id", "left")
-        .join(broadcast_if_small(products), "product_id", "left")
-        .join(broadcast_if_small(translations), "product_category_name", "left")
+        .join(products, "product_id", "left")
+        .join(translations, "product_category_name", "left")
         .select(
             "order_id",
             "order_item_number",
@@ -125,7 +122,7 @@ def dim_products(stg_products: DataFrame, stg_translations: DataFrame) -> DataFr
     """One row per product: key, English category with fallbacks, measures."""
     translations = stg_translations.select("product_category_name", "category_name_english")
     return stg_products.join(
-        broadcast_if_small(translations), "product_category_name", "left"
+        translations, "product_category_name", "left"
     ).select(
         "product_id",
         surrogate_key("product_id").alias("product_key"),

@@ -674,3 +674,31 @@ ORACLE_SQL["fulfilment_stage_hours"] = with_ctes(
     )
     + " FROM stg_orders GROUP BY 1",
 )
+
+ORACLE_SQL["seller_late_share_by_state"] = with_ctes(
+    ["stg_orders"],
+    "SELECT seller_state, CAST(count(*) AS BIGINT) AS delivered_orders, "
+    "CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_orders, "
+    "count(*) FILTER (WHERE late) / count(*) AS late_share, "
+    "CAST(rank() OVER (ORDER BY count(*) FILTER (WHERE late) / count(*) DESC) AS INTEGER) AS late_rank "
+    "FROM (SELECT DISTINCT s.seller_state, o.order_id, "
+    "o.delivered_to_customer_at > o.estimated_delivery_at AS late "
+    "FROM order_lines l JOIN shop_sellers s ON l.seller_id = s.seller_id "
+    "JOIN stg_orders o ON l.order_id = o.order_id WHERE o.delivered_to_customer_at IS NOT NULL) "
+    "GROUP BY seller_state",
+)
+ORACLE_SQL["category_monthly_growth"] = with_ctes(
+    ["fct_order_items"],
+    "SELECT product_category, month, revenue, "
+    "CAST(revenue - before AS DECIMAL(22,2)) AS revenue_change, "
+    "CASE WHEN before = 0 THEN NULL ELSE CAST(revenue - before AS DOUBLE) / CAST(before AS DOUBLE) END "
+    "AS growth_rate FROM (SELECT m.product_category, m.month, "
+    "CAST(coalesce(sum(i.gross_item_value), 0) AS DECIMAL(22,2)) AS revenue, "
+    "lag(CAST(coalesce(sum(i.gross_item_value), 0) AS DECIMAL(22,2))) "
+    "OVER (PARTITION BY m.product_category ORDER BY m.month) AS before "
+    "FROM (SELECT product_category, CAST(unnest(generate_series(date_trunc('month', min(order_date)), "
+    "(SELECT date_trunc('month', max(order_date)) FROM fct_order_items), INTERVAL 1 MONTH)) AS DATE) AS month "
+    "FROM fct_order_items WHERE order_date IS NOT NULL GROUP BY 1) m LEFT JOIN fct_order_items i "
+    "ON i.product_category IS NOT DISTINCT FROM m.product_category "
+    "AND date_trunc('month', i.order_date) = m.month GROUP BY 1, 2)",
+)

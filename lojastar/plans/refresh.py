@@ -58,7 +58,7 @@ class RawLayer:
         self.raw_dir = raw_dir
 
     def _ref(self, raw_name: str, source: str) -> DataFrame:
-        return self.spark.read.schema(SOURCES[source]).parquet(f"{self.raw_dir}/{raw_name}")
+        return loads.reference_table(self.spark, self.raw_dir, raw_name, SOURCES[source])
 
     @property
     def shop_orders(self) -> DataFrame:
@@ -103,16 +103,22 @@ def apply_rate_answers(spark: SparkSession, rates_dir: str, answers: DataFrame)
 
 
 def advance_history(spark: SparkSession, history_dir: str, stg_orders: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Run the order-status snapshot at ``as_of`` over the latest history."""
+    """Run the order-status snapshot at ``as_of`` over the latest history before it.
+
+    A repeated run starts from the same history as the first one and replaces
+    its result.
+    """
     source = stg_orders.select("order_id", "order_status", "purchased_at")
     previous = None
+    stamp = as_of.strftime("%Y-%m-%dT%H%M%S")
     struct = HISTORY_SCHEMA
     if table_exists(spark, history_dir, struct):
         runs = read_table(spark, history_dir, struct)
-        latest = runs.agg(F.max("as_of")).scalar()
-        previous = runs.where(F.col("as_of") == latest).drop("as_of")
+        latest = runs.where(F.col("as_of") < stamp).agg(F.max("as_of")).first()[0]
+        if latest is not None:
+            previous = runs.where(F.col("as_of") == latest).drop("as_of")
     nxt = scd2.snapshot_step(previous, source, "order_id", ["order_status"], as_of)
-    path = f"{history_dir}/as_of={as_of.strftime('%Y-%m-%dT%H%M%S')}"
+    path = f"{history_dir}/as_of={stamp}"
     nxt.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -206,6 +206,66 @@ def seller_on_time_rate(fct_order_items: DataFrame, fct_orders: DataFrame) -> Da
     )
 
 
+def seller_late_share_by_state(
+    stg_order_items: DataFrame, stg_sellers: DataFrame, stg_orders: DataFrame
+) -> DataFrame:
+    """Per seller state, the share of delivered orders that arrived after the estimate.
+
+    An order counts once in each state that sells one of its lines. Rank 1 has
+    the greatest share; equal shares have equal ranks.
+    """
+    delivered = stg_orders.where("delivered_to_customer_at IS NOT NULL").select(
+        "order_id",
+        F.coalesce(F.expr("delivered_to_customer_at > estimated_delivery_at"), F.lit(False)).alias("late"),
+    )
+    states = stg_sellers.select("seller_id", F.col("state").alias("seller_state"))
+    pairs = stg_order_items.select("seller_id", "order_id").distinct().join(states, "seller_id")
+    counts = (
+        pairs.select("seller_state", "order_id")
+        .distinct()
+        .join(delivered, "order_id")
+        .groupBy("seller_state")
+        .agg(F.count(F.lit(1)).alias("delivered_orders"), F.count_if("late").alias("late_orders"))
+        .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
+    )
+    # One row for each state, so a single window over all of them is small.
+    return counts.withColumn("late_rank", F.rank().over(Window.orderBy(F.desc("late_share"))))
+
+
+def category_monthly_growth(fct_order_items: DataFrame) -> DataFrame:
+    """Revenue per category and month, its change and growth against the month before.
+
+    Each category has every month from its first one with lines to the latest
+    month of all; months without lines have revenue 0.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    sold = (
+        fct_order_items.where("order_date IS NOT NULL")
+        .groupBy("product_category", month)
+        .agg(F.sum("gross_item_value").cast("decimal(22,2)").alias("revenue"))
+    )
+    spans = sold.groupBy("product_category").agg(F.min("month").alias("first"))
+    last = sold.agg(F.max("month").alias("last"))  # one row
+    months = spans.join(F.broadcast(last)).select(
+        "product_category", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")
+    )
+    before = F.lag("revenue").over(Window.partitionBy("product_category").orderBy("month"))
+    return (
+        months.join(sold, ["product_category", "month"], "left")
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)"))
+        .withColumn("_before", before)
+        .select(
+            "product_category",
+            "month",
+            "revenue",
+            (F.col("revenue") - F.col("_before")).cast("decimal(22,2)").alias("revenue_change"),
+            F.try_divide(
+                (F.col("revenue") - F.col("_before")).cast("double"), F.col("_before").cast("double")
+            ).alias("growth_rate"),
+        )
+    )
+
+
 def repeat_customer_rate(dim_customers: DataFrame) -> DataFrame:
     """Share of persons with more than one order account."""
     return dim_customers.agg(

@@ -43,15 +43,6 @@ def _is_local(spark: SparkSession) -> bool:
         return False
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` use the shared folder; returns the folder."""
-    folder = shared_folder(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    return folder
-
-
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder for one run of job ``label`` in the shared folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

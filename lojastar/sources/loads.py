@@ -6,19 +6,21 @@ replaced by writing its partition folder in overwrite mode, so re-running a
 day never duplicates rows and an empty day clears its partition (a dynamic
 partition overwrite would leave an empty day's old rows in place).
 
-Parquet has no multi-table transactions: a failed run is repaired by running
-it again, which is safe because every load replaces what it writes.
+A full refresh writes its seven tables to a new folder and then names that
+folder as the current one, so readers see all new tables or all old ones.  A
+failed day load is repaired by running it again, which is safe because every
+load replaces what it writes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lojastar.operators.joins import broadcast_if_small
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, RAW_ORDER_LINES, RAW_ORDERS
 from lojastar.session import write_all
@@ -35,6 +37,9 @@ REFERENCE_TABLES = (
     ("category_translation", "category_names"),
 )
 
+# Finished full refreshes, one row each; the greatest run is the current one.
+REFRESH_RUNS = "reference_runs"
+
 RAW_ORDERS_TABLE = "orders"
 RAW_LINES_TABLE = "order_items"
 
@@ -51,24 +56,36 @@ def purchase_day() -> F.Column:
 def full_refresh(spark: SparkSession, source_folder: str, raw_dir: str) -> DataFrame:
     """Replace the seven reference raw tables with their sources, values as text.
 
-    Every source's columns are checked before anything is written, so a
-    mismatching source fails the run with nothing replaced.  Returns
-    ``(table_name, row_count)`` of the written tables.
+    All seven are replaced or none: a run that fails leaves the tables of the
+    last finished run in force.  Every source's columns are checked before
+    anything is written.  Returns ``(table_name, row_count)`` of the written
+    tables; read them with ``reference_table``.
     """
     sources = [(raw, read_source(spark, source_folder, src)) for raw, src in REFERENCE_TABLES]
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     # The seven copies are independent: run them as concurrent jobs.
     write_all(
-        [(lambda df=df, raw=raw: df.write.mode("overwrite").parquet(f"{raw_dir}/{raw}")) for raw, df in sources]
+        [(lambda df=df, raw=raw: df.write.parquet(f"{raw_dir}/reference/{run}/{raw}")) for raw, df in sources]
+    )
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(
+        f"{raw_dir}/{REFRESH_RUNS}"
     )
     counts = None
     for raw, df in sources:
-        n = spark.read.schema(df.schema).parquet(f"{raw_dir}/{raw}").agg(
+        n = spark.read.schema(df.schema).parquet(f"{raw_dir}/reference/{run}/{raw}").agg(
             F.lit(raw).alias("table_name"), F.count(F.lit(1)).alias("row_count")
         )
         counts = n if counts is None else counts.unionByName(n)
     return counts
 
 
+def reference_table(spark: SparkSession, raw_dir: str, name: str, schema) -> DataFrame:
+    """One reference raw table as the last finished full refresh left it."""
+    runs = spark.read.schema("run string").parquet(f"{raw_dir}/{REFRESH_RUNS}")
+    current = runs.agg(F.max("run")).first()[0]
+    return spark.read.schema(schema).parquet(f"{raw_dir}/reference/{current}/{name}")
+
+
 # ---------------------------------------------------------------- day loads
 def _orders_in(shop_orders: DataFrame, day_filter: F.Column) -> DataFrame:
     """Current orders whose purchase day satisfies ``day_filter``.
@@ -78,7 +95,7 @@ def _orders_in(shop_orders: DataFrame, day_filter: F.Column) -> DataFrame:
     applies to the current extract.
     """
     candidates = shop_orders.where(day_filter).select("order_id").distinct()
-    touched = shop_orders.join(broadcast_if_small(candidates), "order_id", "left_semi")
+    touched = shop_orders.join(candidates, "order_id", "left_semi")
     return current_orders(touched).where(day_filter)
 
 
@@ -92,7 +109,7 @@ def day_orders(shop_orders: DataFrame, day: str) -> DataFrame:
 def day_lines(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every line (repeats kept) of ``orders``, stamped with its order's day."""
     days = orders.select("order_id", LOAD_DAY)
-    return order_lines.join(broadcast_if_small(days), "order_id", "inner").select(
+    return order_lines.join(days, "order_id", "inner").select(
         *LINE_COLUMNS, LOAD_DAY
     )
 
@@ -136,8 +153,8 @@ def load_range(
     """Load every day of [start, end] with the result of one ``load_day`` per day.
 
     Days with orders are written in one partitioned write (dynamic partition
-    overwrite replaces exactly those days); days of the range without orders
-    get their partitions cleared by an empty overwrite.
+    overwrite replaces exactly those days); in each table, days of the range
+    without rows get their partitions cleared by an empty overwrite.
     """
     days = days_of(start, end)
     in_range = purchase_day().between(F.lit(start), F.lit(end))
@@ -147,14 +164,20 @@ def load_range(
     ).persist()
     try:
         _write_range(orders, order_lines, raw_dir)
-        # One row per loaded day at most: a small, bounded collect.
-        loaded = {r[0] for r in orders.select(LOAD_DAY).distinct().collect()}
+        sold = orders.join(order_lines.select("order_id"), "order_id", "left_semi")
+        # One row per loaded day at most: small, bounded collects.
+        with_orders, with_lines = (
+            {r[0] for r in df.select(LOAD_DAY).distinct().collect()} for df in (orders, sold)
+        )
     finally:
         orders.unpersist()
-    for day in days:
-        if day not in loaded:
-            for schema, table in ((RAW_ORDERS, RAW_ORDERS_TABLE), (RAW_ORDER_LINES, RAW_LINES_TABLE)):
-                empty = shop_orders.sparkSession.createDataFrame([], schema)
+    for schema, table, loaded in (
+        (RAW_ORDERS, RAW_ORDERS_TABLE, with_orders),
+        (RAW_ORDER_LINES, RAW_LINES_TABLE, with_lines),
+    ):
+        empty = shop_orders.sparkSession.createDataFrame([], schema)
+        for day in days:
+            if day not in loaded:
                 _write_day(empty, f"{raw_dir}/{table}", day)
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,6 +133,40 @@ def test_full_refresh_replaces_and_rejects(spark, scratch):
         read_source(spark, bad, "shop_sellers")
 
 
+def test_failed_refresh_leaves_the_old_tables(spark, scratch):
+    source, raw = write_shop(spark, f"{scratch}/src"), f"{scratch}/raw"
+    loads.full_refresh(spark, source, raw)
+    broken = write_shop(spark, f"{scratch}/broken")
+    for part in Path(broken, "order_reviews.parquet").glob("part-*"):
+        part.write_bytes(b"PAR1 not a table PAR1")  # made unreadable for the test
+    with pytest.raises(Exception):
+        loads.full_refresh(spark, broken, raw)
+    for name, table in loads.REFERENCE_TABLES:
+        left = loads.reference_table(spark, raw, name, SOURCES[table])
+        assert left.exceptAll(read_source(spark, source, table)).count() == 0 and left.count() > 0
+
+
+def test_reloaded_range_equals_daily_loads_after_an_order_moved(spark, scratch):
+    def order(order_id, day, hour):
+        at = f"{day} 10:00:00"
+        return (order_id, "c", "created", at, None, None, None, None, dt.datetime(2018, 1, 7, hour))
+
+    lines = spark.createDataFrame(
+        [("moved", "1", "p", "s", "2018-01-09 00:00:00", "1.00", "0.00")], SOURCES["order_lines"]
+    )
+    first = [order("moved", "2018-01-05", 1), order("stays", "2018-01-05", 1)]
+    later = [*first, order("moved", "2018-01-06", 2)]
+    days, daily, ranged = ["2018-01-05", "2018-01-06"], f"{scratch}/daily", f"{scratch}/range"
+    for rows in (first, later):
+        orders = spark.createDataFrame(rows, SOURCES["shop_orders"])
+        loads.load_range(orders, lines, *days, ranged)
+        for day in days:
+            loads.load_day(orders, lines, day, daily)
+    for read in (loads.read_raw_orders, loads.read_raw_lines):
+        assert sorted(read(spark, ranged).collect()) == sorted(read(spark, daily).collect())
+    assert loads.read_raw_lines(spark, ranged).count() == 1
+
+
 def _answers(spark, rows):
     return spark.createDataFrame(rows, SOURCES["fx_responses"])
 

@@ -68,3 +68,24 @@ def test_snapshot_window_reaches_the_scan(spark, sf0001):
     plan = _plan(src)
     assert "PushedFilters: [IsNotNull(extracted_at), LessThan(extracted_at" in plan
     assert "GreaterThanOrEqual(extracted_at" in plan
+
+
+def test_building_queries_starts_no_job(spark, sf0001):
+    from lojastar.plans import marts
+
+    wh = marts.Warehouse(spark, sf0001)
+    # Opening a Parquet table reads its schema, so the tables are opened first.
+    tables = wh.stg_order_items, wh.stg_products, wh.stg_category_translation, wh.stg_orders
+    tracker, group = spark.sparkContext.statusTracker(), "plans-only"
+    spark.sparkContext.setJobGroup(group, "building lazy plans")
+    try:
+        marts.order_items_enriched(*tables)
+        marts.dim_products(tables[1], tables[2])
+        assert len(tracker.getJobIdsForGroup(group)) == 0
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_counting_orders_reads_no_delivery_times(spark, sf0001):
+    plan = _plan(jobs.total_orders(spark, sf0001))
+    assert "ReadSchema" in plan and "order_delivered_customer_date" not in plan

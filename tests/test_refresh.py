@@ -40,3 +40,12 @@ def test_two_days_build_on_each_other(spark, sf0001, scratch):
     history = spark.read.parquet(f"{scratch}/{HISTORY}/{runs[-1]}")
     open_versions = history.where(F.col("valid_to").isNull())
     assert open_versions.select("order_id").distinct().count() == open_versions.count()
+
+
+def test_repeated_day_changes_nothing(spark, sf0001, scratch):
+    reports, histories = [], []
+    for _ in range(2):
+        reports.append(sorted(refresh_day(spark, sf0001, scratch, "2018-08-14").collect()))
+        (run,) = [n for n in os.listdir(f"{scratch}/{HISTORY}") if n.startswith("as_of=")]
+        histories.append(sorted(spark.read.parquet(f"{scratch}/{HISTORY}/{run}").collect(), key=str))
+    assert reports[0] == reports[1] and histories[0] == histories[1]
