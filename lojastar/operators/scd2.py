@@ -1,11 +1,12 @@
 """Type-2 history of a tracked column, advanced one snapshot run at a time.
 
-A history row is one version of a key: its columns plus ``valid_from`` and
-``valid_to`` (NULL while open).  A run compares the open versions with the
-source at ``as_of``: a new key opens a version; a key whose tracked columns
-differ, NULL-safely, closes its open version at ``as_of`` and opens a new
-one; a key missing from the source stays open; other columns changing alone
-change nothing.
+A version is a key's columns from ``valid_from`` on.  A run compares the latest
+version of each key with the source at ``as_of``: a new key, or one whose tracked
+columns differ, NULL-safely, opens a version; a key missing from the source stays
+as it is; other columns changing alone change nothing.  Versions are only ever
+added.  The end of a version, ``valid_to``, is the start of the next one (NULL
+while open) and is worked out when the history is read, so a run writes nothing
+but what is new.
 """
 
 from __future__ import annotations
@@ -26,24 +27,9 @@ class SnapshotError(ValueError):
     """A run that would corrupt the history."""
 
 
-def history_schema(source: DataFrame) -> str:
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields)
-    return f"{fields}, {VALID_FROM} timestamp_ntz, {VALID_TO} timestamp_ntz"
-
-
-def check_advances(
-    history: DataFrame | None, as_of: dt.datetime, latest_stamp: dt.datetime | None = None
-) -> None:
-    """Reject an ``as_of`` that does not advance past every version stamp.
-
-    ``latest_stamp``, when the caller knows it (it wrote the history), saves
-    reading the history's stamps.
-    """
-    if history is None:
-        return
-    latest = latest_stamp
-    if latest is None:
-        latest = history.agg(F.greatest(F.max(VALID_FROM), F.max(VALID_TO))).first()[0]
+def check_advances(history: DataFrame | None, as_of: dt.datetime) -> None:
+    """Reject an ``as_of`` that does not advance past every version's start."""
+    latest = None if history is None else history.agg(F.max(VALID_FROM)).first()[0]
     if latest is not None and as_of <= latest:
         raise SnapshotError(f"as_of {as_of} does not advance past {latest}")
 
@@ -61,54 +47,47 @@ def unique_keys(source: DataFrame, key: str) -> DataFrame:
     return source.select(checked.alias(key), *[c for c in source.columns if c != key])
 
 
+def new_versions(
+    versions: DataFrame | None, source: DataFrame, key: str, check_cols: Sequence[str], as_of: dt.datetime
+) -> DataFrame:
+    """The versions that a run at ``as_of`` opens, to be added to ``versions``.
+
+    ``versions`` holds every version so far with its ``valid_from``.  A source
+    with repeated keys, or a version that would not start after the latest one of
+    its key, fails the job that computes the result.
+    """
+    opened = unique_keys(source, key).withColumn(VALID_FROM, ntz_literal(as_of))
+    if versions is None:
+        return opened
+    current = versions.groupBy(key).agg(
+        F.max_by(F.struct(*check_cols), VALID_FROM).alias("_open"), F.max(VALID_FROM).alias("_since")
+    )
+    same = F.col("_open").isNotNull()
+    for c in check_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_open.{c}"))
+    late = F.raise_error(F.concat(F.lit(f"as_of {as_of} does not advance past "), F.col("_since").cast("string")))
+    start = F.when(F.col("_since") >= F.col(VALID_FROM), late).otherwise(F.col(VALID_FROM))
+    return opened.join(current, key, "left").where(~same).select(*source.columns, start.alias(VALID_FROM))
+
+
+def with_ends(versions: DataFrame, key: str) -> DataFrame:
+    """The history: each version with ``valid_to``, the start of its key's next one."""
+    following = F.lead(VALID_FROM).over(Window.partitionBy(key).orderBy(VALID_FROM))
+    return versions.withColumn(VALID_TO, following)
+
+
 def snapshot_step(
     history: DataFrame | None,
     source: DataFrame,
     key: str,
     check_cols: Sequence[str],
     as_of: dt.datetime,
-    latest_stamp: dt.datetime | None = None,
 ) -> DataFrame:
-    """The history after one run at ``as_of``.
+    """The whole history after one run at ``as_of``, for a history kept as one table.
 
-    An ``as_of`` that does not advance is rejected before anything runs; a
-    source with repeated keys fails the job that computes the result.
-    ``latest_stamp`` is the history's latest stamp when the caller knows it.
+    An ``as_of`` that does not advance is rejected before anything runs.
     """
-    check_advances(history, as_of, latest_stamp)
-    source = unique_keys(source, key)
-    stamp = ntz_literal(as_of)
-    cols = source.columns
-    if history is None:
-        return source.select(*cols, stamp.alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
-    closed = history.where(F.col(VALID_TO).isNotNull())
-    opened = history.where(F.col(VALID_TO).isNull())
-    o = opened.select(*[F.col(c).alias(f"o_{c}") for c in cols + [VALID_FROM]])
-    s = source.select(*[F.col(c).alias(f"s_{c}") for c in cols])
-    j = o.join(s, F.col(f"o_{key}") == F.col(f"s_{key}"), "full_outer")
-    has_o = F.col(f"o_{key}").isNotNull()
-    has_s = F.col(f"s_{key}").isNotNull()
-    same = F.lit(True)
-    for c in check_cols:
-        same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"s_{c}"))
-    changed = has_o & has_s & ~same
-    old_version = F.when(
-        has_o,
-        F.struct(
-            *[F.col(f"o_{c}").alias(c) for c in cols],
-            F.col(f"o_{VALID_FROM}").alias(VALID_FROM),
-            F.when(changed, stamp).otherwise(F.lit(None).cast("timestamp_ntz")).alias(VALID_TO),
-        ),
-    )
-    new_version = F.when(
-        has_s & (~has_o | changed),
-        F.struct(
-            *[F.col(f"s_{c}").alias(c) for c in cols],
-            stamp.alias(VALID_FROM),
-            F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
-        ),
-    )
-    versions = j.select(
-        F.explode(F.filter(F.array(old_version, new_version), lambda v: v.isNotNull())).alias("v")
-    ).select("v.*")
-    return closed.select(*cols, VALID_FROM, VALID_TO).unionByName(versions)
+    check_advances(history, as_of)
+    versions = None if history is None else history.drop(VALID_TO)
+    opened = new_versions(versions, source, key, check_cols, as_of)
+    return with_ends(opened if versions is None else versions.unionByName(opened), key)

@@ -73,12 +73,13 @@ def stg_orders(shop_orders: DataFrame) -> DataFrame:
 def stg_order_items(order_lines: DataFrame) -> DataFrame:
     """One typed row per (order_id, line number).
 
-    Rows equal in (order_id, order_item_id) are exact copies, so ``distinct``
-    (a hash aggregate with map-side combine) keeps one of each.
+    Rows equal in (order_id, order_item_id) are exact copies, of which one is
+    kept.  Told apart by the key alone, columns that nobody reads are not scanned.
     """
     cast = text_caster(order_lines)
-    return order_lines.distinct().select(
+    typed = order_lines.select(
         "order_id",
+        "order_item_id",
         cast(F.col("order_item_id"), "int").alias("order_item_number"),
         "product_id",
         "seller_id",
@@ -86,6 +87,7 @@ def stg_order_items(order_lines: DataFrame) -> DataFrame:
         cast(F.col("price"), MONEY).alias("price"),
         cast(F.col("freight_value"), MONEY).alias("freight_value"),
     )
+    return typed.dropDuplicates(["order_id", "order_item_id"]).drop("order_item_id")
 
 
 def stg_customers(shop_customers: DataFrame) -> DataFrame:
@@ -141,15 +143,17 @@ def stg_geolocation(geo_points: DataFrame) -> DataFrame:
 
 
 def stg_payments(order_payments: DataFrame) -> DataFrame:
-    """One typed row per (order_id, payment_sequential); exact repeats count once."""
+    """One typed row per (order_id, payment_sequential); copies are told as for lines."""
     cast = text_caster(order_payments)
-    return order_payments.distinct().select(
+    typed = order_payments.select(
         "order_id",
+        F.col("payment_sequential").alias("_sequential"),
         cast(F.col("payment_sequential"), "int").alias("payment_sequential"),
         "payment_type",
         cast(F.col("payment_installments"), "int").alias("payment_installments"),
         cast(F.col("payment_value"), MONEY).alias("payment_value"),
     )
+    return typed.dropDuplicates(["order_id", "_sequential"]).drop("_sequential")
 
 
 def stg_reviews(order_reviews: DataFrame) -> DataFrame:

@@ -488,23 +488,19 @@ def order_status_snapshot(
     version already reflects -- and a key missing from the source stays open.
     So each run reads just the extracts of its own window, and the replay
     reads every extract once instead of once per run.  Each run writes the
-    next history to its own folder and the following run reads it, so a run
-    never overwrites what it reads.
+    versions it opens to its own folder; the folders together are the history.
     """
     target = out or run_folder(spark, "order_status_snapshot")
     shop_orders = read_source(spark, folder, "shop_orders")
-    history = None
-    since = None
-    for i, as_of in enumerate(month_starts(first, last)):
+    versions, since, runs = None, None, []
+    for as_of in month_starts(first, last):
         source = snapshot_source(shop_orders, as_of, since)
-        nxt = scd2.snapshot_step(
-            history, source, "order_id", ["order_status"], as_of, latest_stamp=since
-        )
+        opened = scd2.new_versions(versions, source, "order_id", ["order_status"], as_of)
+        runs.append(f"{target}/as_of={as_of:%Y-%m-%d}")
+        opened.write.mode("overwrite").parquet(runs[-1])
+        versions = spark.read.schema(opened.schema).parquet(*runs)
         since = as_of
-        path = f"{target}/run={i:04d}"
-        nxt.write.mode("overwrite").parquet(path)
-        history = spark.read.parquet(path)
-    return history
+    return scd2.with_ends(versions, "order_id")
 
 
 # ---------------------------------------------------------------- streams

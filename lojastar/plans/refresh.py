@@ -8,7 +8,7 @@ the marts that pass.  Everything persists under one warehouse folder, so the
 next day's run continues from it:
 
     <warehouse>/raw/...           raw tables (orders and lines by day)
-    <warehouse>/history/as_of=... one order-status history per run
+    <warehouse>/history/as_of=... the order-status versions each run opened
     <warehouse>/marts/...         published marts and the graded report
 """
 
@@ -25,10 +25,9 @@ from lojastar.operators.staging import current_orders
 from lojastar.plans.gate import quality_gate
 from lojastar.plans.marts import Warehouse
 from lojastar.schemas import LOAD_DAY, SOURCES
-from lojastar.sources import fx, loads
-from lojastar.sources.raw import Sources
+from lojastar.sources import loads
+from lojastar.sources.raw import Sources, read_table
 from lojastar.streaming import fx_feed
-from lojastar.streaming.partitions import read_table, replace_rows, table_exists
 
 RAW_RATES = "fx_rates"
 HISTORY = "history"
@@ -39,7 +38,6 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("order_status", T.StringType()),
         T.StructField("purchased_at", T.TimestampNTZType()),
         T.StructField(scd2.VALID_FROM, T.TimestampNTZType()),
-        T.StructField(scd2.VALID_TO, T.TimestampNTZType()),
         T.StructField("as_of", T.StringType()),
     ]
 )
@@ -89,38 +87,23 @@ class RawLayer:
         raise AttributeError(name)
 
 
-def apply_rate_answers(spark: SparkSession, rates_dir: str, answers: DataFrame) -> None:
-    """Replace raw rate-table rows by date with the winners of ``answers``."""
-    winners = fx.latest_per_date(fx.parse_answers(answers)).select(
-        "rate_date",
-        F.lit(fx.BASE_CURRENCY).alias("base"),
-        F.lit(fx.QUOTE_CURRENCY).alias("quote"),
-        "rate",
-        F.current_timestamp().alias("loaded_at"),
-        F.substring("rate_date", 1, 7).alias(fx_feed.MONTH),
-    )
-    replace_rows(spark, rates_dir, fx_feed.TABLE_SCHEMA, winners, ["rate_date"], fx_feed.MONTH)
-
-
-def advance_history(spark: SparkSession, history_dir: str, stg_orders: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Run the order-status snapshot at ``as_of`` over the latest history before it.
+def advance_history(spark: SparkSession, history_dir: str, stg_orders: DataFrame, as_of: dt.datetime) -> None:
+    """Add the order-status versions that a run at ``as_of`` opens to the history.
 
-    A repeated run starts from the same history as the first one and replaces
+    A repeated run starts from the same versions as the first one and replaces
     its result.
     """
     source = stg_orders.select("order_id", "order_status", "purchased_at")
-    previous = None
-    stamp = as_of.strftime("%Y-%m-%dT%H%M%S")
-    struct = HISTORY_SCHEMA
-    if table_exists(spark, history_dir, struct):
-        runs = read_table(spark, history_dir, struct)
-        latest = runs.where(F.col("as_of") < stamp).agg(F.max("as_of")).first()[0]
-        if latest is not None:
-            previous = runs.where(F.col("as_of") == latest).drop("as_of")
-    nxt = scd2.snapshot_step(previous, source, "order_id", ["order_status"], as_of)
-    path = f"{history_dir}/as_of={stamp}"
-    nxt.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stamp = f"{as_of:%Y-%m-%dT%H%M%S}"
+    earlier = read_table(spark, history_dir, HISTORY_SCHEMA).where(F.col("as_of") < stamp)
+    opened = scd2.new_versions(earlier, source, "order_id", ["order_status"], as_of)
+    opened.write.mode("overwrite").parquet(f"{history_dir}/as_of={stamp}")
+
+
+def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The order-status history: one row per version with its start and end."""
+    versions = read_table(spark, history_dir, HISTORY_SCHEMA).drop("as_of")
+    return scd2.with_ends(versions, "order_id")
 
 
 def refresh_day(spark: SparkSession, source_folder: str, warehouse: str, day: str) -> DataFrame:
@@ -134,7 +117,7 @@ def refresh_day(spark: SparkSession, source_folder: str, warehouse: str, day: st
     todays = src.fx_responses.where(
         (F.col("endpoint") == "daily") & (F.col("requested") == F.lit(day))
     )
-    apply_rate_answers(spark, rates_dir, todays)
+    fx_feed.apply_answers(rates_dir, todays)
     wh = Warehouse(spark, RawLayer(spark, raw))
     as_of = dt.datetime.fromisoformat(day) + dt.timedelta(days=1)
     advance_history(spark, f"{warehouse}/{HISTORY}", wh.stg_orders, as_of)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, RAW_ORDER_LINES, RAW_ORDERS
 from lojastar.session import write_all
-from lojastar.sources.raw import read_source
+from lojastar.sources.raw import read_source, read_table
 
 # Raw table name -> the source table that feeds it, for the full refresh.
 REFERENCE_TABLES = (
@@ -205,22 +205,12 @@ def _write_range(orders: DataFrame, order_lines: DataFrame, raw_dir: str) -> Non
 
 def read_raw_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The day-partitioned raw orders table (empty when nothing is loaded)."""
-    return _read_partitioned(spark, f"{raw_dir}/{RAW_ORDERS_TABLE}", RAW_ORDERS)
+    return read_table(spark, f"{raw_dir}/{RAW_ORDERS_TABLE}", RAW_ORDERS)
 
 
 def read_raw_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The day-partitioned raw order-lines table."""
-    return _read_partitioned(spark, f"{raw_dir}/{RAW_LINES_TABLE}", RAW_ORDER_LINES)
-
-
-def _read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    # The schema keeps the day column as text; inference would make it a date.
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_table(spark, f"{raw_dir}/{RAW_LINES_TABLE}", RAW_ORDER_LINES)
 
 
 def replay_days(

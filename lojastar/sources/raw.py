@@ -9,6 +9,7 @@ later column pruning reaches the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -47,6 +48,19 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table that jobs write to, empty when nothing has been written yet.
+
+    The schema keeps partition columns as text; inference would make them dates.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Sources:
     """Lazy access to the source tables of one folder.
 

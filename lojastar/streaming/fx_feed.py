@@ -1,64 +1,48 @@
 """Apply rate-service answers to the rate table as they land.
 
-Answers are parsed on the stream (daily and range alike).  The stream's state
-store keeps each rate date's winning answer so far -- the latest
-``fetched_at``, ties to the larger ``response_id`` -- so an older answer
-arriving late never replaces a newer rate.  Each micro-batch rewrites only the month partitions
-of the dates it changes.  The checkpoint holds offsets and state, so the job
-survives stops and restarts.
+A rate table is a folder of two tables that only grow: ``initial`` holds the
+rates it started from, ``answers`` every rate that an answer gave.  Reading takes
+the winner of each date -- the latest ``fetched_at``, ties to the larger
+``response_id`` -- so an older answer that lands late changes nothing.  Spark's
+file sink records each finished micro-batch in the log of ``answers``: a stop at
+any point loses no rate and a retried batch is not applied twice.
+
+The checkpoint holds what has been read; it belongs to its table, and a new
+table needs a new checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lojastar.schemas import FX_RESPONSES
 from lojastar.sources import fx
-from lojastar.streaming.partitions import read_table, replace_rows
-
-MONTH = "rate_month"
-
-TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("rate_date", T.StringType()),
-        T.StructField("base", T.StringType()),
-        T.StructField("quote", T.StringType()),
-        T.StructField("rate", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType()),
-        T.StructField(MONTH, T.StringType()),
-    ]
-)
-def rate_updates(answers: DataFrame) -> DataFrame:
-    """Per micro-batch: each touched date's winning rate text so far.
-
-    The winner -- latest ``fetched_at``, ties to the larger ``response_id`` --
-    is a ``max_by`` kept in the stream's state store, so an older answer that
-    lands late re-emits the standing winner and changes nothing.
-    """
-    parsed = fx.parse_answers(answers)
-    return parsed.groupBy("rate_date").agg(
-        F.max_by("rate", F.struct("fetched_at", "response_id")).alias("rate")
-    )
+from lojastar.sources.raw import read_table
+
+INITIAL_SCHEMA = "rate_date string, base string, quote string, rate string, loaded_at timestamp"
+ANSWERS_SCHEMA = "rate_date string, rate string, fetched_at timestamp, response_id bigint, loaded_at timestamp"
 
 
-def _month(col: str = "rate_date") -> F.Column:
-    return F.substring(F.col(col), 1, 7)
+def parsed_answers(responses: DataFrame) -> DataFrame:
+    """The rates of all counting answers, stamped with the time they are applied."""
+    return fx.parse_answers(responses).withColumn("loaded_at", F.current_timestamp())
 
 
 def seed_table(spark: SparkSession, table_path: str, rates: DataFrame) -> None:
-    """Add the starting rates for dates the table does not hold yet.
+    """Add the starting rates of dates that have none yet.
 
-    Rows are never removed from the rate table, so seeding only missing
-    dates is safe on every start: a seed cut short by a failure is completed
-    on the next start, and a date already replaced by an answer stays as is.
+    Safe on every start: a seed cut short by a failure is completed by the next.
     """
-    present = read_table(spark, table_path, TABLE_SCHEMA).select("rate_date")
-    missing = rates.select(*fx.RATE_COLUMNS, _month().alias(MONTH)).join(
-        present, "rate_date", "left_anti"
-    )
-    replace_rows(spark, table_path, TABLE_SCHEMA, missing, ["rate_date"], MONTH)
+    path = f"{table_path}/initial"
+    present = read_table(spark, path, INITIAL_SCHEMA).select("rate_date")
+    missing = rates.select(*fx.RATE_COLUMNS).join(present, "rate_date", "left_anti")
+    missing.select(*fx.RATE_COLUMNS).write.mode("append").parquet(path)
+
+
+def apply_answers(table_path: str, responses: DataFrame) -> None:
+    """Apply a batch of answers outside a stream; applying it again changes no rate."""
+    parsed_answers(responses).write.mode("append").parquet(f"{table_path}/answers")
 
 
 def start_fx_feed(
@@ -76,36 +60,26 @@ def start_fx_feed(
     reader = spark.readStream.schema(FX_RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    answers = reader.parquet(landing)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "rate_date",
-            F.lit(fx.BASE_CURRENCY).alias("base"),
-            F.lit(fx.QUOTE_CURRENCY).alias("quote"),
-            "rate",
-            F.current_timestamp().alias("loaded_at"),
-            _month().alias(MONTH),
-        )
-        replace_rows(
-            spark,
-            table_path,
-            TABLE_SCHEMA,
-            rows,
-            ["rate_date"],
-            MONTH,
-        )
-
-    writer = rate_updates(answers).writeStream.outputMode("update").foreachBatch(apply).option(
-        "checkpointLocation", f"{checkpoint}/stream"
+    writer = (
+        parsed_answers(reader.parquet(landing))
+        .writeStream.format("parquet")
+        .option("path", f"{table_path}/answers")
+        .option("checkpointLocation", f"{checkpoint}/stream")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_rates(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rate table: rate_date, base, quote, rate, loaded_at."""
-    return read_table(spark, table_path, TABLE_SCHEMA).select(*fx.RATE_COLUMNS)
+    """The rate table: rate_date, base, quote, rate, loaded_at; one row per date."""
+    initial = read_table(spark, f"{table_path}/initial", INITIAL_SCHEMA)
+    answers = read_table(spark, f"{table_path}/answers", ANSWERS_SCHEMA)
+    winners = answers.groupBy("rate_date").agg(
+        F.max_by(
+            F.struct("rate", "loaded_at"), F.struct("fetched_at", "response_id", "loaded_at")
+        ).alias("w")
+    ).select("rate_date", "w.rate", "w.loaded_at")
+    return fx.upsert_rates(initial, winners, F.col("loaded_at"))
 
 
 def run_fx_feed(

@@ -1,63 +1,27 @@
 """Apply order extracts to the day-partitioned raw orders table as they land.
 
-Extracts are read with Structured Streaming and aggregated per order in the
-stream's state store (JVM-side, checkpointed): the latest extract by
-``extracted_at`` and the set of purchase days the order's extracts have
-named.  In update mode each micro-batch yields the orders it touched; a late
-extract older than the applied one leaves the latest extract as it was, so
-re-applying it changes nothing.  The batch then rewrites only the day
-partitions involved: the order's current day gains its row and every other
-day it ever named loses it, so an order whose purchase day changed moves.
-
-The checkpoint holds the stream offsets and the state, so a stopped job
-resumes where it left off, and a retried batch rewrites the same content.
-The table keeps the applied extract time in ``_extracted_at``.
+The table only grows: every micro-batch adds its extracts to the partitions of
+their purchase days, and reading takes the latest extract of each order.  So a
+late extract changes nothing, an order whose purchase day changed moves, and no
+written row is ever at risk.  Spark's file sink records each finished batch in
+the table's own log; readers see whole batches only, and a batch retried after a
+stop is not applied twice.
+
+The checkpoint holds what has been read; it belongs to its table, and a new
+table needs a new checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, SHOP_ORDERS
-from lojastar.streaming.partitions import read_table, replace_rows
+from lojastar.sources.loads import ORDER_COLUMNS, purchase_day
+from lojastar.sources.raw import read_table
 
-EXTRACTED = "_extracted_at"
-OLD_DAYS = "_old_days"
-ORDER_COLUMNS = [f.name for f in SHOP_ORDERS.fields if f.name != "extracted_at"]
-
-TABLE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ORDER_COLUMNS]
-    + [
-        T.StructField(EXTRACTED, T.TimestampNTZType()),
-        T.StructField(LOAD_DAY, T.StringType()),
-    ]
-)
-
-
-def _day() -> F.Column:
-    return F.substring(F.col("order_purchase_timestamp"), 1, 10)
-
-
-def order_updates(extracts: DataFrame) -> DataFrame:
-    """Per micro-batch: each touched order's latest extract, its day, and the
-    other days its extracts have named."""
-    latest = F.max_by(
-        F.struct(*ORDER_COLUMNS[1:], F.col("extracted_at").alias(EXTRACTED), _day().alias(LOAD_DAY)),
-        F.col("extracted_at"),
-    )
-    return (
-        extracts.groupBy("order_id")
-        .agg(latest.alias("o"), F.collect_set(_day()).alias("days"))
-        .select(
-            "order_id",
-            *[F.col(f"o.{c}").alias(c) for c in ORDER_COLUMNS[1:]],
-            F.col(f"o.{EXTRACTED}").alias(EXTRACTED),
-            F.col(f"o.{LOAD_DAY}").alias(LOAD_DAY),
-            F.array_remove(F.col("days"), F.col(f"o.{LOAD_DAY}")).alias(OLD_DAYS),
-        )
-    )
+TABLE_SCHEMA = T.StructType([*SHOP_ORDERS.fields, T.StructField(LOAD_DAY, T.StringType())])
 
 
 def start_order_feed(
@@ -76,23 +40,13 @@ def start_order_feed(
     reader = spark.readStream.schema(SHOP_ORDERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    extracts = reader.parquet(landing)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(
-            spark,
-            table_path,
-            TABLE_SCHEMA,
-            batch,
-            ["order_id"],
-            LOAD_DAY,
-            old_parts_col=OLD_DAYS,
-        )
-
+    extracts = reader.parquet(landing).withColumn(LOAD_DAY, purchase_day())
+    # Grouped by day, so that a batch writes few files for each day.
     writer = (
-        order_updates(extracts)
-        .writeStream.outputMode("update")
-        .foreachBatch(apply)
+        extracts.hint("rebalance", LOAD_DAY)
+        .writeStream.format("parquet")
+        .partitionBy(LOAD_DAY)
+        .option("path", table_path)
         .option("checkpointLocation", f"{checkpoint}/stream")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -100,8 +54,9 @@ def start_order_feed(
 
 
 def read_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The raw orders table: order columns plus the day stamp."""
-    return read_table(spark, table_path, TABLE_SCHEMA).select(*ORDER_COLUMNS, LOAD_DAY)
+    """The raw orders table: the current row of each order plus its day stamp."""
+    current = current_orders(read_table(spark, table_path, TABLE_SCHEMA))
+    return current.select(*ORDER_COLUMNS, purchase_day().alias(LOAD_DAY))
 
 
 def run_order_feed(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> DataFrame:

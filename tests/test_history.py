@@ -89,3 +89,17 @@ def test_snapshot_ignores_purchase_time_alone_and_tracks_null_status(spark):
         ("", True),
         ("shipped", False),
     ]
+
+
+def test_each_run_adds_only_new_versions(spark):
+    t = [dt.datetime(2017, m, 1) for m in (2, 3, 4)]
+    first = scd2.new_versions(None, _src(spark, "shipped"), "order_id", ["order_status"], t[0])
+    same = scd2.new_versions(first, _src(spark, "shipped"), "order_id", ["order_status"], t[1])
+    assert same.count() == 0
+    second = scd2.new_versions(first, _src(spark, "delivered"), "order_id", ["order_status"], t[2])
+    assert [(r.order_status, r.valid_from) for r in second.collect()] == [("delivered", t[2])]
+    ends = scd2.with_ends(first.unionByName(second), "order_id").collect()
+    assert sorted((r.valid_from, r.valid_to or t[2]) for r in ends) == [(t[0], t[2]), (t[2], t[2])]
+    back = scd2.new_versions(first, _src(spark, "delivered"), "order_id", ["order_status"], t[0])
+    with pytest.raises(Exception, match="does not advance"):
+        back.collect()

@@ -89,3 +89,10 @@ def test_building_queries_starts_no_job(spark, sf0001):
 def test_counting_orders_reads_no_delivery_times(spark, sf0001):
     plan = _plan(jobs.total_orders(spark, sf0001))
     assert "ReadSchema" in plan and "order_delivered_customer_date" not in plan
+
+
+def test_line_and_payment_rollups_read_only_what_they_sum(spark, sf0001):
+    lines = _plan(jobs.order_item_rollup(spark, sf0001))
+    assert "price" in lines and not any(c in lines for c in ("seller_id", "product_id", "shipping_limit_date"))
+    payments = _plan(jobs.order_payment_rollup(spark, sf0001))
+    assert "payment_value" in payments and "payment_installments" not in payments

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lojastar.plans.refresh import HISTORY, RAW_RATES, refresh_day
+from lojastar.plans.refresh import HISTORY, RAW_RATES, read_history, refresh_day
 from lojastar.schemas import LOAD_DAY
 from lojastar.sources import loads
 from lojastar.sources.raw import Sources
@@ -37,7 +37,8 @@ def test_two_days_build_on_each_other(spark, sf0001, scratch):
     # One history run per day, each stamped at the end of its day.
     runs = sorted(n for n in os.listdir(f"{scratch}/{HISTORY}") if n.startswith("as_of="))
     assert runs == ["as_of=2018-08-15T000000", "as_of=2018-08-16T000000"]
-    history = spark.read.parquet(f"{scratch}/{HISTORY}/{runs[-1]}")
+    history = read_history(spark, f"{scratch}/{HISTORY}")
+    assert history.select("order_id").distinct().count() == raw_orders.count()
     open_versions = history.where(F.col("valid_to").isNull())
     assert open_versions.select("order_id").distinct().count() == open_versions.count()
 
@@ -47,5 +48,6 @@ def test_repeated_day_changes_nothing(spark, sf0001, scratch):
     for _ in range(2):
         reports.append(sorted(refresh_day(spark, sf0001, scratch, "2018-08-14").collect()))
         (run,) = [n for n in os.listdir(f"{scratch}/{HISTORY}") if n.startswith("as_of=")]
-        histories.append(sorted(spark.read.parquet(f"{scratch}/{HISTORY}/{run}").collect(), key=str))
+        histories.append(sorted(read_history(spark, f"{scratch}/{HISTORY}").collect(), key=str))
+    assert histories[0]
     assert reports[0] == reports[1] and histories[0] == histories[1]

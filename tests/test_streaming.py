@@ -6,9 +6,9 @@ Hand-written extracts here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, SOURCES
@@ -89,30 +89,51 @@ def test_fx_feed_restarts_without_loss(spark, data_dir, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_replaying_a_batch_changes_nothing(spark, scratch):
-    from lojastar.streaming.partitions import read_table, replace_rows
+def _stopped_before_commit(checkpoint: str, batch: int) -> None:
+    """Put the checkpoint back to where a stop just before the batch's commit leaves it."""
+    for name in (f"{batch}", f".{batch}.crc"):
+        if os.path.exists(path := f"{checkpoint}/stream/commits/{name}"):
+            os.remove(path)
 
-    schema = order_feed.TABLE_SCHEMA
-    t = dt.datetime(2017, 1, 10)
-    update_schema = T.StructType(
-        schema.fields + [T.StructField(order_feed.OLD_DAYS, T.ArrayType(T.StringType()))]
-    )
 
-    def row(order_id, status, day, old_days=()):
-        return (order_id, "c", status, f"{day} 10:00:00", None, None, None, None, t, day, list(old_days))
-
-    table = f"{scratch}/orders"
-    first = spark.createDataFrame([row("a", "created", "2017-01-05"), row("b", "created", "2017-01-06")], update_schema)
-    moved = spark.createDataFrame([row("a", "shipped", "2017-01-06", ["2017-01-05"])], update_schema)
-    replace_rows(spark, table, schema, first, ["order_id"], "_loaded_for_date", order_feed.OLD_DAYS)
-    replace_rows(spark, table, schema, moved, ["order_id"], "_loaded_for_date", order_feed.OLD_DAYS)
-    once = sorted(tuple(r) for r in read_table(spark, table, schema).collect())
-    # A retried batch writes the same content again.
-    replace_rows(spark, table, schema, moved, ["order_id"], "_loaded_for_date", order_feed.OLD_DAYS)
-    twice = sorted(tuple(r) for r in read_table(spark, table, schema).collect())
-    assert once == twice
-    # The moved order left its old day, which is now empty.
-    assert [(r[0], r[2], r[-1]) for r in once] == [
-        ("a", "shipped", "2017-01-06"),
-        ("b", "created", "2017-01-06"),
-    ]
+def test_stops_inside_a_batch_lose_and_repeat_nothing(spark, scratch):
+    t0, t1 = dt.datetime(2017, 1, 10), dt.datetime(2017, 1, 11)
+    landing, table, ckpt = f"{scratch}/landing/*", f"{scratch}/orders", f"{scratch}/ckpt"
+
+    def order(order_id, status, day, extracted):
+        return (order_id, "c", status, f"{day} 10:00:00", None, None, None, None, extracted)
+
+    def run():
+        order_feed.start_order_feed(spark, landing, table, ckpt).awaitTermination()
+        return sorted((r.order_id, r.order_status, r[LOAD_DAY]) for r in order_feed.read_orders(spark, table).collect())
+
+    first = [order("a", "created", "2017-01-05", t0), order("b", "created", "2017-01-06", t0)]
+    _land(spark, _ext(spark, first), landing, "f1")
+    assert run() == [("a", "created", "2017-01-05"), ("b", "created", "2017-01-06")]
+
+    # Stopped after the batch's files were recorded: the batch runs again.
+    _stopped_before_commit(ckpt, 0)
+    assert run() == [("a", "created", "2017-01-05"), ("b", "created", "2017-01-06")]
+
+    # Stopped while files were being written: a part of the batch lies in a day's
+    # folder, unrecorded, and the whole batch follows on restart.
+    moved = _ext(spark, [order("a", "shipped", "2017-01-06", t1), order("d", "created", "2017-01-06", t1)])
+    _ext(spark, [order("x", "created", "2017-01-06", t1)]).write.mode("append").parquet(f"{table}/{LOAD_DAY}=2017-01-06")
+    assert len(order_feed.read_orders(spark, table).collect()) == 2
+    _land(spark, moved, landing, "f2")
+    want = [("a", "shipped", "2017-01-06"), ("b", "created", "2017-01-06"), ("d", "created", "2017-01-06")]
+    assert run() == want
+    _stopped_before_commit(ckpt, 1)
+    assert run() == want
+
+
+def test_answers_applied_twice_change_no_rate(spark, data_dir, scratch):
+    src = Sources(spark, f"{data_dir}/sf0.001")
+    fx_feed.seed_table(spark, scratch, src.usd_brl_rates)
+    tables = []
+    for _ in range(2):
+        fx_feed.seed_table(spark, scratch, src.usd_brl_rates)
+        fx_feed.apply_answers(scratch, src.fx_responses)
+        tables.append(sorted(tuple(r) for r in fx_feed.read_rates(spark, scratch).drop("loaded_at").collect()))
+    want = fx.load_answers(src.usd_brl_rates, src.fx_responses).drop("loaded_at")
+    assert tables[0] == tables[1] == sorted(tuple(r) for r in want.collect())
