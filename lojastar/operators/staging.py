@@ -36,8 +36,8 @@ def _blank_to_null(col: str) -> Column:
     return F.nullif(F.col(col), F.lit(""))
 
 
-def current_orders(shop_orders: DataFrame) -> DataFrame:
-    """Latest extract of each order_id, as text, without ``extracted_at``.
+def current_orders(shop_orders: DataFrame, stamped: bool = False) -> DataFrame:
+    """Latest extract of each order_id, as text; with ``extracted_at`` if ``stamped``.
 
     Extracts equal in (order_id, extracted_at) are copies, so the latest one is
     unique up to copies.  ``max_by`` is a partial aggregate: every partition
@@ -46,7 +46,8 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
     own aggregate, so columns that nobody reads are not scanned.
     """
     return shop_orders.groupBy("order_id").agg(
-        *[F.max_by(c, "extracted_at").alias(c) for c in _ORDER_TEXT[1:]]
+        *[F.max_by(c, "extracted_at").alias(c) for c in _ORDER_TEXT[1:]],
+        *([F.max("extracted_at").alias("extracted_at")] if stamped else []),
     )
 
 

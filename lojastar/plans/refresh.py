@@ -48,7 +48,7 @@ class RawLayer:
     so that the same staging and marts build from them.
 
     An order loaded on several days (its purchase day changed between
-    loads) counts with its latest load, and only that load's lines count.
+    loads) counts with its latest extract, and only the lines of that day count.
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str):
@@ -60,19 +60,12 @@ class RawLayer:
 
     @property
     def shop_orders(self) -> DataFrame:
-        raw = loads.read_raw_orders(self.spark, self.raw_dir)
-        return raw.select(
-            *loads.ORDER_COLUMNS, F.to_timestamp_ntz(F.col(LOAD_DAY)).alias("extracted_at")
-        )
+        return loads.read_raw_extracts(self.spark, self.raw_dir)
 
     @property
     def order_lines(self) -> DataFrame:
-        current = current_orders(
-            loads.read_raw_orders(self.spark, self.raw_dir).withColumn(
-                "extracted_at", F.col(LOAD_DAY)
-            )
-        )
-        days = current.select("order_id", F.substring("order_purchase_timestamp", 1, 10).alias(LOAD_DAY))
+        current = current_orders(self.shop_orders)
+        days = current.select("order_id", loads.purchase_day().alias(LOAD_DAY))
         lines = loads.read_raw_lines(self.spark, self.raw_dir)
         return lines.join(days, ["order_id", LOAD_DAY], "left_semi").select(*loads.LINE_COLUMNS)
 

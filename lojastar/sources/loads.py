@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lojastar.operators.staging import current_orders
-from lojastar.schemas import LOAD_DAY, RAW_ORDER_LINES, RAW_ORDERS
+from lojastar.schemas import LOAD_DAY, RAW_ORDER_LINES, RAW_ORDERS, SHOP_ORDERS
 from lojastar.session import write_all
 from lojastar.sources.raw import read_source, read_table
 
@@ -96,13 +96,13 @@ def _orders_in(shop_orders: DataFrame, day_filter: F.Column) -> DataFrame:
     """
     candidates = shop_orders.where(day_filter).select("order_id").distinct()
     touched = shop_orders.join(candidates, "order_id", "left_semi")
-    return current_orders(touched).where(day_filter)
+    return current_orders(touched, stamped=True).where(day_filter)
 
 
 def day_orders(shop_orders: DataFrame, day: str) -> DataFrame:
-    """Current orders purchased on ``day``, stamped with it."""
+    """Current orders purchased on ``day``, stamped with it and their extract time."""
     return _orders_in(shop_orders, purchase_day() == F.lit(day)).select(
-        *ORDER_COLUMNS, F.lit(day).alias(LOAD_DAY)
+        *ORDER_COLUMNS, "extracted_at", F.lit(day).alias(LOAD_DAY)
     )
 
 
@@ -160,7 +160,7 @@ def load_range(
     in_range = purchase_day().between(F.lit(start), F.lit(end))
     # The range's orders feed both writes and the list of loaded days.
     orders = _orders_in(shop_orders, in_range).select(
-        *ORDER_COLUMNS, purchase_day().alias(LOAD_DAY)
+        *ORDER_COLUMNS, "extracted_at", purchase_day().alias(LOAD_DAY)
     ).persist()
     try:
         _write_range(orders, order_lines, raw_dir)
@@ -172,7 +172,7 @@ def load_range(
     finally:
         orders.unpersist()
     for schema, table, loaded in (
-        (RAW_ORDERS, RAW_ORDERS_TABLE, with_orders),
+        (orders.schema, RAW_ORDERS_TABLE, with_orders),
         (RAW_ORDER_LINES, RAW_LINES_TABLE, with_lines),
     ):
         empty = shop_orders.sparkSession.createDataFrame([], schema)
@@ -208,6 +208,12 @@ def read_raw_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_table(spark, f"{raw_dir}/{RAW_ORDERS_TABLE}", RAW_ORDERS)
 
 
+def read_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw orders as extracts: an order loaded under two days has two rows,
+    told apart by ``extracted_at``."""
+    return read_table(spark, f"{raw_dir}/{RAW_ORDERS_TABLE}", SHOP_ORDERS).select(*SHOP_ORDERS.fieldNames())
+
+
 def read_raw_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The day-partitioned raw order-lines table."""
     return read_table(spark, f"{raw_dir}/{RAW_LINES_TABLE}", RAW_ORDER_LINES)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from lojastar.plans.refresh import HISTORY, RAW_RATES, read_history, refresh_day
-from lojastar.schemas import LOAD_DAY
+from lojastar.operators.staging import current_orders
+from lojastar.plans.refresh import HISTORY, RAW_RATES, RawLayer, read_history, refresh_day
+from lojastar.schemas import LOAD_DAY, SOURCES
 from lojastar.sources import loads
 from lojastar.sources.raw import Sources
 from lojastar.streaming import fx_feed
@@ -26,7 +28,7 @@ def test_two_days_build_on_each_other(spark, sf0001, scratch):
     # Exactly the current orders purchased on those days.
     want = loads.day_orders(src.shop_orders, days[0]).unionByName(
         loads.day_orders(src.shop_orders, days[1])
-    )
+    ).drop("extracted_at")
     assert raw_orders.exceptAll(want).count() == 0 and want.exceptAll(raw_orders).count() == 0
 
     # The rate table holds the seeded rates plus the days' answers.
@@ -51,3 +53,18 @@ def test_repeated_day_changes_nothing(spark, sf0001, scratch):
         histories.append(sorted(read_history(spark, f"{scratch}/{HISTORY}").collect(), key=str))
     assert histories[0]
     assert reports[0] == reports[1] and histories[0] == histories[1]
+
+
+def test_order_moved_to_an_earlier_day_counts_once(spark, scratch):
+    """Rows are made up for the test."""
+    def load(purchased, extracted, day):
+        row = ("a", "c", "created", f"{purchased} 10:00:00", None, None, None, None, extracted)
+        orders = spark.createDataFrame([row], SOURCES["shop_orders"])
+        lines = spark.createDataFrame([("a", "1", "p", "s", "2017-02-01 00:00:00", "5.00", "1.00")], SOURCES["order_lines"])
+        loads.load_day(orders, lines, day, scratch)
+
+    load("2017-01-06", dt.datetime(2017, 1, 7), "2017-01-06")
+    load("2017-01-05", dt.datetime(2017, 1, 8), "2017-01-05")
+    raw = RawLayer(spark, scratch)
+    assert [r.order_purchase_timestamp[:10] for r in current_orders(raw.shop_orders).collect()] == ["2017-01-05"]
+    assert raw.order_lines.count() == 1
