@@ -27,11 +27,17 @@ UNIQUE_PROPORTION = "check_unique_proportion"
 ROW_COUNT = "check_row_count"
 MEAN_BETWEEN = "check_mean_between"
 DELIVERED_HAS_DATE = "check_delivered_has_date"
+ROW_RULE = "check_row_rule"
 
 
 @dataclass(frozen=True)
 class Check:
-    """One use of a check on a table column (``column`` is None for table checks)."""
+    """One use of a check on a table column (``column`` is None for table checks).
+
+    ``condition`` is SQL that picks the rows a check of single rows looks at.
+    More failures than ``warn_above`` or ``error_above`` give that status; a
+    threshold of None is never exceeded.
+    """
 
     kind: str
     model: str
@@ -42,6 +48,11 @@ class Check:
     pattern: str | None = None
     parent: str | None = None
     parent_column: str | None = None
+    condition: str | None = None
+    warn_above: int | None = None
+    error_above: int | None = 0
+    name: str | None = None
+    rule: str | None = None
 
 
 # ---------------------------------------------------------------- aggregates
@@ -49,40 +60,34 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
-def not_null_failures(column: str) -> Column:
-    """Rows where the column is NULL."""
-    return F.count_if(_c(column).isNull())
-
-
-def accepted_values_failures(column: str, values: Sequence) -> Column:
-    """Distinct non-NULL values outside ``values``; NULL passes."""
-    c = _c(column)
-    return F.count_distinct(F.when(~c.isin(*values), c))
-
+def breaks_rule(check: Check) -> Column:
+    """Whether a row breaks a check of single rows; never NULL.
 
-def between_failures(column: str, low=None, high=None, condition: Column | None = None) -> Column:
-    """Non-NULL rows below ``low`` or above ``high`` (inclusive bounds)."""
-    c = _c(column)
-    outside = F.lit(False)
-    if low is not None:
-        outside = outside | (c < F.lit(low))
-    if high is not None:
-        outside = outside | (c > F.lit(high))
-    cond = c.isNotNull() & outside
-    if condition is not None:
-        cond = cond & condition
-    return F.count_if(cond)
+    A row that makes a rule of its own (SQL) NULL breaks it.
+    """
+    if check.kind == ROW_RULE:
+        return ~F.coalesce(F.expr(check.rule), F.lit(False))
+    c = _c(check.column)
+    if check.kind == NOT_NULL:
+        return c.isNull()
+    if check.kind == BETWEEN:
+        return c.isNotNull() & ~within(c, check.low, check.high)
+    if check.kind == IN_SET:
+        return ~F.coalesce(c.isin(*check.values), F.lit(False))
+    if check.kind == REGEX:
+        return c.isNotNull() & ~c.rlike(check.pattern)
+    raise ValueError(f"not a check of single rows: {check.kind}")
 
 
-def in_set_failures(column: str, values: Sequence) -> Column:
-    """Rows whose value is NULL or outside ``values``."""
-    return F.count_if(~F.coalesce(_c(column).isin(*values), F.lit(False)))
+def looked_at(check: Check) -> Column:
+    """Whether a row meets the check's condition; never NULL."""
+    return F.coalesce(F.expr(check.condition), F.lit(False)) if check.condition else F.lit(True)
 
 
-def regex_failures(column: str, pattern: str) -> Column:
-    """Non-NULL rows that do not match ``pattern`` (a Java regex)."""
+def accepted_values_failures(column: str, values: Sequence) -> Column:
+    """Distinct non-NULL values outside ``values``; NULL passes."""
     c = _c(column)
-    return F.count_if(c.isNotNull() & ~c.rlike(pattern))
+    return F.count_distinct(F.when(~c.isin(*values), c))
 
 
 def unique_proportion(column: str) -> Column:
@@ -104,16 +109,10 @@ def within(value: Column, low, high) -> Column:
 def _aggregate_expr(check: Check) -> Column:
     """A failure count for a check that is a plain aggregate of its table."""
     k = check.kind
-    if k == NOT_NULL:
-        return not_null_failures(check.column)
+    if k in ROW_KINDS:
+        return F.count_if(looked_at(check) & breaks_rule(check))
     if k == ACCEPTED_VALUES:
         return accepted_values_failures(check.column, check.values)
-    if k == BETWEEN:
-        return between_failures(check.column, check.low, check.high)
-    if k == IN_SET:
-        return in_set_failures(check.column, check.values)
-    if k == REGEX:
-        return regex_failures(check.column, check.pattern)
     if k == UNIQUE_PROPORTION:
         p = unique_proportion(check.column)
         return F.when(p.isNull() | within(p, check.low, check.high), 0).otherwise(1)
@@ -125,9 +124,9 @@ def _aggregate_expr(check: Check) -> Column:
     raise ValueError(f"not an aggregate check: {k}")
 
 
-AGGREGATE_KINDS = frozenset(
-    {NOT_NULL, ACCEPTED_VALUES, BETWEEN, IN_SET, REGEX, UNIQUE_PROPORTION, ROW_COUNT, MEAN_BETWEEN}
-)
+#: Checks that judge each row on its own; only these take a condition.
+ROW_KINDS = frozenset({NOT_NULL, BETWEEN, IN_SET, REGEX, ROW_RULE})
+AGGREGATE_KINDS = ROW_KINDS | {ACCEPTED_VALUES, UNIQUE_PROPORTION, ROW_COUNT, MEAN_BETWEEN}
 
 
 def _report_row(model: str, kind: str, column: str | None, failures: Column) -> list[Column]:
@@ -198,18 +197,47 @@ def delivered_without_date(stg_orders: DataFrame) -> DataFrame:
     ).select("order_id", "order_status", "delivered_to_customer_at")
 
 
-def severity(failures: Column, warn_above: int = 0, error_above: int = 20) -> Column:
-    """'pass' up to ``warn_above`` failures, 'warn' up to ``error_above``, else 'error'."""
+def severity(
+    failures: Column, warn_above: Column | int | None = 0, error_above: Column | int | None = 20
+) -> Column:
+    """'error' above ``error_above`` failures, else 'warn' above ``warn_above``, else 'pass'.
+
+    A threshold of NULL is never exceeded.
+    """
     return (
-        F.when(failures > error_above, "error")
-        .when(failures > warn_above, "warn")
+        F.when(failures > F.lit(error_above), "error")
+        .when(failures > F.lit(warn_above), "warn")
         .otherwise("pass")
     )
 
 
+def graded_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Named checks of single rows: rows looked at, failures among them, and status.
+
+    All checks of one table share one scan.
+    """
+    found = None
+    for model in dict.fromkeys(c.model for c in checks):
+        own = [c for c in checks if c.model == model]
+        counts = [F.count_if(looked_at(c)).alias(f"n{i}") for i, c in enumerate(own)]
+        counts += [_aggregate_expr(c).alias(f"f{i}") for i, c in enumerate(own)]
+        rows = [
+            F.struct(
+                F.lit(c.name).alias("check_name"),
+                F.col(f"n{i}").alias("checked_rows"),
+                F.col(f"f{i}").alias("failures"),
+                severity(F.col(f"f{i}"), c.warn_above, c.error_above).alias("status"),
+            )
+            for i, c in enumerate(own)
+        ]
+        part = tables[model].agg(*counts).select(F.inline(F.array(*rows)))
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Failure counts of ``checks`` over ``tables`` as
-    ``(model, check_name, column_name, failures)``, in the order of ``checks``.
+    """Failure counts and grades of ``checks`` over ``tables`` as
+    ``(model, check_name, column_name, failures, status)``, in the order of ``checks``.
 
     A table with no checks is never read.  Zero-failure uniqueness checks are
     reported as 0 rather than left out.
@@ -242,8 +270,8 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         found = found.unionByName(p)
     spark = found.sparkSession
     order = spark.createDataFrame(
-        [(i, c.model, c.kind, c.column) for i, c in enumerate(checks)],
-        "ord int, model string, check_name string, column_name string",
+        [(i, c.model, c.kind, c.column, c.warn_above, c.error_above) for i, c in enumerate(checks)],
+        "ord int, model string, check_name string, column_name string, warn_above int, error_above int",
     )
     found = found.select(
         F.col("model").alias("fm"),
@@ -265,7 +293,11 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
             "check_name",
             "column_name",
             F.coalesce("failures", F.lit(0).cast("bigint")).alias("failures"),
+            "warn_above",
+            "error_above",
         )
+        .withColumn("status", severity(F.col("failures"), F.col("warn_above"), F.col("error_above")))
+        .drop("warn_above", "error_above")
         .orderBy("ord")
         .drop("ord")
     )

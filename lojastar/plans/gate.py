@@ -11,11 +11,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lojastar.operators.quality import DELIVERED_HAS_DATE, Check, run_checks, severity
+from lojastar.operators.quality import Check, run_checks
 from lojastar.plans.marts import Warehouse
-from lojastar.plans.suite import DELIVERED_ERROR_ABOVE, DELIVERED_WARN_ABOVE, SUITE, UPSTREAM
+from lojastar.plans.suite import SUITE, UPSTREAM
 from lojastar.session import materialize, write_all
 
 REPORT_TABLE = "_quality_report"
@@ -25,21 +24,6 @@ REPORT_TABLE = "_quality_report"
 SHUFFLED_STAGES = ("stg_orders", "stg_order_items", "stg_payments")
 
 
-def grade(failures: DataFrame) -> DataFrame:
-    """Add ``status``: the delivered-without-date check warns from 1 failure
-    and errors above 20; every other check errors on any failure."""
-    f = F.col("failures")
-    return failures.withColumn(
-        "status",
-        F.when(
-            F.col("check_name") == DELIVERED_HAS_DATE,
-            severity(f, DELIVERED_WARN_ABOVE, DELIVERED_ERROR_ABOVE),
-        )
-        .when(f > 0, "error")
-        .otherwise("pass"),
-    )
-
-
 def blocked_tables(statuses: Sequence[tuple[str, str]]) -> set[str]:
     """Tables with an error, and every mart built, directly or not, from one."""
     blocked = {model for model, status in statuses if status == "error"}
@@ -90,7 +74,7 @@ def quality_gate(
     """
     spark = wh.spark
     tables = materialized_tables(wh, f"{folder}/_candidates/{uuid.uuid4().hex}")
-    report = grade(run_checks(tables, suite))
+    report = run_checks(tables, suite)
     report_path = f"{folder}/{REPORT_TABLE}"
     report.coalesce(1).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from lojastar.functions.temporal import ntz_literal
 from lojastar.operators import quality as Q
-from lojastar.operators import scd2
+from lojastar.operators import asof, scd2, staging
 from lojastar.operators.staging import current_orders, type_orders
+from lojastar.plans import dashboard
 from lojastar.plans import reports as R
 from lojastar.plans import suite as S
-from lojastar.plans.gate import SHUFFLED_STAGES, grade, quality_gate
+from lojastar.plans.gate import SHUFFLED_STAGES, quality_gate
 from lojastar.plans.marts import Warehouse
 from lojastar.session import materialize, run_folder, write_all
 from lojastar.sources import fx, loads
 from lojastar.sources.raw import Sources, read_source
+from lojastar.streaming import fx_feed
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -255,6 +257,25 @@ def repeat_customer_rate(spark, folder):
     return R.repeat_customer_rate(_wh(spark, folder).dim_customers)
 
 
+def customer_cohort_retention(spark, folder):
+    """Per month of first purchase, the persons who order again in each later month."""
+    return R.customer_cohort_retention(_wh(spark, folder).orders_enriched)
+
+
+def order_value_reconciliation(spark, folder):
+    """Orders whose payments and lines do not add up, or that lack a part."""
+    wh = _wh(spark, folder)
+    return R.order_value_reconciliation(wh.stg_orders, wh.stg_order_items, wh.stg_payments)
+
+
+def shipping_lane_performance(spark, folder):
+    """Per lane between states: parcels, mean distance, freight and delivery days."""
+    wh = _wh(spark, folder)
+    return R.shipping_lane_performance(
+        wh.stg_order_items, wh.stg_orders, wh.stg_customers, wh.stg_sellers, wh.dim_geography
+    )
+
+
 # ---------------------------------------------------------------- checks
 def _tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {n: wh.table(n) for n in Warehouse.STAGED + Warehouse.MARTS}
@@ -361,7 +382,12 @@ def quality_report(spark, folder):
     One lazy plan: Spark reuses identical shuffles across the checks'
     branches, so a table shared by several checks is not rebuilt for each.
     """
-    return grade(Q.run_checks(_tables(_wh(spark, folder)), S.SUITE))
+    return Q.run_checks(_tables(_wh(spark, folder)), S.SUITE)
+
+
+def graded_checks(spark, folder):
+    """Checks with their own row condition and thresholds: rows looked at, failures, status."""
+    return Q.graded_checks(_tables(_wh(spark, folder)), S.GRADED_CHECKS)
 
 
 def quality_gate_job(spark, folder, out: str | None = None):
@@ -403,6 +429,44 @@ def mart_rebuild(spark, folder, out: str | None = None):
     return counts
 
 
+def dashboard_refresh(spark, folder, out: str | None = None):
+    """Publish the marts behind the dashboard, then answer its cards from them.
+
+    The answers are a table of their own: raw rows that change later change no
+    card until the next refresh.
+    """
+    target = out or run_folder(spark, "dashboard")
+    wh = _wh(spark, folder)
+    plans = {name: wh.table(name) for name in dashboard.CARD_MARTS}
+    write_all([(lambda n=n: materialize(plans[n], f"{target}/{n}")) for n in plans])
+    answers = dashboard.cards(dashboard.PublishedMarts(spark, target))
+    return materialize(answers.coalesce(1), f"{target}/cards")
+
+
+def usd_restatement(spark, folder, out: str | None = None):
+    """Apply all landed rates to orders already converted to USD; return the changed orders.
+
+    Writes the order fact at the old rates, the updated rate table, the order
+    fact at the new rates and the list of changes. The new fact takes its
+    totals from the old one, so no raw table is read twice.
+    """
+    target = out or run_folder(spark, "usd_restatement")
+    wh = _wh(spark, folder)
+    old = materialize(wh.fct_orders, f"{target}/fct_orders_before")
+    feed = f"{target}/rate_feed"
+    fx_feed.seed_table(spark, feed, wh.src.usd_brl_rates)
+    fx_feed.apply_answers(feed, wh.src.fx_responses)
+    rates = materialize(fx_feed.read_rates(spark, feed), f"{target}/usd_brl_rates")
+    new_rates = asof.dim_fx_rates(staging.stg_fx_rates(rates), wh.calendar_start, wh.calendar_end)
+    _, changes = write_all(
+        [
+            lambda: materialize(R.restated_orders(old, new_rates), f"{target}/fct_orders"),
+            lambda: materialize(R.usd_changes(old, new_rates), f"{target}/changes"),
+        ]
+    )
+    return changes
+
+
 # ---------------------------------------------------------------- loads
 def reference_full_refresh(spark, folder, out: str | None = None):
     """Replace the seven reference raw tables from their sources."""
@@ -519,7 +583,7 @@ def daily_feed_stream(spark, folder, out: str | None = None):
 
 def fx_feed_stream(spark, folder, out: str | None = None):
     """Stream the rate answers of ``folder`` into the rate table seeded from it."""
-    from lojastar.streaming import fx_feed, order_feed
+    from lojastar.streaming import order_feed
 
     target = out or run_folder(spark, "fx_feed_stream")
     return fx_feed.run_fx_feed(
@@ -547,6 +611,15 @@ def warehouse_refresh(spark, folder, out: str | None = None, days=REFRESH_DAYS):
     return report
 
 
+def warehouse_backfill(
+    spark, folder, out: str | None = None, start=BACKFILL_START, end=BACKFILL_END
+):
+    """Backfill [start, end] through raw tables and marts; one row per day of what they hold."""
+    from lojastar.plans.refresh import backfill
+
+    return backfill(spark, folder, out or run_folder(spark, "warehouse"), start, end)
+
+
 def payment_type_mix(spark, folder):
     """Monthly payment value per payment type and its share of the month."""
     wh = _wh(spark, folder)

@@ -702,3 +702,133 @@ ORACLE_SQL["category_monthly_growth"] = with_ctes(
     "ON i.product_category IS NOT DISTINCT FROM m.product_category "
     "AND date_trunc('month', i.order_date) = m.month GROUP BY 1, 2)",
 )
+
+ORACLE_SQL["customer_cohort_retention"] = with_ctes(
+    ["orders_enriched"],
+    "SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since_first, "
+    "CAST(count(DISTINCT p) AS BIGINT) AS active_customers, CAST(any_value(size) AS BIGINT) AS cohort_customers, "
+    "count(DISTINCT p) / any_value(size) AS retention_rate FROM ("
+    "SELECT p, month, cohort_month, (SELECT count(*) FROM (SELECT min(purchased_at) AS first FROM orders_enriched "
+    "WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id) "
+    "WHERE date_trunc('month', first) = cohort_month) AS size FROM ("
+    "SELECT customer_unique_id AS p, CAST(date_trunc('month', purchased_at) AS DATE) AS month, "
+    "CAST(date_trunc('month', min(purchased_at) OVER (PARTITION BY customer_unique_id)) AS DATE) AS cohort_month "
+    "FROM orders_enriched WHERE customer_unique_id IS NOT NULL)) GROUP BY 1, 2",
+)
+ORACLE_SQL["order_value_reconciliation"] = with_ctes(
+    ["stg_orders", "order_item_rollup", "order_payment_rollup"],
+    "SELECT * FROM (SELECT coalesce(o.order_id, i.order_id, p.order_id) AS order_id, "
+    "o.order_id IS NOT NULL AS in_orders, o.order_status, "
+    "CAST(i.items_price + i.freight_value AS DECIMAL(22,2)) AS items_value, "
+    "CAST(p.total_payment_value AS DECIMAL(22,2)) AS payments_value, "
+    "CAST(coalesce(p.total_payment_value, 0) - coalesce(i.items_price + i.freight_value, 0) AS DECIMAL(22,2)) "
+    "AS difference FROM stg_orders o FULL JOIN order_item_rollup i ON o.order_id = i.order_id "
+    "FULL JOIN order_payment_rollup p ON coalesce(o.order_id, i.order_id) = p.order_id) "
+    "WHERE NOT in_orders OR items_value IS NULL OR payments_value IS NULL OR difference <> 0",
+)
+
+
+def _located_sql(table: str) -> str:
+    return (
+        f"(SELECT s.*, g.latitude, g.longitude FROM {table} s LEFT JOIN dim_geography g ON "
+        "g.zip_code_prefix = repeat('0', CAST(greatest(0, 5 - length(s.zip_code_prefix)) AS INTEGER)) "
+        "|| s.zip_code_prefix)"
+    )
+
+
+ORACLE_SQL["shipping_lane_performance"] = with_ctes(
+    ["stg_order_items", "orders_enriched", "stg_customers", "stg_sellers", "dim_geography"],
+    "SELECT s.state AS seller_state, c.state AS customer_state, CAST(count(*) AS BIGINT) AS parcels, "
+    # Half the straight line between two points of the unit sphere is the sine of half their angle.
+    "avg(CASE WHEN s.latitude = c.latitude AND s.longitude = c.longitude THEN 0 ELSE 6371 * 2 * asin(sqrt("
+    "pow(cos(radians(s.latitude)) * cos(radians(s.longitude)) - cos(radians(c.latitude)) * cos(radians(c.longitude)), 2) + "
+    "pow(cos(radians(s.latitude)) * sin(radians(s.longitude)) - cos(radians(c.latitude)) * sin(radians(c.longitude)), 2) + "
+    "pow(sin(radians(s.latitude)) - sin(radians(c.latitude)), 2)) / 2) END) AS avg_distance_km, "
+    "avg(CAST(p.freight AS DOUBLE)) AS avg_freight_value, avg(o.delivery_days) AS avg_delivery_days "
+    "FROM (SELECT order_id, seller_id, sum(freight_value) AS freight FROM stg_order_items GROUP BY 1, 2) p "
+    "JOIN orders_enriched o ON p.order_id = o.order_id "
+    f"JOIN {_located_sql('stg_customers')} c ON o.customer_id = c.customer_id "
+    f"JOIN {_located_sql('stg_sellers')} s ON p.seller_id = s.seller_id GROUP BY 1, 2",
+)
+
+
+def _graded_sql(name: str, table: str, condition: str, breaks: str, warn: int | None, error: int | None) -> str:
+    status = "".join(
+        f"WHEN failures > {above} THEN '{grade}' "
+        for grade, above in (("error", error), ("warn", warn))
+        if above is not None
+    )
+    return (
+        f"SELECT '{name}' AS check_name, checked_rows, failures, CASE {status}ELSE 'pass' END AS status FROM "
+        f"(SELECT CAST(count(*) AS BIGINT) AS checked_rows, CAST(count(*) FILTER (WHERE {breaks}) AS BIGINT) "
+        f"AS failures FROM {table} WHERE {condition})"
+    )
+
+
+ORACLE_SQL["graded_checks"] = with_ctes(
+    ["stg_orders", "fct_orders", "fct_payments"],
+    _union(
+        [
+            _graded_sql("delivered_without_date", "stg_orders", "order_status = 'delivered'",
+                        "delivered_to_customer_at IS NULL", 0, 20),
+            _graded_sql("delivered_without_payment", "fct_orders", "order_status = 'delivered'",
+                        "total_payment_value IS NULL", 0, 20),
+            _graded_sql("delivery_days_range", "fct_orders", "delivery_days IS NOT NULL",
+                        "delivery_days < 0 OR delivery_days > 365", None, 0),
+            _graded_sql("card_instalments", "fct_payments", "payment_type = 'credit_card'",
+                        "payment_installments IS NULL OR payment_installments < 1", 0, None),
+        ]
+    ),
+)
+ORACLE_SQL["dashboard_refresh"] = _union(
+    [
+        f"SELECT '{card}' AS card, CAST({label} AS VARCHAR) AS label, CAST({value} AS DECIMAL(24,4)) AS value "
+        f"FROM ({ORACLE_SQL[report]})"
+        for card, report, label, value in (
+            ("orders", "total_orders", "NULL", "orders"),
+            ("gmv", "total_gmv", "NULL", "gmv"),
+            ("monthly", "monthly_gmv", "month", "gmv"),
+            ("state", "top_states", "customer_state", "orders"),
+            ("review", "delivery_by_review_score", "review_score", "avg_delivery_days"),
+            ("category", "top_categories", "product_category", "revenue"),
+            ("fxrate", "monthly_fx_average", "month", "brl_per_usd"),
+        )
+    ]
+)
+
+# Rates of all counting answers, the latest answer of each date first.
+_ANSWERED_RATES = """
+SELECT CAST(d AS DATE) AS rate_date, CAST(arg_max(r, (fetched_at, response_id)) AS DECIMAL(12,6)) AS brl_per_usd
+FROM (
+  SELECT body ->> '$.date' AS d, body ->> '$.rates.BRL' AS r, fetched_at, response_id
+  FROM fx_responses WHERE endpoint = 'daily' AND status_code = 200
+  UNION ALL
+  SELECT d, json_extract_string(body, '$.rates."' || d || '".BRL'), fetched_at, response_id
+  FROM (SELECT *, unnest(json_keys(body, '$.rates')) AS d FROM fx_responses
+        WHERE endpoint = 'range' AND status_code = 200))
+WHERE d IS NOT NULL AND r IS NOT NULL GROUP BY 1"""
+ORACLE_SQL["usd_restatement"] = with_ctes(
+    ["fct_orders", "stg_fx_rates", "dim_dates"],
+    "SELECT f.order_id, f.order_date, f.total_payment_value, f.brl_per_usd AS old_brl_per_usd, "
+    "n.brl_per_usd AS new_brl_per_usd, f.total_payment_value_usd AS old_value_usd, "
+    f"CAST({_usd('f.total_payment_value', 'n.brl_per_usd')} AS DECIMAL(22,2)) AS new_value_usd "
+    "FROM fct_orders f LEFT JOIN (SELECT d.date_day, r.brl_per_usd FROM dim_dates d ASOF JOIN ("
+    f"WITH answered AS ({_ANSWERED_RATES}) SELECT * FROM answered UNION ALL "
+    "SELECT rate_date, brl_per_usd FROM stg_fx_rates WHERE rate_date NOT IN (SELECT rate_date FROM answered)"
+    ") r ON d.date_day >= r.rate_date) n ON f.order_date = n.date_day "
+    "WHERE f.brl_per_usd IS DISTINCT FROM n.brl_per_usd",
+)
+ORACLE_SQL["warehouse_backfill"] = with_ctes(
+    ["fct_orders", "fct_order_items"],
+    "SELECT CAST(d AS DATE) AS load_date, CAST(coalesce(o.n, 0) AS BIGINT) AS raw_orders, "
+    "(SELECT CAST(count(*) AS BIGINT) FROM order_lines l JOIN fct_orders f ON l.order_id = f.order_id "
+    "WHERE f.order_date = CAST(d AS DATE)) AS raw_lines, "
+    "CAST(coalesce(o.n, 0) AS BIGINT) AS fact_orders, CAST(coalesce(i.n, 0) AS BIGINT) AS fact_lines, "
+    "CAST(coalesce(i.value, 0) AS DECIMAL(22,2)) AS gross_item_value, "
+    "CAST(coalesce(o.value, 0) AS DECIMAL(22,2)) AS total_payment_value "
+    "FROM range(TIMESTAMP '2017-01-01', TIMESTAMP '2017-04-01', INTERVAL 1 DAY) t(d) "
+    "LEFT JOIN (SELECT order_date, count(*) AS n, sum(total_payment_value) AS value FROM fct_orders GROUP BY 1) o "
+    "ON o.order_date = CAST(d AS DATE) "
+    "LEFT JOIN (SELECT order_date, count(*) AS n, sum(gross_item_value) AS value FROM fct_order_items GROUP BY 1) i "
+    "ON i.order_date = CAST(d AS DATE)",
+)

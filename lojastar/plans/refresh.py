@@ -1,4 +1,4 @@
-"""One scheduled day of the warehouse, end to end.
+"""Scheduled days and backfills of the warehouse, end to end.
 
 ``refresh_day`` loads the day's orders and lines into the raw day
 partitions, refreshes the seven reference raw tables, applies the day's rate
@@ -8,13 +8,17 @@ the marts that pass.  Everything persists under one warehouse folder, so the
 next day's run continues from it:
 
     <warehouse>/raw/...           raw tables (orders and lines by day)
+    <warehouse>/items/...         the order-item fact by order date, built day by day
     <warehouse>/history/as_of=... the order-status versions each run opened
     <warehouse>/marts/...         published marts and the graded report
+
+``backfill`` does the same for a range of days, without history and checks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +26,7 @@ from pyspark.sql import types as T
 
 from lojastar.operators import scd2
 from lojastar.operators.staging import current_orders
-from lojastar.plans.gate import quality_gate
+from lojastar.plans.gate import materialized_tables, quality_gate
 from lojastar.plans.marts import Warehouse
 from lojastar.schemas import LOAD_DAY, SOURCES
 from lojastar.sources import loads
@@ -31,6 +35,13 @@ from lojastar.streaming import fx_feed
 
 RAW_RATES = "fx_rates"
 HISTORY = "history"
+ITEMS = "items"
+
+ITEMS_SCHEMA = (
+    "order_item_id string, order_id string, order_item_number int, product_id string, seller_id string, "
+    "product_category string, price decimal(12,2), freight_value decimal(12,2), "
+    "gross_item_value decimal(13,2), order_date date"
+)
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -49,11 +60,13 @@ class RawLayer:
 
     An order loaded on several days (its purchase day changed between
     loads) counts with its latest extract, and only the lines of that day count.
+    With ``line_days``, order lines are read from the partitions of those days alone.
     """
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, line_days: Collection[str] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
+        self.line_days = line_days
 
     def _ref(self, raw_name: str, source: str) -> DataFrame:
         return loads.reference_table(self.spark, self.raw_dir, raw_name, SOURCES[source])
@@ -67,6 +80,8 @@ class RawLayer:
         current = current_orders(self.shop_orders)
         days = current.select("order_id", loads.purchase_day().alias(LOAD_DAY))
         lines = loads.read_raw_lines(self.spark, self.raw_dir)
+        if self.line_days is not None:
+            lines = lines.where(F.col(LOAD_DAY).isin(*self.line_days))
         return lines.join(days, ["order_id", LOAD_DAY], "left_semi").select(*loads.LINE_COLUMNS)
 
     @property
@@ -99,6 +114,36 @@ def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     return scd2.with_ends(versions, "order_id")
 
 
+def read_items(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The order-item fact as the loads so far have built it."""
+    return read_table(spark, f"{warehouse}/{ITEMS}", ITEMS_SCHEMA)
+
+
+def refresh_items(spark: SparkSession, warehouse: str, days: Collection[str]) -> None:
+    """Bring the order-item fact up to date with the raw partitions of ``days``.
+
+    Only the fact's partitions of those days are rebuilt, with those that an
+    order left when its purchase day changed, so a line never stands under two
+    days. The result depends on the raw tables alone: days may be loaded late,
+    in any order, or again after a failure. The first build takes every day.
+    """
+    table = f"{warehouse}/{ITEMS}"
+    raw = f"{warehouse}/raw"
+    orders = loads.read_raw_orders(spark, raw).select("order_id", LOAD_DAY)
+    if not read_items(spark, warehouse).isEmpty():
+        loaded = orders.where(F.col(LOAD_DAY).isin(*days)).select("order_id").distinct()
+        orders = orders.join(loaded, "order_id", "left_semi")
+    # One row per day: bounded by the calendar.
+    touched = {r[0] for r in orders.select(LOAD_DAY).distinct().collect()} | set(days)
+    items = Warehouse(spark, RawLayer(spark, raw, touched)).fct_order_items.persist()
+    try:
+        loads.replace_days(items, table, "order_date")
+        filled = {str(r[0]) for r in items.select("order_date").distinct().collect()}
+        loads.clear_days(items.limit(0), table, sorted(touched - filled), "order_date")
+    finally:
+        items.unpersist()
+
+
 def refresh_day(spark: SparkSession, source_folder: str, warehouse: str, day: str) -> DataFrame:
     """Run the warehouse for one day; returns the graded check report."""
     src = Sources(spark, source_folder)
@@ -111,8 +156,73 @@ def refresh_day(spark: SparkSession, source_folder: str, warehouse: str, day: st
         (F.col("endpoint") == "daily") & (F.col("requested") == F.lit(day))
     )
     fx_feed.apply_answers(rates_dir, todays)
-    wh = Warehouse(spark, RawLayer(spark, raw))
+    wh = _with_items(spark, warehouse, [day])
     as_of = dt.datetime.fromisoformat(day) + dt.timedelta(days=1)
     advance_history(spark, f"{warehouse}/{HISTORY}", wh.stg_orders, as_of)
     report, _ = quality_gate(wh, f"{warehouse}/marts")
     return report
+
+
+def _with_items(spark: SparkSession, warehouse: str, days: Collection[str]) -> Warehouse:
+    """The warehouse over its raw tables, with the item fact updated for ``days`` instead of rebuilt."""
+    refresh_items(spark, warehouse, days)
+    wh = Warehouse(spark, RawLayer(spark, f"{warehouse}/raw"))
+    wh.fct_order_items = read_items(spark, warehouse)
+    return wh
+
+
+def backfill(spark: SparkSession, source_folder: str, warehouse: str, start: str, end: str) -> DataFrame:
+    """Load every day from start to end, rebuild what depends on them, and report each day.
+
+    The report is read from the written tables: the day's raw orders and lines,
+    and its orders, lines and values in the two facts. A failed or repeated
+    backfill is run again as it is.
+    """
+    src = Sources(spark, source_folder)
+    raw, marts = f"{warehouse}/raw", f"{warehouse}/marts"
+    loads.full_refresh(spark, source_folder, raw)
+    loads.load_range(src.shop_orders, src.order_lines, start, end, raw)
+    fx_feed.seed_table(spark, f"{raw}/{RAW_RATES}", src.usd_brl_rates)
+    published = materialized_tables(_with_items(spark, warehouse, loads.days_of(start, end)), marts)
+
+    def per_day(table: DataFrame, day: str, **measures: F.Column) -> DataFrame:
+        own = table.withColumn("load_date", F.col(day).cast("date")).where(
+            F.col("load_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+        )
+        return own.groupBy("load_date").agg(*[m.alias(name) for name, m in measures.items()])
+
+    rows = F.count(F.lit(1))
+    report = spark.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("load_date")
+    )
+    for counted in (
+        per_day(loads.read_raw_orders(spark, raw), LOAD_DAY, raw_orders=rows),
+        per_day(loads.read_raw_lines(spark, raw), LOAD_DAY, raw_lines=rows),
+        per_day(
+            published["fct_orders"],
+            "order_date",
+            fact_orders=rows,
+            total_payment_value=F.sum("total_payment_value").cast("decimal(22,2)"),
+        ),
+        per_day(
+            published["fct_order_items"],
+            "order_date",
+            fact_lines=rows,
+            gross_item_value=F.sum("gross_item_value").cast("decimal(22,2)"),
+        ),
+    ):
+        report = report.join(counted, "load_date", "left")
+    return report.select(
+        "load_date",
+        *[
+            F.coalesce(name, F.lit(0).cast(kind)).alias(name)
+            for name, kind in (
+                ("raw_orders", "bigint"),
+                ("raw_lines", "bigint"),
+                ("fact_orders", "bigint"),
+                ("fact_lines", "bigint"),
+                ("gross_item_value", "decimal(22,2)"),
+                ("total_payment_value", "decimal(22,2)"),
+            )
+        ],
+    )

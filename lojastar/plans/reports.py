@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from lojastar.functions.keys import surrogate_key
 from lojastar.functions.numeric import convert_currency, round_ratio, to_whole
-from lojastar.functions.temporal import SECONDS_PER_DAY, month_start, seconds_between
+from lojastar.functions.temporal import SECONDS_PER_DAY, days_between, month_start, seconds_between
 
 TOP_N = 12
+EARTH_RADIUS_KM = 6371.0
 
 
 def _seconds_of(days: str) -> Column:
@@ -386,3 +387,163 @@ def fulfilment_stage_hours(stg_orders: DataFrame) -> DataFrame:
             ),
         ]
     return out.select(*cols)
+
+
+def customer_cohort_retention(orders_enriched: DataFrame) -> DataFrame:
+    """Per month of first purchase, the persons who order again in each later month.
+
+    A person's accounts count together. Each person is first reduced to the
+    set of months with an order, so a person with very many orders costs one
+    partial set per partition.
+    """
+    month = month_start(F.to_date("purchased_at"))
+    persons = (
+        orders_enriched.where("customer_unique_id IS NOT NULL")
+        .groupBy("customer_unique_id")
+        .agg(F.collect_set(month).alias("months"))
+    )
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (
+        persons.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .groupBy("cohort_month", since.alias("months_since_first"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    # Every person is active in the first month of the cohort.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_customers", size).withColumn(
+        "retention_rate", F.col("active_customers") / F.col("cohort_customers")
+    )
+
+
+def order_value_reconciliation(
+    stg_orders: DataFrame, stg_order_items: DataFrame, stg_payments: DataFrame
+) -> DataFrame:
+    """Orders whose payments and lines do not add up, or that lack a part.
+
+    The three tables are stacked and summed per order in one aggregate instead
+    of two full outer joins.
+    """
+    parts = (
+        stg_orders.select("order_id", F.lit(True).alias("in_orders"), "order_status")
+        .unionByName(
+            stg_order_items.select("order_id", (F.col("price") + F.col("freight_value")).alias("item")),
+            allowMissingColumns=True,
+        )
+        .unionByName(
+            stg_payments.select("order_id", F.col("payment_value").alias("payment")),
+            allowMissingColumns=True,
+        )
+    )
+    none = F.lit(0).cast("decimal(22,2)")
+    return (
+        parts.groupBy("order_id")
+        .agg(
+            F.coalesce(F.max("in_orders"), F.lit(False)).alias("in_orders"),
+            F.max("order_status").alias("order_status"),
+            F.sum("item").cast("decimal(22,2)").alias("items_value"),
+            F.sum("payment").cast("decimal(22,2)").alias("payments_value"),
+        )
+        .withColumn(
+            "difference",
+            (F.coalesce("payments_value", none) - F.coalesce("items_value", none)).cast("decimal(22,2)"),
+        )
+        .where("NOT in_orders OR items_value IS NULL OR payments_value IS NULL OR difference <> 0")
+    )
+
+
+def distance_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+    """Great-circle distance of two points given in degrees (haversine formula).
+
+    NULL if a coordinate is.
+    """
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    across = F.radians(F.col(lng_b) - F.col(lng_a))
+    chord = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(across / 2), 2)
+    return F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord))) * (2 * EARTH_RADIUS_KM)
+
+
+def _located(places: DataFrame, dim_geography: DataFrame, side: str) -> DataFrame:
+    """Sellers or customers with their state and the centroid of their zip prefix.
+
+    Prefixes that lost their leading zeros get them back.
+    """
+    zip_code = F.col("zip_code_prefix")
+    centroids = dim_geography.select(
+        F.col("zip_code_prefix").alias("_zip"),
+        F.col("latitude").alias(f"{side}_lat"),
+        F.col("longitude").alias(f"{side}_lng"),
+    )
+    return (
+        places.select(
+            f"{side}_id",
+            F.col("state").alias(f"{side}_state"),
+            F.when(F.length(zip_code) < 5, F.lpad(zip_code, 5, "0")).otherwise(zip_code).alias("_zip"),
+        )
+        .join(centroids, "_zip", "left")
+        .drop("_zip")
+    )
+
+
+def shipping_lane_performance(
+    stg_order_items: DataFrame,
+    stg_orders: DataFrame,
+    stg_customers: DataFrame,
+    stg_sellers: DataFrame,
+    dim_geography: DataFrame,
+) -> DataFrame:
+    """Per lane from seller state to customer state: parcels, mean distance, freight and delivery days.
+
+    A parcel is what one seller ships for one order. Parcels without both
+    centroids or without a delivery time are left out of that mean only.
+    """
+    parcels = stg_order_items.groupBy("order_id", "seller_id").agg(F.sum("freight_value").alias("freight"))
+    orders = stg_orders.select(
+        "order_id", "customer_id", days_between("purchased_at", "delivered_to_customer_at").alias("days")
+    )
+    return (
+        parcels.join(orders, "order_id")
+        .join(_located(stg_customers, dim_geography, "customer"), "customer_id")
+        .join(_located(stg_sellers, dim_geography, "seller"), "seller_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("parcels"),
+            F.avg(distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")).alias(
+                "avg_distance_km"
+            ),
+            (F.sum("freight").cast("double") / F.count("freight")).alias("avg_freight_value"),
+            F.avg("days").alias("avg_delivery_days"),
+        )
+    )
+
+
+def restated_orders(fct_orders: DataFrame, dim_fx_rates: DataFrame) -> DataFrame:
+    """The order fact with its USD values at the rates of another rate table."""
+    rates = dim_fx_rates.select(F.col("date_day").alias("order_date"), "brl_per_usd")
+    usd = convert_currency("total_payment_value", "brl_per_usd").cast("decimal(22,2)")
+    # One rate per calendar day, whatever the number of orders.
+    return (
+        fct_orders.drop("brl_per_usd")
+        .join(F.broadcast(rates), "order_date", "left")
+        .withColumn("total_payment_value_usd", usd)
+        .select(fct_orders.columns)
+    )
+
+
+def usd_changes(fct_orders: DataFrame, dim_fx_rates: DataFrame) -> DataFrame:
+    """Orders whose rate differs in another rate table, with old and new rate and USD value."""
+    old = fct_orders.withColumns(
+        {"old_brl_per_usd": F.col("brl_per_usd"), "old_value_usd": F.col("total_payment_value_usd")}
+    )
+    return (
+        restated_orders(old, dim_fx_rates)
+        .where(~F.col("old_brl_per_usd").eqNullSafe(F.col("brl_per_usd")))
+        .select(
+            "order_id",
+            "order_date",
+            "total_payment_value",
+            "old_brl_per_usd",
+            F.col("brl_per_usd").alias("new_brl_per_usd"),
+            "old_value_usd",
+            F.col("total_payment_value_usd").alias("new_value_usd"),
+        )
+    )

@@ -12,6 +12,7 @@ from lojastar.operators.quality import (
     REGEX,
     RELATIONSHIPS,
     ROW_COUNT,
+    ROW_RULE,
     UNIQUE,
     UNIQUE_PROPORTION,
     Check,
@@ -124,11 +125,16 @@ UNIQUE_PROPORTION_CHECKS = (
 )
 ROW_COUNT_CHECKS = (Check(ROW_COUNT, "fct_orders", None, low=1),)
 MEAN_BETWEEN_CHECKS = (Check(MEAN_BETWEEN, "fct_orders", "review_score", low=3.5, high=4.5),)
-DELIVERED_HAS_DATE_CHECKS = (Check(DELIVERED_HAS_DATE, "stg_orders"),)
-
-# Failure counts of the delivered-without-date check: warn above 0, error above 20.
 DELIVERED_WARN_ABOVE = 0
 DELIVERED_ERROR_ABOVE = 20
+DELIVERED_HAS_DATE_CHECKS = (
+    Check(
+        DELIVERED_HAS_DATE,
+        "stg_orders",
+        warn_above=DELIVERED_WARN_ABOVE,
+        error_above=DELIVERED_ERROR_ABOVE,
+    ),
+)
 
 SUITE = (
     NOT_NULL_CHECKS
@@ -168,3 +174,44 @@ UPSTREAM = {
     ),
     "fct_payments": ("stg_payments",),
 }
+
+#: Checks of deliveries, payments and instalments, each with its own condition and thresholds.
+GRADED_CHECKS = (
+    Check(
+        NOT_NULL,
+        "stg_orders",
+        "delivered_to_customer_at",
+        name="delivered_without_date",
+        condition="order_status = 'delivered'",
+        warn_above=0,
+        error_above=20,
+    ),
+    Check(
+        NOT_NULL,
+        "fct_orders",
+        "total_payment_value",
+        name="delivered_without_payment",
+        condition="order_status = 'delivered'",
+        warn_above=0,
+        error_above=20,
+    ),
+    Check(
+        BETWEEN,
+        "fct_orders",
+        "delivery_days",
+        low=0,
+        high=365,
+        name="delivery_days_range",
+        condition="delivery_days IS NOT NULL",
+        error_above=0,
+    ),
+    Check(
+        ROW_RULE,
+        "fct_payments",
+        rule="payment_installments >= 1",
+        name="card_instalments",
+        condition="payment_type = 'credit_card'",
+        warn_above=0,
+        error_above=None,
+    ),
+)

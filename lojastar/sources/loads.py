@@ -176,31 +176,42 @@ def load_range(
         (RAW_ORDER_LINES, RAW_LINES_TABLE, with_lines),
     ):
         empty = shop_orders.sparkSession.createDataFrame([], schema)
-        for day in days:
-            if day not in loaded:
-                _write_day(empty, f"{raw_dir}/{table}", day)
+        clear_days(empty, f"{raw_dir}/{table}", [day for day in days if day not in loaded])
 
 
-def _write_range(orders: DataFrame, order_lines: DataFrame, raw_dir: str) -> None:
-    """Write the range's orders and their lines, replacing exactly their days.
+def replace_days(rows: DataFrame, table_dir: str, column: str = LOAD_DAY) -> None:
+    """Write rows to a table partitioned by day, replacing exactly the days they hold.
 
     The rebalance hint groups rows by day so each day gets few files, while
     adaptive execution splits a day too large for one task and merges small
     days together.
     """
+    (
+        rows.hint("rebalance", column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(table_dir)
+    )
+
+
+def clear_days(empty: DataFrame, table_dir: str, days: Iterable[str], column: str = LOAD_DAY) -> None:
+    """Leave the partitions of ``days`` without rows; ``empty`` gives the columns."""
+    for day in days:
+        empty.drop(column).write.mode("overwrite").parquet(f"{table_dir}/{column}={day}")
+
+
+def _write_range(orders: DataFrame, order_lines: DataFrame, raw_dir: str) -> None:
+    """Write the range's orders and their lines, replacing exactly their days."""
     lines = order_lines.join(
         orders.select("order_id", LOAD_DAY), "order_id", "inner"
     ).select(*LINE_COLUMNS, LOAD_DAY)
-    def write(df: DataFrame, table: str) -> None:
-        (
-            df.hint("rebalance", LOAD_DAY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_DAY)
-            .parquet(f"{raw_dir}/{table}")
-        )
-
-    write_all([lambda: write(orders, RAW_ORDERS_TABLE), lambda: write(lines, RAW_LINES_TABLE)])
+    write_all(
+        [
+            lambda: replace_days(orders, f"{raw_dir}/{RAW_ORDERS_TABLE}"),
+            lambda: replace_days(lines, f"{raw_dir}/{RAW_LINES_TABLE}"),
+        ]
+    )
 
 
 def read_raw_orders(spark: SparkSession, raw_dir: str) -> DataFrame:

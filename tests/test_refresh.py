@@ -8,11 +8,22 @@ import os
 from pyspark.sql import functions as F
 
 from lojastar.operators.staging import current_orders
-from lojastar.plans.refresh import HISTORY, RAW_RATES, RawLayer, read_history, refresh_day
+from lojastar.plans.marts import Warehouse
+from lojastar.plans.refresh import (
+    HISTORY,
+    RAW_RATES,
+    RawLayer,
+    backfill,
+    read_history,
+    read_items,
+    refresh_day,
+    refresh_items,
+)
 from lojastar.schemas import LOAD_DAY, SOURCES
 from lojastar.sources import loads
 from lojastar.sources.raw import Sources
 from lojastar.streaming import fx_feed
+from tests.shop import write_shop
 
 
 def test_two_days_build_on_each_other(spark, sf0001, scratch):
@@ -68,3 +79,38 @@ def test_order_moved_to_an_earlier_day_counts_once(spark, scratch):
     raw = RawLayer(spark, scratch)
     assert [r.order_purchase_timestamp[:10] for r in current_orders(raw.shop_orders).collect()] == ["2017-01-05"]
     assert raw.order_lines.count() == 1
+
+
+def test_item_fact_built_day_by_day_equals_a_full_build(spark, sf0001, scratch):
+    """Days are loaded out of order and one of them twice."""
+    days = ["2017-11-25", "2017-11-24", "2017-11-25", "2017-11-20"]
+    src = Sources(spark, sf0001)
+    loads.full_refresh(spark, sf0001, f"{scratch}/raw")
+    for day in days:
+        loads.load_day(src.shop_orders, src.order_lines, day, f"{scratch}/raw")
+        refresh_items(spark, scratch, [day])
+    built = read_items(spark, scratch)
+    full = Warehouse(spark, sf0001).fct_order_items.where(F.col("order_date").isin(*days)).select(built.columns)
+    assert not built.isEmpty()
+    assert sorted(built.collect()) == sorted(full.collect())
+
+
+def test_item_fact_follows_an_order_to_another_day(spark, scratch):
+    """Rows are made up for the test."""
+    write_shop(spark, f"{scratch}/shop")
+    loads.full_refresh(spark, f"{scratch}/shop", f"{scratch}/raw")
+    for purchased, extracted in (("2017-01-06", dt.datetime(2017, 1, 7)), ("2017-01-05", dt.datetime(2017, 1, 8))):
+        row = ("a", "c", "created", f"{purchased} 10:00:00", None, None, None, None, extracted)
+        orders = spark.createDataFrame([row], SOURCES["shop_orders"])
+        line = ("a", "1", "p1", "s1", "2017-02-01 00:00:00", "5.00", "1.00")
+        loads.load_day(orders, spark.createDataFrame([line], SOURCES["order_lines"]), purchased, f"{scratch}/raw")
+        refresh_items(spark, scratch, [purchased])
+        assert [str(r.order_date) for r in read_items(spark, scratch).collect()] == [purchased]
+
+
+def test_repeated_backfill_changes_nothing(spark, sf0001, scratch):
+    reports = [
+        sorted(backfill(spark, sf0001, scratch, "2017-11-23", "2017-11-25").collect()) for _ in range(2)
+    ]
+    assert reports[0] == reports[1] and len(reports[0]) == 3
+    assert sum(r.fact_lines for r in reports[0]) > 0
