@@ -23,6 +23,8 @@ UNSEEN = frozenset(
     "head title script style noscript template svg math canvas iframe object audio video "
     "select option button textarea datalist dialog".split()
 )
+#: What a head may hold. Anything else ends it, as its end tag may be missing.
+METADATA = frozenset("base link meta title noscript script style template".split())
 #: Elements that frame a page or serve the visitor.
 FRAME = frozenset("nav footer aside form menu search".split())
 ARTICLE = frozenset("article main".split())
@@ -122,7 +124,16 @@ class Blocks(HTMLParser):
             if tag in within:
                 return
 
+    def end_head(self, tag: str | None) -> None:
+        """End an open head, with all that is open in it, if this tag or text cannot stand there."""
+        if tag == "body" or self.open[-1][0] == "head":
+            self.close_to({"head"}, frozenset())
+        elif tag in BLOCKS and not (self.counts.get("template") or self.counts.get("noscript")):
+            self.close_to({"head"}, frozenset())
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.counts.get("head") and tag not in METADATA:
+            self.end_head(tag)
         if tag in BLOCKS:
             self.flush()
             self.close_to({"p"}, BLOCKS - {"p"})
@@ -157,6 +168,8 @@ class Blocks(HTMLParser):
         self.close_to({tag}, frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.counts.get("head") and data.strip():
+            self.end_head(None)
         if self.open and self.open[-1][1]:
             return
         self.parts.append(data)

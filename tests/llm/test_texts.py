@@ -45,6 +45,14 @@ def test_page_without_article_needs_the_block_rules():
     assert html_text.main_text(page) == f"{prose.strip()}\nOh!\n{prose.strip()}"
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<div>", "<b>", "", "<noscript><p>No script</p><body><p>"])
+def test_head_without_end_tag_hides_no_text(start):
+    page = f"<html><head><meta charset=utf-8><title>t</title><noscript><p>Turn it on</p></noscript>{start}"
+    assert html_text.main_text(f"{page}<article><p>The story.</article>") == "The story."
+    prose = "This is the story of a river that was as old as the hills and of all who lived by it. " * 2
+    assert html_text.main_text(page + prose) == prose.strip()
+
+
 def test_license_phrases_match_a_plain_search():
     text = "Under the MIT-License, apache license 2.0; GNU General\nPublic license. mit license é mit x license"
     found = licenses.automaton().scan(text)
