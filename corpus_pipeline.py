@@ -21,8 +21,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drop documents whose language cannot be told: no letters, or two languages as likely.
 
     The model learns from the documents' own labels; the labels stay as they are.
+    Without any label to learn from, only documents without letters are dropped.
     """
-    found = language_id.identify(docs, language_id.learn(docs))
+    model = language_id.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = language_id.identify(docs, model)
     rejected = (F.col("lang_pred") == language_id.UNDETERMINED) | F.col("ambiguous")
     return found.where(~rejected).select(COLUMNS)
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from lojastar.llm import bpe, html_text, language_id, licenses, secrets
 
 # Made up for the tests: none of these credentials exists.
@@ -86,6 +87,15 @@ def test_languages_are_told_apart(spark):
     assert empty.predict("some text")[0] == "und"
 
 
+def test_documents_without_any_label_stay(spark):
+    texts = ["a plain text", "12 ?", "", None, "\n\nструя", "水"]
+    rows = [(i, text, None, "a", len(text or "")) for i, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.known_language(spark, frame, "")
+    assert kept.columns == corpus_pipeline.COLUMNS
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 4, 5]
+
+
 def test_secrets_match_a_plain_search(spark):
     frame = spark.createDataFrame(list(enumerate([*CREDENTIALS, "", None])), "doc_id bigint, text string")
     found = {row.doc_id: {(s.start, s.end, s.kind) for s in row.spans} for row in secrets.scan_secrets(frame).collect()}
