@@ -41,14 +41,24 @@ SELF_ENDING = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
     "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
-#: Words in a class, id or role that mark page furniture.
+#: Whole names in a class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner "
     "nav navbar navigation menu submenu breadcrumb breadcrumbs pagination pager toc sidebar "
     "footer masthead topbar toolbar cookie cookies consent gdpr notice notices notification "
     "alert popup modal overlay newsletter subscribe signup login search comment comments reply "
     "replies respond disqus discussion social share sharing related recommended widget "
-    "complementary contentinfo skip".split()
+    "complementary contentinfo skip "
+    "ad-slot ad-container ad-banner cookie-banner cookie-notice cookie-consent site-header site-footer "
+    "page-footer main-nav site-nav nav-links nav-menu main-navigation site-navigation post-navigation "
+    "main-menu skip-link search-form login-form newsletter-signup comments-area comment-list "
+    "comment-respond comment-form share-buttons social-links social-share related-posts "
+    "related-articles widget-area".split()
+)
+#: Those of them that hold articles of their own beside the page's.
+BESIDE = frozenset(
+    "comment comments comments-area comment-list reply replies discussion related related-posts "
+    "related-articles recommended sidebar widget-area complementary sponsored promo".split()
 )
 STOP_WORDS = frozenset(
     # English
@@ -86,6 +96,7 @@ class Block:
     linked: int  # characters in links
     framed: bool  # inside page furniture
     article: int  # number of the article it stands in, 0 for none
+    named: int  # number of the innermost element around it with a furniture name, 0 for none
 
 
 class Blocks(HTMLParser):
@@ -94,20 +105,25 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, unseen, framed, article
+        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, unseen, framed, article, named
+        # Elements with a furniture name: the next one around each, and whether it or one around it is BESIDE.
+        self.named: list[tuple[int, bool]] = [(0, False)]
+        self.cleared = {0}  # those of them that enclose an article, with all around them
+        self.told = False  # an article has had text
         self.counts: dict[str, int] = {}
         self.parts: list[str] = []
         self.linked = 0
         self.articles = 0
 
-    def state(self) -> tuple[bool, bool, int]:
-        return self.open[-1][1:] if self.open else (False, False, 0)
+    def state(self) -> tuple[bool, bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, False, 0, 0)
 
     def flush(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                _, framed, article = self.state()
-                self.blocks.append(Block(text, self.linked, framed, article))
+                _, framed, article, named = self.state()
+                self.blocks.append(Block(text, self.linked, framed, article, named))
+                self.told = self.told or bool(article and not framed and named in self.cleared)
             self.parts, self.linked = [], 0
 
     def close_to(self, tags: set[str] | frozenset[str], within: frozenset[str]) -> None:
@@ -143,18 +159,24 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        unseen, framed, article = self.state()
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        framed = (
-            framed
-            or tag in FRAME
-            or (tag == "header" and not article)
-            or (bool(names) and tag not in ("html", "body") and not FURNITURE.isdisjoint(TOKENS.findall(names)))
-        )
-        if tag in ARTICLE and not framed and not article:
+        unseen, framed, article, named = self.state()
+        framed = framed or tag in FRAME or (tag == "header" and not article)
+        if tag in ARTICLE and not self.counts.get("article"):
+            # What encloses an article is no furniture, whatever its name, unless it
+            # holds comments or other stories after the page's own.
+            around = named
+            while around not in self.cleared and not framed and not (self.told and self.named[named][1]):
+                self.cleared.add(around)
+                around = self.named[around][0]
+        elif tag not in ("html", "body"):
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+            if not FURNITURE.isdisjoint(names):
+                self.named.append((named, self.named[named][1] or not BESIDE.isdisjoint(names)))
+                named = len(self.named) - 1
+        if tag in ARTICLE and not framed and not article and named in self.cleared:
             self.articles += 1
             article = self.articles
-        self.open.append((tag, unseen or tag in UNSEEN, framed, article))
+        self.open.append((tag, unseen or tag in UNSEEN, framed, article, named))
         self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -182,6 +204,8 @@ def blocks_of(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.flush()
+    for block in parser.blocks:
+        block.framed = block.framed or block.named not in parser.cleared
     return parser.blocks
 
 

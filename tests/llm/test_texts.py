@@ -54,6 +54,30 @@ def test_head_without_end_tag_hides_no_text(start):
     assert html_text.main_text(page + prose) == prose.strip()
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        '<div class="content no-sidebar"><article>',
+        '<article class="post comments-open">',
+        '<article class="post comments">',
+        '<div class="sidebar"><div id="search"><main>',
+        '<main class="widget"><div class="sidebar"><article>',
+        '<div class="content no-sidebar">',
+    ],
+)
+def test_names_of_wrappers_do_not_drop_what_they_enclose(start):
+    prose = "This is the story of a river that was as old as the hills and of all who lived by it. " * 2
+    page = f"""<body><div class="menu">Menu</div>{start}<p>{prose}</p><div class="share ad-slot">Buy</div>
+    <div class="comment">A reader's view</div><p>{prose}</p>"""
+    assert html_text.main_text(page) == f"{prose.strip()}\n{prose.strip()}"
+
+
+def test_comments_after_the_article_stay_out():
+    page = """<main><article>The story.</article><section class="comments"><article>A reader's view</article>
+    </section></main><div class="sidebar"><article>Another story</article></div>"""
+    assert html_text.main_text(page) == "The story."
+
+
 def test_license_phrases_match_a_plain_search():
     text = "Under the MIT-License, apache license 2.0; GNU General\nPublic license. mit license é mit x license"
     found = licenses.automaton().scan(text)
