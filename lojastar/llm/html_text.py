@@ -2,8 +2,9 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides each
 block from where it stands, its length, its share of stop words and its share
-of link text; short blocks that these leave open inherit the label of the
-nearest decided neighbours in the second pass. Inside an article everything
+of link text; in languages without a list of stop words length and links alone
+decide. Short blocks that these leave open inherit the label of the nearest
+decided neighbours in the second pass. Inside an article everything
 that is not a menu, form, notice and the like belongs to the text.
 """
 
@@ -76,6 +77,9 @@ STOP_WORDS = frozenset(
     "entre cuando muy sin sobre".split()
 )
 TOKENS = re.compile(r"[^\W_]+")
+#: Characters that say as much as about three letters: Chinese, Japanese and Korean.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
+SENTENCE_END = re.compile(r"[.!?…。！？।॥۔؟։።][\"'»”’」』)]*$")
 
 CONTENT, FURNITURE_BLOCK, OPEN = "content", "furniture", "open"
 
@@ -88,6 +92,9 @@ class Rules:
     stop_share: float = 0.25  # at least so many stop words among the words: content
     long_words: int = 25  # a block of so many words is not short
     long_stop_share: float = 0.08  # a long block needs only so many stop words
+    listed_share: float = 0.2  # fewer stop words in a page's running text: its language has no list
+    long_chars: int = 100  # without a list, a block of so many letters is content
+    sentence_chars: int = 40  # and so is a whole sentence of so many
 
 
 @dataclass
@@ -209,13 +216,24 @@ def blocks_of(html: str) -> list[Block]:
     return parser.blocks
 
 
-def first_label(block: Block, rules: Rules) -> str:
+def has_list(blocks: list[Block], rules: Rules) -> bool:
+    """Whether the running text of a page is in a language whose stop words are listed."""
+    running = [b.text for b in blocks if not b.framed and b.linked <= rules.link_share * len(b.text)]
+    words = TOKENS.findall(" ".join(running).lower())
+    return sum(word in STOP_WORDS for word in words) >= rules.listed_share * max(1, len(words))
+
+
+def first_label(block: Block, rules: Rules, listed: bool) -> str:
     if block.framed or block.linked > rules.link_share * len(block.text):
         return FURNITURE_BLOCK
     is_long = block.text.count(" ") + 1 >= rules.long_words
     if is_long and block.article:
         return CONTENT
     words = TOKENS.findall(block.text.lower())
+    if not listed or 2 * sum(word[0] > "\u024f" for word in words) > len(words):  # or not in Latin letters
+        size = len(block.text) + 2 * len(DENSE.findall(block.text))
+        whole = size >= rules.sentence_chars and SENTENCE_END.search(block.text)
+        return CONTENT if size >= rules.long_chars or whole else OPEN
     stops = sum(word in STOP_WORDS for word in words) / max(1, len(words))
     if is_long:
         return CONTENT if stops >= rules.long_stop_share else FURNITURE_BLOCK
@@ -230,7 +248,8 @@ def labels(blocks: list[Block], rules: Rules) -> list[str]:
     article. The edge of an article counts as content, the edge of the page as
     furniture.
     """
-    first = [first_label(block, rules) for block in blocks]
+    listed = has_list(blocks, rules)
+    first = [first_label(block, rules, listed) for block in blocks]
 
     def nearest(order: range) -> list[str]:
         found, last, article = {}, FURNITURE_BLOCK, 0

@@ -78,6 +78,22 @@ def test_comments_after_the_article_stay_out():
     assert html_text.main_text(page) == "The story."
 
 
+@pytest.mark.parametrize(
+    "prose",
+    [
+        "Старая река течёт мимо города, где люди каждое утро ловят рыбу и продают её на рынке. " * 3,
+        "古老的河流从城市旁边流过，人们每天早晨在那里捕鱼，然后拿到市场上去卖。",
+        "Vanha joki virtaa kaupungin ohi, ja ihmiset kalastavat siellä joka aamu ennen töitä. " * 3,
+    ],
+)
+def test_prose_without_listed_stop_words_is_kept(prose):
+    english = "This is the story of a river that was as old as the hills and of all who lived by it. " * 2
+    page = f"<body><div><a href=1>1</a> <a href=2>2</a></div><div>{prose}</div><div>2024</div><p>{prose}</p><div>©</div>"
+    assert html_text.main_text(page) == f"{prose.strip()}\n2024\n{prose.strip()}"
+    if prose[0] > "z":
+        assert html_text.main_text(f"<p>{english * 3}<p>{prose}") == f"{(english * 3).strip()}\n{prose.strip()}"
+
+
 def test_license_phrases_match_a_plain_search():
     text = "Under the MIT-License, apache license 2.0; GNU General\nPublic license. mit license é mit x license"
     found = licenses.automaton().scan(text)
