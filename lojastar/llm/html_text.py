@@ -11,6 +11,7 @@ that is not a menu, form, notice and the like belongs to the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -95,6 +96,7 @@ class Rules:
     listed_share: float = 0.2  # fewer stop words in a page's running text: its language has no list
     long_chars: int = 100  # without a list, a block of so many letters is content
     sentence_chars: int = 40  # and so is a whole sentence of so many
+    story_factor: int = 3  # text outside articles, so many times as long as the longest, is no by-work
 
 
 @dataclass
@@ -272,18 +274,20 @@ def labels(blocks: list[Block], rules: Rules) -> list[str]:
 def main_text(html: str | None, rules: Rules | None = None) -> str:
     """The content blocks of a page in order, one on each line.
 
-    On a page with an article, blocks outside it are left out.
+    Where articles hold most of the content, blocks outside them are left out,
+    unless the articles are teasers around a much longer text.
     """
     if not html:
         return ""
     found = blocks_of(html)
-    articles = any(block.article for block in found)
-    kept = labels(found, rules or Rules())
-    return "\n".join(
-        block.text
-        for block, label in zip(found, kept)
-        if label == CONTENT and (block.article or not articles)
-    )
+    rules = rules or Rules()
+    content = [block for block, label in zip(found, labels(found, rules)) if label == CONTENT]
+    sizes = Counter()
+    for block in content:
+        sizes[block.article] += len(block.text)
+    outside = sizes.pop(0, 0)
+    articles = sum(sizes.values()) > outside and outside < rules.story_factor * max(sizes.values())
+    return "\n".join(block.text for block in content if block.article or not articles)
 
 
 def extract_main_text(pages: DataFrame, rules: Rules | None = None) -> DataFrame:

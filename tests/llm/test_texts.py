@@ -94,6 +94,15 @@ def test_prose_without_listed_stop_words_is_kept(prose):
         assert html_text.main_text(f"<p>{english * 3}<p>{prose}") == f"{(english * 3).strip()}\n{prose.strip()}"
 
 
+@pytest.mark.parametrize("teasers", [1, 40])
+def test_story_beside_teaser_articles_is_kept(teasers):
+    prose = "This is the story of a river that was as old as the hills and of all who lived by it. " * 9
+    cards = "<article><h3>A bridge</h3><p>Who built it?</p></article>" * teasers
+    assert prose.strip() in html_text.main_text(f"<div><h1>River</h1><p>{prose}</p></div>{cards}").split("\n")
+    page = f"<p>{prose[:170]}</p><article><p>{prose}</p></article>"
+    assert html_text.main_text(page) == prose.strip()
+
+
 def test_license_phrases_match_a_plain_search():
     text = "Under the MIT-License, apache license 2.0; GNU General\nPublic license. mit license é mit x license"
     found = licenses.automaton().scan(text)
