@@ -106,6 +106,7 @@ class Block:
     framed: bool  # inside page furniture
     article: int  # number of the article it stands in, 0 for none
     named: int  # number of the innermost element around it with a furniture name, 0 for none
+    heading: bool
 
 
 class Blocks(HTMLParser):
@@ -131,7 +132,8 @@ class Blocks(HTMLParser):
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
                 _, framed, article, named = self.state()
-                self.blocks.append(Block(text, self.linked, framed, article, named))
+                heading = any(map(self.counts.get, HEADINGS))
+                self.blocks.append(Block(text, self.linked, framed, article, named, heading))
                 self.told = self.told or bool(article and not framed and named in self.cleared)
             self.parts, self.linked = [], 0
 
@@ -226,10 +228,13 @@ def has_list(blocks: list[Block], rules: Rules) -> bool:
 
 
 def first_label(block: Block, rules: Rules, listed: bool) -> str:
-    if block.framed or block.linked > rules.link_share * len(block.text):
+    links = block.linked > rules.link_share * len(block.text)
+    if block.framed or (links and not block.article):
         return FURNITURE_BLOCK
     is_long = block.text.count(" ") + 1 >= rules.long_words
-    if is_long and block.article:
+    if links and (block.heading or not is_long):
+        return OPEN  # a linked title or source
+    if is_long and block.article and not links:
         return CONTENT
     words = TOKENS.findall(block.text.lower())
     if not listed or 2 * sum(word[0] > "\u024f" for word in words) > len(words):  # or not in Latin letters
@@ -248,7 +253,7 @@ def labels(blocks: list[Block], rules: Rules) -> list[str]:
     An open block takes the label of the nearest decided blocks before and
     after it where they agree. Where they differ it is content only inside an
     article. The edge of an article counts as content, the edge of the page as
-    furniture.
+    furniture; a menu or notice inside an article says nothing about its neighbours.
     """
     listed = has_list(blocks, rules)
     first = [first_label(block, rules, listed) for block in blocks]
@@ -259,7 +264,7 @@ def labels(blocks: list[Block], rules: Rules) -> list[str]:
             if blocks[i].article != article:
                 article = blocks[i].article
                 last = CONTENT if article else last
-            if first[i] != OPEN:
+            if first[i] != OPEN and not (article and blocks[i].framed):
                 last = first[i]
             found[i] = last
         return [found[i] for i in range(len(blocks))]

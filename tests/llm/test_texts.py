@@ -103,6 +103,14 @@ def test_story_beside_teaser_articles_is_kept(teasers):
     assert html_text.main_text(page) == prose.strip()
 
 
+def test_linked_titles_and_sources_belong_to_the_article():
+    source = "On the ways of the river and of all who lived by it in the years of the great flood, as told by them " * 2
+    page = f"""<article><div class="share">Share</div><h2><a href=1>Title</a></h2><div class="ad">Buy</div>
+    <p>The story.</p><ul><li><a href=2>Source one</a><li><a href=3>Source two</a><li><a href=4>{source}</a></ul>
+    <nav><a href=5>Next</a></nav></article><div><a href=6>More</a></div>"""
+    assert html_text.main_text(page) == f"Title\nThe story.\nSource one\nSource two\n{source.strip()}"
+
+
 def test_license_phrases_match_a_plain_search():
     text = "Under the MIT-License, apache license 2.0; GNU General\nPublic license. mit license é mit x license"
     found = licenses.automaton().scan(text)
