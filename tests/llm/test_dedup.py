@@ -148,6 +148,16 @@ def test_benchmark_items(spark, docs, rows):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_in_longer_documents(spark):
+    texts = ["So, what is light? Nobody in the room knew.", "What is light", "what is the light of day here", "light", ""]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "What is light?"), (2, "light"), (3, "?")], "item_id bigint, text string")
+    found = {(row.doc_id, row.item_id, row.containment) for row in decontamination.leaks(frame, items).collect()}
+    assert found == {(0, 1, 1.0), (0, 2, 1.0), (1, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0), (3, 2, 1.0)}
+    left = decontamination.drop_leaks(frame, items).collect()
+    assert [row.doc_id for row in left] == [0, 2, 4]
+
+
 def test_pipeline(spark, docs, rows, tmp_path):
     import corpus_pipeline
 
