@@ -103,11 +103,13 @@ class LanguageModel:
 def learn(labelled: DataFrame, per_language: int = 4000) -> LanguageModel:
     """Fit a model on text and lang of labelled rows.
 
-    About per_language rows of each language are used, those with the smallest
-    hashes of their text; rows with a null text or lang teach nothing.
+    About per_language distinct texts of each language are used, those with the
+    smallest hashes, and all of a language with fewer. Copies of a text count
+    once; rows with a null text or lang teach nothing.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    distinct = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.ones((0, 1)), np.zeros((BUCKETS, 1), np.float32), np.ones(1))
     span = 1 << 20
@@ -118,7 +120,7 @@ def learn(labelled: DataFrame, per_language: int = 4000) -> LanguageModel:
             for x in (lang, span if n <= per_language else int(per_language / n * span) + 1)
         ]
     )
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(span)) < share[F.col("lang")])
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(span)) < share[F.col("lang")]).distinct()
     fields = {"lang": "string", "bucket": "int", "n": "bigint"}
     schema = arrow_schema(fields)
 

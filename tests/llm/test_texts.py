@@ -144,6 +144,16 @@ def test_languages_are_told_apart(spark):
     assert empty.predict("some text")[0] == "und"
 
 
+def test_copies_do_not_displace_other_texts(spark):
+    french = "le fleuve et les pierres étaient avec eux quand ils sont allés là encore"
+    english = [f"the river and the stone were with them when they went over there {word}" for word in ("again", "once")]
+    rows = [(text, "en") for text in english * 50] + [(french, "fr")]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    model, once = language_id.learn(frame, per_language=10), language_id.learn(frame.distinct(), per_language=10)
+    assert model.predict(english[0])[0] == "en" and model.predict(french)[0] == "fr"
+    assert (model.weights == once.weights).all()
+
+
 def test_documents_without_any_label_stay(spark):
     texts = ["a plain text", "12 ?", "", None, "\n\nструя", "水"]
     rows = [(i, text, None, "a", len(text or "")) for i, text in enumerate(texts)]
