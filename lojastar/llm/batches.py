@@ -16,6 +16,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "binary": pa.binary(),
     "array<int>": pa.list_(pa.int32()),
+    "array<bigint>": pa.list_(pa.int64()),
     "array<string>": pa.list_(pa.string()),
 }
 

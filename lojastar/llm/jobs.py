@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lojastar.llm import (
     bpe,
+    collocations,
     decontamination,
     fingerprints,
     html_text,
     language_id,
     licenses,
     line_dedup,
+    rank_bpe,
     secrets,
     simhash,
     substring_dedup,
+    vocabulary_audit,
 )
 
 
@@ -71,3 +74,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_places(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and texts in every document."""
     return licenses.license_report(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabulary of each source differs from the others of its language."""
+    return vocabulary_audit.audit_sources(table(spark, folder, "documents"))
+
+
+def rank_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as token ids of a rank file and decoded again."""
+    return rank_bpe.rank_token_digests(table(spark, folder, "documents"))
