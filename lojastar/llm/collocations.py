@@ -33,8 +33,8 @@ UNDETERMINED = "und"
 BREAKS = byte_set(*b".,;:!?", range(0x0A, 0x0E))
 SEPARATORS = BREAKS | byte_set(0x20, 0x09)
 
-#: Words are numbered in so many groups at once.
-GROUPS = 1 << 8
+#: Words are summed and numbered in so many groups at once.
+GROUPS = 1 << 14
 #: Keys that one task merges, about; the least number of ranges.
 RANGE_KEYS, LEAST_RANGES = 1 << 21, 1 << 5
 
@@ -82,28 +82,27 @@ def word_chunks(docs: DataFrame) -> DataFrame:
     return docs.select(lang, F.col("text").cast("string")).mapInArrow(cut, ddl(fields))
 
 
-def numbered_words(entries: DataFrame, least: int) -> DataFrame:
-    """All frequent words as phrases of one word, numbered from 1 almost without gaps."""
-    words = entries.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    group = F.pmod(F.xxhash64("lang", "word"), F.lit(GROUPS))
-    place = F.row_number().over(Window.partitionBy("group").orderBy("lang", "word"))
-    return words.withColumn("group", group).select(
-        ((place - 1) * GROUPS + F.col("group") + 1).alias("id"),
-        "lang",
-        F.array("word").alias("words"),
-        "a",
-        F.array("a").alias("firsts"),
-        F.array("a").alias("lasts"),
+def frequent_words(entries: DataFrame, least: int) -> DataFrame:
+    """The entries of frequent words with their count a in all chunks and a number id.
+
+    Numbers begin at 1 and have few gaps. One shuffle serves sums and numbers.
+    """
+    same_word = Window.partitionBy("group", "lang", "word")
+    in_order = Window.partitionBy("group").orderBy("lang", "word")
+    return (
+        entries.withColumn("group", F.pmod(F.xxhash64("lang", "word"), F.lit(GROUPS)))
+        .repartition("group")
+        .withColumn("a", F.sum("n").over(same_word))
+        .where(F.col("a") >= least)
+        .withColumn("id", (F.dense_rank().over(in_order) - 1) * GROUPS + F.col("group") + 1)
+        .select("chunk", "place", "lang", "word", "a", "id")
     )
 
 
-def numbered_chunks(chunks: DataFrame, entries: DataFrame, words: DataFrame) -> DataFrame:
+def numbered_chunks(chunks: DataFrame, words: DataFrame) -> DataFrame:
     """chunk and ids: every word's number, 0 for rare words and breaks."""
-    known = words.select("lang", F.col("words")[0].alias("word"), "id")
-    numbers = (
-        entries.join(known, ["lang", "word"])
-        .groupBy("chunk")
-        .agg(F.collect_list("place").alias("places"), F.collect_list("id").alias("numbers"))
+    numbers = words.groupBy("chunk").agg(
+        F.collect_list("place").alias("places"), F.collect_list("id").alias("numbers")
     )
     fields = {"chunk": "bigint", "ids": "binary"}
 
@@ -284,7 +283,9 @@ def collocations(
     counted = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n)
     totals = chunks.select("lang", counted.alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
 
-    phrases = numbered_words(entries, least).checkpoint()
+    words = frequent_words(entries, least).checkpoint()
+    phrases = words.select("id", "lang", F.array("word").alias("words"), "a").distinct()
+    phrases = phrases.withColumns({"firsts": F.array("a"), "lasts": F.array("a")}).checkpoint()
     #: Words are no candidates; they stand for an empty table where nothing longer is frequent.
     candidates = phrases.where(F.size("words") > 1)
     sequences = None
@@ -293,7 +294,7 @@ def collocations(
         if not last:
             break
         if sequences is None:
-            sequences = numbered_chunks(chunks, entries, phrases).checkpoint()
+            sequences = numbered_chunks(chunks, words).checkpoint()
         ranges = LEAST_RANGES
         while ranges * RANGE_KEYS < occurrences:
             ranges *= 2
