@@ -41,14 +41,14 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of all batches in slices of bounded text; a longer text has a slice of its own."""
     for batch in batches:
         start = 0
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
         while start < batch.num_rows:
             done = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+            end = max(start + 1, int(np.searchsorted(sizes, done + size, "right")))
             yield batch.slice(start, end - start)
             start = end
 

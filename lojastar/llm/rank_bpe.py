@@ -29,6 +29,8 @@ from lojastar.llm.perfect_hash import WordTable
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Each worker remembers the ids of so many words that are no tokens.
 REMEMBERED_WORDS = 200_000
+#: Texts are encoded in slices of about so many bytes, since their words take many times as much.
+SLICE_BYTES = 1 << 21
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -140,7 +142,7 @@ def encode(docs: DataFrame, path: str | None = None, pattern: str = PATTERN) ->
     fields = {"doc_id": "bigint", "ids": "array<int>"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, SLICE_BYTES):
             texts = [text or "" for text in part["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], codec.value.encode(texts)], schema=arrow_schema(fields)
