@@ -70,3 +70,15 @@ def merge_and_write(
     merged = batch if target is None else upsert_by_key(target, batch, key)
     merged.write.mode("overwrite").parquet(out_path)
     return batch.sparkSession.read.parquet(out_path)
+
+
+def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The keys whose rows differ between two states of a table, repeated rows counted.
+
+    Rows are compared by the sum of their hashes, so one shuffle of keys and
+    numbers is enough, and rows that both states have cancel out before it.
+    """
+    columns = sorted(new.columns)
+    row = F.xxhash64(*columns).cast("decimal(38,0)")
+    signed = new.select(key, row.alias("h")).union(old.select(key, (-row).alias("h")))
+    return signed.groupBy(key).agg(F.sum("h").alias("h")).where("h != 0").select(key)

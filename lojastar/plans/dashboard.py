@@ -1,7 +1,8 @@
 """The dashboard's seven cards, answered from published marts alone.
 
-``PublishedMarts`` opens a folder of written marts; every report that takes
-marts can read them from there instead of rebuilding them from raw tables.
+``PublishedMarts`` opens the marts that readers get from a folder of releases; every
+report that takes marts can read them from there instead of rebuilding them from
+raw tables.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lojastar.operators.releases import Releases
 from lojastar.plans import reports
 from lojastar.plans.marts import Warehouse
 
@@ -28,16 +30,15 @@ CARD_MARTS = ("fct_orders", "fct_order_items", "dim_fx_rates")
 
 
 class PublishedMarts:
-    """The marts of a published folder, each read on first use."""
+    """The marts of the current release in a folder, each read on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+        self.releases = Releases(spark, folder)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in Warehouse.MARTS:
             raise AttributeError(name)
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return self.releases.read(name)
 
 
 def cards(marts) -> DataFrame:

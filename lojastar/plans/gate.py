@@ -1,21 +1,22 @@
 """Grade the quality suite and publish only the marts that pass.
 
-The gate materializes each mart once in the run's folder, checks the written
-copy, and publishes a mart only when neither it nor anything it is built from
-has a check at 'error'.  The graded report is written next to the marts.
+The gate writes each mart once, where no reader looks yet, and checks the written
+copy.  Then it switches readers to the new marts, all at once.  A mart that has a
+check at 'error', or is built from one that has, stays as in the release before.
+The graded report is part of the release.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from lojastar.operators.quality import Check, run_checks
+from lojastar.operators.releases import Releases
 from lojastar.plans.marts import Warehouse
 from lojastar.plans.suite import SUITE, UPSTREAM
-from lojastar.session import materialize, write_all
 
 REPORT_TABLE = "_quality_report"
 
@@ -37,29 +38,23 @@ def blocked_tables(statuses: Sequence[tuple[str, str]]) -> set[str]:
     return blocked
 
 
-def materialized_tables(wh: Warehouse, folder: str) -> dict[str, DataFrame]:
+def release_name() -> str:
+    """A name for a release made now; later ones sort after it."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H%M%S%f}"
+
+
+def written_tables(wh: Warehouse, releases: Releases) -> dict[str, DataFrame]:
     """Every staged table and mart, with the shuffle-derived stages and all
-    marts written once under ``folder`` and read back.
+    marts written once for the next release and read back.
 
     Checks then read the written columns instead of recomputing each mart
     once per check; the marts are built from the written stages.
     """
-    stages = write_all(
-        [_materializer(wh.table(n), f"{folder}/{n}") for n in SHUFFLED_STAGES]
-    )
-    for name, df in zip(SHUFFLED_STAGES, stages):
-        wh.__dict__[name] = df
+    wh.__dict__.update(releases.write({name: wh.table(name) for name in SHUFFLED_STAGES}))
     tables = {name: wh.table(name) for name in Warehouse.STAGED}
-    plans = [wh.table(n) for n in Warehouse.MARTS]
-    marts = write_all([_materializer(df, f"{folder}/{n}") for n, df in zip(Warehouse.MARTS, plans)])
-    for name, df in zip(Warehouse.MARTS, marts):
-        wh.__dict__[name] = df
-        tables[name] = df
-    return tables
-
-
-def _materializer(df: DataFrame, path: str):
-    return lambda: materialize(df, path)
+    marts = releases.write({name: wh.table(name) for name in Warehouse.MARTS})
+    wh.__dict__.update(marts)
+    return tables | marts
 
 
 def quality_gate(
@@ -67,24 +62,15 @@ def quality_gate(
 ) -> tuple[DataFrame, list[str]]:
     """Check every table before publishing it; returns (report, published marts).
 
-    Marts are written to ``<folder>/<mart>`` and the graded report to
-    ``<folder>/_quality_report``.  Candidates are written under a new
-    ``<folder>/_candidates/<run>`` first, so checks and publishing read them
-    instead of recomputing the plans.
+    ``folder`` holds the releases of the marts (see ``operators.releases``).
     """
-    spark = wh.spark
-    tables = materialized_tables(wh, f"{folder}/_candidates/{uuid.uuid4().hex}")
-    report = run_checks(tables, suite)
-    report_path = f"{folder}/{REPORT_TABLE}"
-    report.coalesce(1).write.mode("overwrite").parquet(report_path)
-    report = spark.read.parquet(report_path)
+    releases = Releases(wh.spark, folder)
+    tables = written_tables(wh, releases)
+    graded = run_checks(tables, suite).coalesce(1)
+    report = releases.write({REPORT_TABLE: graded})[REPORT_TABLE]
     # One row per check use: a bounded, tiny collect.
     statuses = [(r["model"], r["status"]) for r in report.select("model", "status").collect()]
     blocked = blocked_tables(statuses)
     published = [name for name in Warehouse.MARTS if name not in blocked]
-    write_all([_writer(tables[name], f"{folder}/{name}") for name in published])
+    releases.finish(release_name(), [*published, *SHUFFLED_STAGES, REPORT_TABLE], blocked & set(Warehouse.MARTS))
     return report, published
-
-
-def _writer(df: DataFrame, path: str):
-    return lambda: df.write.mode("overwrite").parquet(path)

@@ -9,7 +9,6 @@ they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +16,14 @@ from pyspark.sql import functions as F
 from lojastar.functions.temporal import ntz_literal
 from lojastar.operators import quality as Q
 from lojastar.operators import asof, scd2, staging
+from lojastar.operators.releases import Releases
 from lojastar.operators.staging import current_orders, type_orders
 from lojastar.plans import dashboard
 from lojastar.plans import reports as R
 from lojastar.plans import suite as S
-from lojastar.plans.gate import SHUFFLED_STAGES, quality_gate
+from lojastar.plans.gate import SHUFFLED_STAGES, quality_gate, release_name, written_tables
 from lojastar.plans.marts import Warehouse
+from lojastar.plans.order_fact import replay_order_fact
 from lojastar.session import materialize, run_folder, write_all
 from lojastar.sources import fx, loads
 from lojastar.sources.raw import Sources, read_source
@@ -401,30 +402,19 @@ def quality_gate_job(spark, folder, out: str | None = None):
 def mart_rebuild(spark, folder, out: str | None = None):
     """Rebuild and publish all nine marts; expose the staged inputs as views.
 
-    Each mart is written to ``<out>/<mart>`` (replacing its previous content)
-    and registered as a temporary view over the written table, next to the
-    ten staged views, so SQL can query the warehouse by name.
+    The marts become one release under ``out``, which readers switch to at
+    once, and temporary views next to the ten staged views, so SQL can query the
+    warehouse by name.
     """
-    target = out or run_folder(spark, "mart_rebuild")
-    wh = _wh(spark, folder)
-    # Staged tables behind a shuffle feed several marts: write them once.
-    staged = f"{target}/_staged/{uuid.uuid4().hex}"
-    stage_plans = {name: wh.table(name) for name in SHUFFLED_STAGES}
-    stages = write_all(
-        [(lambda n=n: materialize(stage_plans[n], f"{staged}/{n}")) for n in SHUFFLED_STAGES]
-    )
-    for name, df in zip(SHUFFLED_STAGES, stages):
-        wh.__dict__[name] = df
-    for name in Warehouse.STAGED:
-        wh.table(name).createOrReplaceTempView(name)
-    plans = {name: wh.table(name) for name in Warehouse.MARTS}
-    written = write_all(
-        [(lambda n=n: materialize(plans[n], f"{target}/{n}")) for n in Warehouse.MARTS]
-    )
+    releases = Releases(spark, out or run_folder(spark, "mart_rebuild"))
+    # Staged tables behind a shuffle feed several marts: they are written once.
+    tables = written_tables(_wh(spark, folder), releases)
+    releases.finish(release_name(), [*Warehouse.MARTS, *SHUFFLED_STAGES])
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
     counts = None
-    for name, published in zip(Warehouse.MARTS, written):
-        published.createOrReplaceTempView(name)
-        n = published.agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("row_count"))
+    for name in Warehouse.MARTS:
+        n = tables[name].agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("row_count"))
         counts = n if counts is None else counts.unionByName(n)
     return counts
 
@@ -437,9 +427,9 @@ def dashboard_refresh(spark, folder, out: str | None = None):
     """
     target = out or run_folder(spark, "dashboard")
     wh = _wh(spark, folder)
-    plans = {name: wh.table(name) for name in dashboard.CARD_MARTS}
-    write_all([(lambda n=n: materialize(plans[n], f"{target}/{n}")) for n in plans])
-    answers = dashboard.cards(dashboard.PublishedMarts(spark, target))
+    marts = f"{target}/marts"
+    Releases(spark, marts).publish(release_name(), {name: wh.table(name) for name in dashboard.CARD_MARTS})
+    answers = dashboard.cards(dashboard.PublishedMarts(spark, marts))
     return materialize(answers.coalesce(1), f"{target}/cards")
 
 
@@ -567,6 +557,19 @@ def order_status_snapshot(
     return scd2.with_ends(versions, "order_id")
 
 
+# Monthly runs while late extracts, reviews and rates still arrive.
+ORDER_FACT_FIRST = dt.date(2018, 7, 1)
+ORDER_FACT_LAST = dt.date(2019, 2, 1)
+
+
+def incremental_order_fact(
+    spark, folder, out: str | None = None, first=ORDER_FACT_FIRST, last=ORDER_FACT_LAST
+):
+    """Keep the order fact current over monthly runs; return which days each run changed."""
+    target = out or run_folder(spark, "order_fact")
+    return replay_order_fact(spark, folder, target, month_starts(first, last))
+
+
 # ---------------------------------------------------------------- streams
 def daily_feed_stream(spark, folder, out: str | None = None):
     """Stream the order extracts of ``folder`` into day-partitioned raw orders."""

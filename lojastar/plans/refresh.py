@@ -9,8 +9,9 @@ next day's run continues from it:
 
     <warehouse>/raw/...           raw tables (orders and lines by day)
     <warehouse>/items/...         the order-item fact by order date, built day by day
+    <warehouse>/orders/...        the order fact by order date, kept current (see plans.order_fact)
     <warehouse>/history/as_of=... the order-status versions each run opened
-    <warehouse>/marts/...         published marts and the graded report
+    <warehouse>/marts/...         releases of the marts and the graded report
 
 ``backfill`` does the same for a range of days, without history and checks.
 """
@@ -25,9 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lojastar.operators import scd2
+from lojastar.operators.incremental import changed_keys
+from lojastar.operators.releases import Releases
 from lojastar.operators.staging import current_orders
-from lojastar.plans.gate import materialized_tables, quality_gate
+from lojastar.plans.gate import SHUFFLED_STAGES, quality_gate, release_name, written_tables
 from lojastar.plans.marts import Warehouse
+from lojastar.plans.order_fact import OrderFact
 from lojastar.schemas import LOAD_DAY, SOURCES
 from lojastar.sources import loads
 from lojastar.sources.raw import Sources, read_table
@@ -36,6 +40,7 @@ from lojastar.streaming import fx_feed
 RAW_RATES = "fx_rates"
 HISTORY = "history"
 ITEMS = "items"
+ORDERS = "orders"
 
 ITEMS_SCHEMA = (
     "order_item_id string, order_id string, order_item_number int, product_id string, seller_id string, "
@@ -131,8 +136,10 @@ def refresh_items(spark: SparkSession, warehouse: str, days: Collection[str]) ->
     raw = f"{warehouse}/raw"
     orders = loads.read_raw_orders(spark, raw).select("order_id", LOAD_DAY)
     if not read_items(spark, warehouse).isEmpty():
-        loaded = orders.where(F.col(LOAD_DAY).isin(*days)).select("order_id").distinct()
-        orders = orders.join(loaded, "order_id", "left_semi")
+        loaded = orders.where(F.col(LOAD_DAY).isin(*days)).select("order_id")
+        # An order that has left these days may still stand under another one.
+        standing = read_items(spark, warehouse).where(F.col("order_date").isin(*days)).select("order_id")
+        orders = orders.join(loaded.union(standing).distinct(), "order_id", "left_semi")
     # One row per day: bounded by the calendar.
     touched = {r[0] for r in orders.select(LOAD_DAY).distinct().collect()} | set(days)
     items = Warehouse(spark, RawLayer(spark, raw, touched)).fct_order_items.persist()
@@ -144,6 +151,34 @@ def refresh_items(spark: SparkSession, warehouse: str, days: Collection[str]) ->
         items.unpersist()
 
 
+def refresh_orders(spark: SparkSession, warehouse: str, days: Collection[str]) -> None:
+    """Bring the order fact up to date with the raw tables after ``days`` were loaded.
+
+    Looks at the orders of these days, and at those whose payments, reviews or
+    customer differ from the reference tables that the fact was last built from.
+    """
+    raw = f"{warehouse}/raw"
+    sources, fact = RawLayer(spark, raw), OrderFact(spark, f"{warehouse}/{ORDERS}")
+    refreshes = Releases(spark, f"{raw}/{loads.REFERENCE}", loads.KEPT_REFRESHES).state()
+    last = fact.table.state().notes.get("reference")
+    touched = None
+    if last in refreshes.releases:
+        touched = loads.read_raw_orders(spark, raw).where(F.col(LOAD_DAY).isin(*days)).select("order_id")
+        if last != refreshes.current:
+
+            def changed(name: str, source: str, key: str) -> DataFrame:
+                before, now = (loads.reference_table(spark, raw, name, SOURCES[source], r) for r in (last, None))
+                return changed_keys(before, now, key)
+
+            buyers = changed("customers", "shop_customers", "customer_id")
+            touched = (
+                touched.union(changed("order_payments", "order_payments", "order_id"))
+                .union(changed("order_reviews", "order_reviews", "order_id"))
+                .union(sources.shop_orders.join(buyers, "customer_id", "left_semi").select("order_id"))
+            )
+    fact.refresh(sources, release_name(), touched, days, {"reference": refreshes.current})
+
+
 def refresh_day(spark: SparkSession, source_folder: str, warehouse: str, day: str) -> DataFrame:
     """Run the warehouse for one day; returns the graded check report."""
     src = Sources(spark, source_folder)
@@ -156,18 +191,20 @@ def refresh_day(spark: SparkSession, source_folder: str, warehouse: str, day: st
         (F.col("endpoint") == "daily") & (F.col("requested") == F.lit(day))
     )
     fx_feed.apply_answers(rates_dir, todays)
-    wh = _with_items(spark, warehouse, [day])
+    wh = _with_facts(spark, warehouse, [day])
     as_of = dt.datetime.fromisoformat(day) + dt.timedelta(days=1)
     advance_history(spark, f"{warehouse}/{HISTORY}", wh.stg_orders, as_of)
     report, _ = quality_gate(wh, f"{warehouse}/marts")
     return report
 
 
-def _with_items(spark: SparkSession, warehouse: str, days: Collection[str]) -> Warehouse:
-    """The warehouse over its raw tables, with the item fact updated for ``days`` instead of rebuilt."""
+def _with_facts(spark: SparkSession, warehouse: str, days: Collection[str]) -> Warehouse:
+    """The warehouse over its raw tables, with both order facts updated for ``days`` instead of rebuilt."""
     refresh_items(spark, warehouse, days)
+    refresh_orders(spark, warehouse, days)
     wh = Warehouse(spark, RawLayer(spark, f"{warehouse}/raw"))
     wh.fct_order_items = read_items(spark, warehouse)
+    wh.fct_orders = OrderFact(spark, f"{warehouse}/{ORDERS}").read()
     return wh
 
 
@@ -183,7 +220,9 @@ def backfill(spark: SparkSession, source_folder: str, warehouse: str, start: str
     loads.full_refresh(spark, source_folder, raw)
     loads.load_range(src.shop_orders, src.order_lines, start, end, raw)
     fx_feed.seed_table(spark, f"{raw}/{RAW_RATES}", src.usd_brl_rates)
-    published = materialized_tables(_with_items(spark, warehouse, loads.days_of(start, end)), marts)
+    wh, releases = _with_facts(spark, warehouse, loads.days_of(start, end)), Releases(spark, marts)
+    published = written_tables(wh, releases)
+    releases.finish(release_name(), [*Warehouse.MARTS, *SHUFFLED_STAGES])
 
     def per_day(table: DataFrame, day: str, **measures: F.Column) -> DataFrame:
         own = table.withColumn("load_date", F.col(day).cast("date")).where(

@@ -6,8 +6,8 @@ replaced by writing its partition folder in overwrite mode, so re-running a
 day never duplicates rows and an empty day clears its partition (a dynamic
 partition overwrite would leave an empty day's old rows in place).
 
-A full refresh writes its seven tables to a new folder and then names that
-folder as the current one, so readers see all new tables or all old ones.  A
+A full refresh publishes its seven tables as one release, so readers see all new
+tables or all old ones.  A
 failed day load is repaired by running it again, which is safe because every
 load replaces what it writes.
 """
@@ -21,6 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lojastar.operators.releases import Releases
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, RAW_ORDER_LINES, RAW_ORDERS, SHOP_ORDERS
 from lojastar.session import write_all
@@ -37,8 +38,9 @@ REFERENCE_TABLES = (
     ("category_translation", "category_names"),
 )
 
-# Finished full refreshes, one row each; the greatest run is the current one.
-REFRESH_RUNS = "reference_runs"
+# The folder of full refreshes. The last but one is kept, so that runs can tell what changed.
+REFERENCE = "reference"
+KEPT_REFRESHES = 2
 
 RAW_ORDERS_TABLE = "orders"
 RAW_LINES_TABLE = "order_items"
@@ -61,29 +63,18 @@ def full_refresh(spark: SparkSession, source_folder: str, raw_dir: str) -> DataF
     anything is written.  Returns ``(table_name, row_count)`` of the written
     tables; read them with ``reference_table``.
     """
-    sources = [(raw, read_source(spark, source_folder, src)) for raw, src in REFERENCE_TABLES]
+    sources = {raw: read_source(spark, source_folder, src) for raw, src in REFERENCE_TABLES}
     run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    # The seven copies are independent: run them as concurrent jobs.
-    write_all(
-        [(lambda df=df, raw=raw: df.write.parquet(f"{raw_dir}/reference/{run}/{raw}")) for raw, df in sources]
-    )
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(
-        f"{raw_dir}/{REFRESH_RUNS}"
-    )
-    counts = None
-    for raw, df in sources:
-        n = spark.read.schema(df.schema).parquet(f"{raw_dir}/reference/{run}/{raw}").agg(
-            F.lit(raw).alias("table_name"), F.count(F.lit(1)).alias("row_count")
-        )
-        counts = n if counts is None else counts.unionByName(n)
-    return counts
+    refreshes = Releases(spark, f"{raw_dir}/{REFERENCE}", KEPT_REFRESHES)
+    refreshes.publish(run, sources)
+    counts = refreshes.row_counts().where(F.col("release") == run)
+    return counts.select("table_name", "row_count")
 
 
-def reference_table(spark: SparkSession, raw_dir: str, name: str, schema) -> DataFrame:
-    """One reference raw table as the last finished full refresh left it."""
-    runs = spark.read.schema("run string").parquet(f"{raw_dir}/{REFRESH_RUNS}")
-    current = runs.agg(F.max("run")).first()[0]
-    return spark.read.schema(schema).parquet(f"{raw_dir}/reference/{current}/{name}")
+def reference_table(spark: SparkSession, raw_dir: str, name: str, schema, refresh: str | None = None) -> DataFrame:
+    """One reference raw table as the last finished full refresh left it, or another kept one."""
+    refreshes = Releases(spark, f"{raw_dir}/{REFERENCE}", KEPT_REFRESHES)
+    return refreshes.read(name, refresh).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- day loads

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from lojastar.operators.releases import Releases
 from lojastar.plans import jobs
 from tests.shop import oid, write_shop
 
@@ -83,12 +84,16 @@ def test_checks_grade_the_shop(spark, shop):
     assert jobs.check_mean_between(spark, shop).first()["mean"] == pytest.approx(3.0)
 
 
+def released(spark, folder) -> set[str]:
+    """The tables that readers find in a folder of releases."""
+    state = Releases(spark, folder).state()
+    return set(state.releases[state.current])
+
+
 def test_gate_blocks_marts_built_from_an_error(spark, shop, scratch):
     report = jobs.quality_gate_job(spark, shop, out=scratch)
     assert report.count() == 63
-    import os
-
-    published = {n for n in os.listdir(scratch) if not n.startswith("_")}
+    published = released(spark, scratch)
     # fct_orders fails its own checks; the dimensions it does not feed pass.
     assert "fct_orders" not in published
     assert {"dim_sellers", "dim_dates", "fct_payments", "dim_products"} <= published
@@ -133,8 +138,6 @@ def test_collation_changes_the_greatest_city(spark):
 
 
 def test_gate_blocks_marts_downstream_of_a_staging_error(spark, tmp_path, scratch):
-    import os
-
     from tests.shop import CATEGORIES
 
     # Made-up duplicates: a seller listed twice and a category translated twice.
@@ -150,7 +153,7 @@ def test_gate_blocks_marts_downstream_of_a_staging_error(spark, tmp_path, scratc
     }
     assert report[("stg_sellers", "check_unique", "seller_id")] == "error"
     assert report[("stg_category_translation", "check_unique", "product_category_name")] == "error"
-    published = {n for n in os.listdir(scratch) if not n.startswith("_")}
+    published = released(spark, scratch)
     assert "dim_sellers" not in published
     assert "dim_products" not in published and "fct_order_items" not in published
     assert {"dim_dates", "dim_fx_rates", "fct_payments", "dim_geography"} <= published
