@@ -11,6 +11,7 @@ loop -- and its size is bounded by the calendar, not by the rate history.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,3 +126,54 @@ def dim_fx_rates(
     At most one row per calendar day, so its size is bounded by the calendar.
     """
     return asof_rates(stg_rates, start, end).select("date_day", "brl_per_usd")
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """Per key and time, the sums of ``values`` over all rows of the key up to that time.
+
+    Days are summed first and each day's rows then start from the days before, so
+    no task gets all rows of a key that holds a large part of the table.
+    """
+    keys = list(keys)
+    sums = [F.sum(v).alias(v) for v in values]
+    at_once = rows.where(F.col(time).isNotNull()).groupBy(*keys, time).agg(*sums).withColumn("_day", F.to_date(time))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = at_once.groupBy(*keys, "_day").agg(*sums)
+    before = days.select(*keys, "_day", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}") for v in values])
+    today = Window.partitionBy(*keys, "_day").orderBy(time)
+    return at_once.join(before, [*keys, "_day"]).select(
+        *keys, time, *[(F.sum(v).over(today) + F.col(f"_{v}")).alias(v) for v in values]
+    )
+
+
+def asof_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, values: Sequence[str],
+    ties: bool = True,
+) -> DataFrame:
+    """``left`` with ``values`` of the latest row of ``right`` that has its keys and is not later.
+
+    With ``ties`` a row at exactly the same time counts. Rows without a match, a
+    key or a time get NULL; of several right rows at one time any one is taken.
+    Both sides are stacked and sorted, and the last right row is carried forward:
+    within a day by a window over the key's day, across days by a window over one
+    row for each day. So a key with very many rows is spread over tasks.
+    """
+    keys = list(keys)
+    own, found = F.struct(*left.columns), F.struct(*values)
+    no_own = F.lit(None).cast(left.select(own).schema[0].dataType)
+    none = F.lit(None).cast(right.select(found).schema[0].dataType)
+    turn = F.lit(1 if ties else -1)  # whether a left row comes after or before right rows of its time
+    asked = left.select(*keys, F.col(left_time).alias("_time"), turn.alias("_turn"), own.alias("_own"), none.alias("_found"))
+    usable = " AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, right_time])
+    given = right.where(usable).select(*keys, right_time, F.lit(0), no_own, found)
+    stacked = asked.union(given).withColumn("_day", F.to_date("_time"))
+    given_at = F.when(F.col("_turn") == 0, F.col("_time"))
+    days = stacked.groupBy(*keys, "_day").agg(F.max_by("_found", given_at).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select(*keys, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    today = Window.partitionBy(*keys, "_day").orderBy("_time", "_turn")
+    carried = stacked.withColumn("_today", F.last("_found", ignorenulls=True).over(today)).where("_turn != 0")
+    latest = F.coalesce("_today", "_before")
+    return carried.join(before, [*keys, "_day"], "left").select(
+        *[F.col("_own")[c].alias(c) for c in left.columns], *[latest[v].alias(v) for v in values]
+    )

@@ -18,7 +18,7 @@ from lojastar.operators import quality as Q
 from lojastar.operators import asof, scd2, staging
 from lojastar.operators.releases import Releases
 from lojastar.operators.staging import current_orders, type_orders
-from lojastar.plans import dashboard
+from lojastar.plans import dashboard, insights
 from lojastar.plans import reports as R
 from lojastar.plans import suite as S
 from lojastar.plans.gate import SHUFFLED_STAGES, quality_gate, release_name, written_tables
@@ -637,3 +637,33 @@ def review_response_hours(spark, folder):
 def fulfilment_stage_hours(spark, folder):
     """Mean hours of approval, carrier hand-over and delivery per purchase month."""
     return R.fulfilment_stage_hours(_wh(spark, folder).stg_orders)
+
+
+def seller_rating_at_purchase(spark, folder):
+    """The rating that each seller had at the moment of each purchase."""
+    wh = _wh(spark, folder)
+    return insights.seller_rating_at_purchase(wh.stg_order_items, wh.stg_orders, wh.stg_reviews)
+
+
+def order_backlog_daily(spark, folder):
+    """Orders in each status at the end of every day, with those that entered and left it."""
+    return insights.order_backlog_daily(read_source(spark, folder, "shop_orders"))
+
+
+def products_bought_together(spark, folder):
+    """Pairs of products bought in one order, and how much more often than chance."""
+    return insights.products_bought_together(_wh(spark, folder).stg_order_items)
+
+
+def customer_value_scores(spark, folder):
+    """Scores of every person by recency, frequency and value of purchases."""
+    wh = _wh(spark, folder)
+    return insights.customer_value_scores(wh.orders_enriched, wh.order_payment_rollup)
+
+
+def city_names(spark, folder):
+    """One name for every spelling of a city in the customer, seller and geolocation tables."""
+    wh = _wh(spark, folder)
+    staged = [wh.stg_customers, wh.stg_sellers, wh.stg_geolocation]
+    customers, sellers, points = (table.select("state", "city") for table in staged)
+    return insights.city_names(customers.union(sellers).union(points))

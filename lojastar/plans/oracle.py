@@ -832,3 +832,61 @@ ORACLE_SQL["warehouse_backfill"] = with_ctes(
     "LEFT JOIN (SELECT order_date, count(*) AS n, sum(gross_item_value) AS value FROM fct_order_items GROUP BY 1) i "
     "ON i.order_date = CAST(d AS DATE)",
 )
+
+ORACLE_SQL["seller_rating_at_purchase"] = with_ctes(
+    ["stg_order_items", "stg_orders", "stg_reviews"],
+    "SELECT s.order_id, s.seller_id, s.purchased_at, CAST(count(r.review_score) AS BIGINT) AS reviews_before, "
+    "avg(r.review_score) AS rating_before FROM (SELECT DISTINCT i.order_id, i.seller_id, o.purchased_at "
+    "FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id) s "
+    "LEFT JOIN (SELECT DISTINCT i.seller_id, v.review_id, v.order_id, v.review_score, v.review_answered_at "
+    "FROM stg_reviews v JOIN stg_order_items i ON v.order_id = i.order_id) r "
+    "ON r.seller_id = s.seller_id AND r.review_answered_at < s.purchased_at GROUP BY 1, 2, 3",
+)
+ORACLE_SQL["order_backlog_daily"] = """
+WITH days AS (SELECT CAST(unnest(generate_series(date_trunc('day', min(extracted_at)),
+    date_trunc('day', max(extracted_at)), INTERVAL 1 DAY)) AS DATE) AS day FROM shop_orders),
+held AS (SELECT d.day, o.order_id, arg_max(o.order_status, o.extracted_at) AS s
+  FROM days d JOIN shop_orders o ON o.extracted_at < d.day + INTERVAL 1 DAY GROUP BY 1, 2),
+moved AS (SELECT n.day, n.s, b.s AS before FROM held n LEFT JOIN held b ON n.order_id = b.order_id AND n.day = b.day + 1)
+SELECT day, order_status, CAST(sum(o) AS BIGINT) AS orders, CAST(sum(e) AS BIGINT) AS entered,
+  CAST(sum(d) AS BIGINT) AS departed
+FROM (SELECT day, s AS order_status, 1 AS o, CAST(before IS DISTINCT FROM s AS INT) AS e, 0 AS d FROM moved
+  UNION ALL SELECT day, before, 0, 0, 1 FROM moved WHERE before <> s) GROUP BY 1, 2"""
+ORACLE_SQL["products_bought_together"] = with_ctes(
+    ["stg_order_items"],
+    "SELECT * FROM (WITH b AS (SELECT DISTINCT order_id, product_id FROM stg_order_items), "
+    "n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1) "
+    "SELECT p.*, CAST(x.n AS BIGINT) AS baskets_a, CAST(y.n AS BIGINT) AS baskets_b, "
+    "baskets_together * (SELECT count(DISTINCT order_id) FROM b) / (x.n * y.n) AS lift FROM ("
+    "SELECT l.product_id AS product_a, r.product_id AS product_b, CAST(count(*) AS BIGINT) AS baskets_together "
+    "FROM b l JOIN b r ON l.order_id = r.order_id AND l.product_id < r.product_id GROUP BY 1, 2) p "
+    "JOIN n x ON product_a = x.product_id JOIN n y ON product_b = y.product_id)",
+)
+ORACLE_SQL["customer_value_scores"] = with_ctes(
+    ["orders_enriched", "order_payment_rollup"],
+    "SELECT *, "
+    + ", ".join(
+        f"CAST(1 + 5 * (rank() OVER (ORDER BY {value} NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS {name}"
+        for name, value in (
+            ("recency_score", "last_purchased_at"),
+            ("frequency_score", "orders"),
+            ("value_score", "total_payment_value"),
+        )
+    )
+    + " FROM (SELECT customer_unique_id, max(purchased_at) AS last_purchased_at, CAST(count(*) AS BIGINT) AS orders, "
+    "CAST(coalesce(sum(total_payment_value), 0) AS DECIMAL(22,2)) AS total_payment_value "
+    "FROM orders_enriched o LEFT JOIN order_payment_rollup p ON o.order_id = p.order_id "
+    "WHERE customer_unique_id IS NOT NULL GROUP BY 1)",
+)
+ORACLE_SQL["city_names"] = """
+WITH places AS (SELECT customer_state AS state, customer_city AS city FROM shop_customers
+  UNION ALL SELECT seller_state, seller_city FROM shop_sellers
+  UNION ALL SELECT geolocation_state, geolocation_city FROM geo_points),
+tidied AS (SELECT *, upper(state) AS city_state,
+  trim(regexp_replace(lower(split_part(city, '/', 1)), ' +', ' ', 'g'), ' ') AS tidy FROM places),
+named AS (SELECT city_state, strip_accents(tidy) AS plain, tidy,
+  row_number() OVER (PARTITION BY city_state, strip_accents(tidy) ORDER BY count(*) DESC, tidy) AS place
+  FROM tidied GROUP BY 1, 2, 3)
+SELECT t.state, t.city, t.city_state, n.tidy AS city_name, CAST(count(*) AS BIGINT) AS row_count
+FROM tidied t JOIN named n ON n.place = 1 AND t.city_state = n.city_state AND strip_accents(t.tidy) = n.plain
+GROUP BY 1, 2, 3, 4"""
