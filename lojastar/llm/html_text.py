@@ -28,11 +28,12 @@ UNSEEN = frozenset(
 #: What a head may hold. Anything else ends it, as its end tag may be missing.
 METADATA = frozenset("base link meta title noscript script style template".split())
 #: Elements that frame a page or serve the visitor.
-FRAME = frozenset("nav footer aside form menu search".split())
+FRAME = frozenset("nav footer aside menu search".split())
+HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 ARTICLE = frozenset("article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | ARTICLE | FRAME | frozenset(
-    "html body header p div section ul ol li dl dt dd table thead tbody tfoot tr td th caption "
+    "form html body header p div section ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "pre blockquote figure figcaption address hr fieldset details summary hgroup center".split()
 )
 VOID = frozenset(
@@ -118,6 +119,7 @@ class Blocks(HTMLParser):
         self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, unseen, framed, article, named
         # Elements with a furniture name: the next one around each, and whether it or one around it is BESIDE.
         self.named: list[tuple[int, bool]] = [(0, False)]
+        self.forms: set[int] = set()  # forms are among them
         self.cleared = {0}  # those of them that enclose an article, with all around them
         self.told = False  # an article has had text
         self.counts: dict[str, int] = {}
@@ -179,6 +181,10 @@ class Blocks(HTMLParser):
             while around not in self.cleared and not framed and not (self.told and self.named[named][1]):
                 self.cleared.add(around)
                 around = self.named[around][0]
+        elif tag == "form":
+            self.named.append((named, self.named[named][1]))
+            named = len(self.named) - 1
+            self.forms.add(named)
         elif tag not in ("html", "body"):
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
             if not FURNITURE.isdisjoint(names):
@@ -187,7 +193,8 @@ class Blocks(HTMLParser):
         if tag in ARTICLE and not framed and not article and named in self.cleared:
             self.articles += 1
             article = self.articles
-        self.open.append((tag, unseen or tag in UNSEEN, framed, article, named))
+        unseen = unseen or tag in UNSEEN or (tag not in ("html", "body") and hidden(attrs))
+        self.open.append((tag, unseen, framed, article, named))
         self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -210,11 +217,41 @@ class Blocks(HTMLParser):
             self.linked += len(data.strip())
 
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end takes the rest of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Marked sections are comments up to the next >, whatever their name."""
+        return self.parse_bogus_comment(i, report)
+
+    def clear_page_forms(self) -> None:
+        """A form around most of the text is the page's own, not one for the visitor."""
+        if not self.forms:
+            return
+        sizes = Counter()
+        for block in self.blocks:
+            around = block.named
+            while around:
+                sizes[around] += len(block.text)
+                around = self.named[around][0]
+        total = sum(len(block.text) for block in self.blocks)
+        for form in sorted(self.forms):
+            if 2 * sizes[form] > total and self.named[form][0] in self.cleared:
+                self.cleared.add(form)
+
+
+def hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(name == "hidden" or (name == "style" and value and HIDDEN.search(value)) for name, value in attrs)
+
+
 def blocks_of(html: str) -> list[Block]:
     parser = Blocks()
     parser.feed(html)
     parser.close()
     parser.flush()
+    parser.clear_page_forms()
     for block in parser.blocks:
         block.framed = block.framed or block.named not in parser.cleared
     return parser.blocks

@@ -172,12 +172,13 @@ def scan_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
 
     start and end count characters, end exclusive; spans are sorted by start,
     then in the order of the rules. A document without secrets has no spans. A
-    null text counts as empty. Rows equal in doc_id and text are one document
-    and give one row. Other columns go.
+    null text counts as empty. Repeated rows stay. Other columns go.
     """
     texts = identified(docs).select("order_id", "text_hash", "text")
     kinds = candidates(texts, rules)
-    searched = texts.join(kinds, ["order_id", "text_hash"], "left")
+    # Repeated rows are told apart, so that each has its own spans.
+    document = ["order_id", "text_hash", "row"]
+    searched = texts.join(kinds, document[:2], "left").withColumn("row", F.monotonically_increasing_id())
     none = F.array().cast("array<struct<rule:int,place:int,skipped:int,size:int,valid:boolean>>")
     found = []
     for number, rule in enumerate(rules):
@@ -186,10 +187,8 @@ def scan_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
         else:
             wanted = F.col("text").rlike(rule.pattern)
         found.append(F.when(wanted, matches(rule, number)).otherwise(none))
-    each = searched.select("order_id", "text_hash", F.explode_outer(F.concat(*found)).alias("m")).select(
-        "order_id", "text_hash", "m.*"
-    )
-    before = Window.partitionBy("order_id", "text_hash", "rule").orderBy("place")
+    each = searched.select(*document, F.explode_outer(F.concat(*found)).alias("m")).select(*document, "m.*")
+    before = Window.partitionBy(*document, "rule").orderBy("place")
     end = F.sum(F.col("skipped") + F.col("size")).over(before.rowsBetween(Window.unboundedPreceding, 0))
     named = F.array(*[F.lit(rule.kind) for rule in rules])
     span = F.struct(
@@ -197,7 +196,7 @@ def scan_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     )
     spans = (
         each.withColumn("end", end)
-        .groupBy("order_id", "text_hash")
+        .groupBy(*document)
         .agg(F.sort_array(F.collect_list(F.when(F.col("valid"), span))).alias("spans"))
     )
     return spans.select(

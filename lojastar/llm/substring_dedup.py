@@ -72,9 +72,8 @@ def sent_on(
 ) -> pa.RecordBatch:
     """Rows of one batch for the tasks that compare paths.
 
-    document numbers the documents of the batch by ascending identity. Of equal
-    paths only those of the first document need comparing; the others are
-    settled here, joined into long spans. So a passage that stands in a large
+    document numbers the rows of the batch by ascending identity. Of equal paths
+    only those of the first doc_id need comparing; the others are settled here, joined into long spans. So a passage that stands in a large
     part of all documents costs few rows.
     """
     order = np.lexsort((starts, document, found, kmers))
@@ -83,7 +82,8 @@ def sent_on(
     )
     new = np.r_[True, (kmers[1:] != kmers[:-1]) | (found[1:] != found[:-1])][: len(kmers)]
     first = document[np.flatnonzero(new)][np.cumsum(new) - 1] if len(new) else document
-    later = document != first
+    same_id = np.searchsorted(order_ids, order_ids)  # the first row with each row's doc_id
+    later = same_id[document] != same_id[first]
     d, s, e = document[later], starts[later], (starts + sizes)[later]
     order = np.lexsort((s, d))
     d, s, e = d[order], s[order], e[order]
@@ -136,20 +136,20 @@ def compared(rows: DataFrame, n_ranges: int) -> DataFrame:
             for own, own_path, order_id, text_hash, start, size in zip(
                 *(column.to_pylist() for column in batch.columns)
             ):
-                document = (order_id, text_hash)
+                document = (order_id, text_hash)  # compared by doc_id alone
                 if own is None:
                     out.append((None, *document, start, size))
                     continue
                 row = (own, *document, start, size)
                 if own != kmer:
-                    kmer, path, first, branched, held = own, own_path, document, False, [row]
+                    kmer, path, first, branched, held = own, own_path, order_id, False, [row]
                 elif own_path == path:
-                    if document != first:
+                    if order_id != first:
                         out.append((None, *document, start, size))
                     else:
                         (out if branched else held).append(row)
                 else:
-                    path, first, branched = own_path, document, True
+                    path, first, branched = own_path, order_id, True
                     out += [*held, row]
                     held = []
             yield pa.RecordBatch.from_arrays(
@@ -228,8 +228,8 @@ def drop_repeated_passages(
     document with a smaller doc_id; documents are compared as they come in, not
     as they are left. Returns doc_id, text, n_words (before) and n_removed for
     each row; the words that stay are joined by one space. Null texts count as
-    empty. Documents without doc_id come before all others. Rows equal in doc_id
-    and text are one document.
+    empty. Documents without doc_id come before all others. Rows that share a
+    doc_id, repeated ones among them, take nothing from each other.
     """
     texts = identified(docs).select("order_id", "text_hash", "text")
     spans = (

@@ -167,3 +167,14 @@ def test_pipeline(spark, docs, rows, tmp_path):
     left = {row.doc_id: row for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert 7 not in left and 900 not in left and 902 not in left
     assert 9 in left and len(left[9].ids) == left[9].n_tokens > 0
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_repeated_rows_keep_their_passages(spark, parts):
+    """Rows with one doc_id take nothing from each other, wherever they stand."""
+    words = [f"w{i}" for i in range(80)]
+    text = " ".join(words)
+    rows = [(1, text), (1, text), (1, f"{text} more"), (2, f"start {text}"), (2, f"start {text}"), (3, " ".join(words[:49]))]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(parts)
+    found = sorted(tuple(row)[::2] + (row.n_removed,) for row in substring_dedup.drop_repeated_passages(frame).collect())
+    assert found == [(1, 80, 0), (1, 80, 0), (1, 81, 0), (2, 81, 80), (2, 81, 80), (3, 49, 0)]

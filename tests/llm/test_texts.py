@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import time
 
 import pytest
 
@@ -188,3 +190,55 @@ def test_odd_and_empty_tables(docs):
     for operator in (bpe.token_digests, licenses.license_report, language_id.language_report, secrets.secret_report):
         assert operator(docs).count() == docs.count()
         assert operator(docs.limit(0)).count() == 0
+
+
+PROSE = "This is the story of a river that was as old as the hills and of all who lived by it. " * 2
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<body><![foo[ x ]]><article><p>{PROSE}</article><![endif]--><![CDATA[", PROSE.strip()),
+        (f"<article><p>{PROSE}</article><!-- the rest <p>{PROSE}", PROSE.strip()),
+        (f"<body><form action=/page><div><p>{PROSE}</div><p>{PROSE}</form>", f"{PROSE.strip()}\n{PROSE.strip()}"),
+        (f"<form><article><p>{PROSE}</p><form>Your name</form></article></form>", PROSE.strip()),
+        (f"<article><p>{PROSE}<p hidden>{PROSE}<div style='Display : none'><p>{PROSE}</div></article>", PROSE.strip()),
+    ],
+)
+def test_odd_pages_keep_their_text(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_random_markup_never_stops_the_parser():
+    rng = random.Random(6)
+    parts = ["<!", "<![", "<!--", "-->", "]]>", "<?", "<", "</", ">", "p", "a href=", "&#", "&amp", '"', "[x", " ", "é", "<form>"]
+    for _ in range(20_000):
+        assert isinstance(html_text.main_text("".join(rng.choices(parts, k=rng.randint(1, 30)))), str)
+
+
+@pytest.mark.parametrize("part", ["<!--", "<![CDATA[", "<![x", "<form>", "<p hidden>"])
+def test_time_grows_with_the_length_of_a_page(part):
+    start = time.perf_counter()
+    html_text.main_text(part * 60_000)
+    assert time.perf_counter() - start < 20  # a search to the end for each part takes minutes
+
+
+def test_pages_with_nulls_and_clashing_columns(spark):
+    rows = [(1, "u", f"<p>{PROSE}", "x"), (None, None, None, None), (2, None, "", "x"), (1, "u", f"<p>{PROSE}", "x")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    found = sorted(map(tuple, html_text.extract_main_text(pages).collect()), key=str)
+    story = (1, "u", PROSE.strip(), len(PROSE.strip()))
+    assert found == sorted([story, (None, None, "", 0), (2, None, "", 0), story], key=str)
+    assert html_text.extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_repeated_rows_have_the_same_secrets(spark, parts):
+    text = CREDENTIALS[0]
+    rows = [(1, text), (1, text), (1, f"{text} {text}"), (2, text), (None, text), (None, text)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(parts)
+    found = secrets.scan_secrets(frame).collect()
+    single = secrets.scan_secrets(frame.where("doc_id = 2")).first().spans
+    assert len(found) == len(rows)
+    assert sorted(len(row.spans) for row in found) == [len(single)] * 5 + [2 * len(single)]
+    assert all(row.spans[: len(single)] == single for row in found)
