@@ -92,7 +92,8 @@ def _orders_in(shop_orders: DataFrame, day_filter: F.Column) -> DataFrame:
 
 def day_orders(shop_orders: DataFrame, day: str) -> DataFrame:
     """Current orders purchased on ``day``, stamped with it and their extract time."""
-    return _orders_in(shop_orders, purchase_day() == F.lit(day)).select(
+    # A prefix of the raw text, which the Parquet scan can skip row groups by.
+    return _orders_in(shop_orders, F.col("order_purchase_timestamp").startswith(day)).select(
         *ORDER_COLUMNS, "extracted_at", F.lit(day).alias(LOAD_DAY)
     )
 
@@ -148,7 +149,8 @@ def load_range(
     without rows get their partitions cleared by an empty overwrite.
     """
     days = days_of(start, end)
-    in_range = purchase_day().between(F.lit(start), F.lit(end))
+    # The lower bound on the raw text reaches the Parquet scan, the exact test follows.
+    in_range = (F.col("order_purchase_timestamp") >= start) & purchase_day().between(F.lit(start), F.lit(end))
     # The range's orders feed both writes and the list of loaded days.
     orders = _orders_in(shop_orders, in_range).select(
         *ORDER_COLUMNS, "extracted_at", purchase_day().alias(LOAD_DAY)

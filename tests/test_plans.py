@@ -96,3 +96,11 @@ def test_line_and_payment_rollups_read_only_what_they_sum(spark, sf0001):
     assert "price" in lines and not any(c in lines for c in ("seller_id", "product_id", "shipping_limit_date"))
     payments = _plan(jobs.order_payment_rollup(spark, sf0001))
     assert "payment_value" in payments and "payment_installments" not in payments
+
+
+def test_day_filter_reaches_the_scan(spark, sf0001):
+    from lojastar.sources.loads import day_orders
+    from lojastar.sources.raw import read_source
+
+    plan = _plan(day_orders(read_source(spark, sf0001, "shop_orders"), "2018-01-05"))
+    assert "StringStartsWith(order_purchase_timestamp,2018-01-05)" in plan
