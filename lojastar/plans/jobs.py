@@ -24,6 +24,7 @@ from lojastar.plans import suite as S
 from lojastar.plans.gate import SHUFFLED_STAGES, quality_gate, release_name, written_tables
 from lojastar.plans.marts import Warehouse
 from lojastar.plans.order_fact import replay_order_fact
+from lojastar.plans.quarantine import FEEDS, Quarantine
 from lojastar.session import materialize, run_folder, write_all
 from lojastar.sources import fx, loads
 from lojastar.sources.raw import Sources, read_source
@@ -474,6 +475,14 @@ def daily_order_load(spark, folder, out: str | None = None, days=DAILY_LOAD_DAYS
     return loads.replay_days(spark, folder, days, target)
 
 
+def quarantine_load(spark, folder, out: str | None = None):
+    """Let rows of the order feeds in that are fit for the warehouse; return why others were kept back."""
+    src = Sources(spark, folder)
+    store = Quarantine(spark, out or run_folder(spark, "quarantine"))
+    store.load({table: getattr(src, feed.source) for table, feed in FEEDS.items()}, release_name())
+    return store.report()
+
+
 # A quarter-long backfill window, both ends inclusive.
 BACKFILL_START = "2017-01-01"
 BACKFILL_END = "2017-03-31"

@@ -8,6 +8,8 @@ integer arithmetic, because DuckDB divides decimals in floating point.
 
 from __future__ import annotations
 
+from lojastar.plans.quarantine import QUARANTINE_SQL
+
 NULL_PART = "'_dbt_utils_surrogate_key_null_'"
 
 
@@ -890,3 +892,4 @@ named AS (SELECT city_state, strip_accents(tidy) AS plain, tidy,
 SELECT t.state, t.city, t.city_state, n.tidy AS city_name, CAST(count(*) AS BIGINT) AS row_count
 FROM tidied t JOIN named n ON n.place = 1 AND t.city_state = n.city_state AND strip_accents(t.tidy) = n.plain
 GROUP BY 1, 2, 3, 4"""
+ORACLE_SQL["quarantine_load"] = QUARANTINE_SQL
