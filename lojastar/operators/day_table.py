@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lojastar.sources.raw import read_table
 
@@ -53,7 +54,7 @@ class DayTable:
         last = log.agg(F.max_by(F.struct("*"), "version").alias("last")).first()["last"]
         return State(*last) if last else State()
 
-    def read(self, schema: str, days: Collection[str] | None = None, state: State | None = None) -> DataFrame:
+    def read(self, schema: StructType | str, days: Collection[str] | None = None, state: State | None = None) -> DataFrame:
         """The rows of the given days, or of all; only these partitions are listed and read."""
         places = (state or self.state()).places
         wanted = places if days is None else places.keys() & set(days)

@@ -590,6 +590,7 @@ def daily_feed_stream(spark, folder, out: str | None = None):
         order_feed.source_glob(folder, "shop_orders"),
         f"{target}/orders",
         f"{target}/_checkpoint",
+        f"{target}/order_days",
     )
 
 

@@ -9,13 +9,22 @@ stop is not applied twice.
 
 The checkpoint holds what has been read; it belongs to its table, and a new
 table needs a new checkpoint.
+
+``compact`` keeps a second table with one row for each order in the partition of its
+purchase day, for readers of single days. It can run at any time beside the stream:
+it takes up the files that came since it last ran and rewrites only the days on which
+an order changed. A stopped compaction changes nothing and is simply run again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lojastar.operators.day_table import DayTable, day_of
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, SHOP_ORDERS
 from lojastar.sources.loads import ORDER_COLUMNS, purchase_day
@@ -59,10 +68,60 @@ def read_orders(spark: SparkSession, table_path: str) -> DataFrame:
     return current.select(*ORDER_COLUMNS, purchase_day().alias(LOAD_DAY))
 
 
-def run_order_feed(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> DataFrame:
-    """Process everything landed so far, then return the raw orders table."""
+def compact(spark: SparkSession, table_path: str, days_path: str) -> list[str]:
+    """Bring the table of days up to date with the streamed extracts; return the rewritten days.
+
+    Batches follow each other, so whatever a later one adds is no older than the newest
+    file taken up before. Files of that very moment are read again, which does no harm:
+    an extract that is no later than the row in place changes nothing.
+    """
+    table = DayTable(spark, days_path, LOAD_DAY)
+    state = table.state()
+    taken = int(state.notes.get("files_until", 0))
+    written = F.unix_micros("_metadata.file_modification_time")
+    files = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    new = files.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(taken)))
+    until = new.agg(F.max(written)).first()[0]
+    if until is None:
+        return []
+    held = table.read(TABLE_SCHEMA, state=state).select(
+        "order_id", F.col("extracted_at").alias("held_at"), day_of(LOAD_DAY).alias("held_day")
+    )
+    changed = _by_day(current_orders(new, stamped=True)).join(held, "order_id", "left")
+    changed = changed.where(F.col("held_at").isNull() | (F.col("extracted_at") > F.col("held_at"))).persist()
+    try:
+        # At most one row for each day of the calendar.
+        filled = {row[0] for row in changed.select(day_of(LOAD_DAY)).distinct().collect()}
+        left = {row[0] for row in changed.select("held_day").distinct().collect()} - filled - {None}
+        staying = table.read(TABLE_SCHEMA, left, state).join(changed, "order_id", "left_anti")
+        filled |= {row[0] for row in staying.select(day_of(LOAD_DAY)).distinct().collect()}
+        if filled or left or until > taken:
+            rows = table.read(TABLE_SCHEMA, filled, state).unionByName(changed.drop("held_at", "held_day"))
+            latest = _by_day(current_orders(rows, stamped=True))
+            table.replace(latest, filled, left - filled, str(until), {"files_until": str(until)}, state)
+    finally:
+        changed.unpersist()
+    return sorted(filled | left)
+
+
+def read_days(spark: SparkSession, days_path: str, days: Collection[str] | None = None) -> DataFrame:
+    """The orders of the given purchase days, or of all, as the last compaction left them."""
+    rows = DayTable(spark, days_path, LOAD_DAY).read(TABLE_SCHEMA, days)
+    return rows.select(*ORDER_COLUMNS, purchase_day().alias(LOAD_DAY))
+
+
+def _by_day(orders: DataFrame) -> DataFrame:
+    """Orders with their purchase day, NULL where the text is no day."""
+    return orders.withColumn(LOAD_DAY, F.when(purchase_day().rlike(r"^\d{4}-\d\d-\d\d$"), purchase_day()))
+
+
+def run_order_feed(
+    spark: SparkSession, landing: str, table_path: str, checkpoint: str, days_path: str
+) -> DataFrame:
+    """Process everything landed so far, then return the raw orders by purchase day."""
     start_order_feed(spark, landing, table_path, checkpoint).awaitTermination()
-    return read_orders(spark, table_path)
+    compact(spark, table_path, days_path)
+    return read_days(spark, days_path)
 
 
 def source_glob(folder: str, name: str) -> str:

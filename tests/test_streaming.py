@@ -137,3 +137,66 @@ def test_answers_applied_twice_change_no_rate(spark, data_dir, scratch):
         tables.append(sorted(tuple(r) for r in fx_feed.read_rates(spark, scratch).drop("loaded_at").collect()))
     want = fx.load_answers(src.usd_brl_rates, src.fx_responses).drop("loaded_at")
     assert tables[0] == tables[1] == sorted(tuple(r) for r in want.collect())
+
+
+def _files(folder: str) -> dict[str, float]:
+    """All data files of a table of days with the time they were written."""
+    return {
+        path: os.path.getmtime(path)
+        for root, _, names in os.walk(folder)
+        for name in names
+        if name.endswith(".parquet") and "day=" in (path := f"{root}/{name}")
+    }
+
+
+def test_compaction_moves_orders_and_leaves_other_days_alone(spark, scratch):
+    t0, t1, t2 = (dt.datetime(2017, 1, d) for d in (10, 11, 12))
+    landing, table, ckpt, days = (f"{scratch}/{name}" for name in ("landing/*", "orders", "ckpt", "days"))
+
+    def order(order_id, status, bought, extracted):
+        return (order_id, "c", status, bought, None, "", None, None, extracted)
+
+    def feed(name, *rows):
+        _land(spark, _ext(spark, list(rows)), landing, name)
+        order_feed.start_order_feed(spark, landing, table, ckpt).awaitTermination()
+
+    def on(*wanted):
+        return sorted((r.order_id, r.order_status) for r in order_feed.read_days(spark, days, wanted).collect())
+
+    feed("f1", order("a", "created", "2017-01-05 10:00:00", t1), order("b", "created", "2017-01-06 10:00:00", t0),
+         order("c", "created", "2017-01-07 10:00:00", t0), order("d", "created", "soon", t0))
+    assert order_feed.compact(spark, table, days) == ["2017-01-05", "2017-01-06", "2017-01-07", "none"]
+    before = _files(days)
+    assert order_feed.compact(spark, table, days) == []
+
+    # A stale extract of "a" on another day, and "b" moved to the day of "c".
+    feed("f2", order("a", "stale", "2017-01-08 10:00:00", t0), order("b", "shipped", "2017-01-07 09:00:00", t2))
+    assert on("2017-01-06") == [("b", "created")]
+    assert order_feed.compact(spark, table, days) == ["2017-01-06", "2017-01-07"]
+    assert on("2017-01-05") == [("a", "created")]
+    assert on("2017-01-06") == on("2017-01-08") == []
+    assert on("2017-01-07") == [("b", "shipped"), ("c", "created")]
+    assert order_feed.read_days(spark, days, ["2017-01-07"]).inputFiles() == [
+        f"file://{path}" for path in _files(days) if "place=1/day=2017-01-07" in path
+    ]
+    assert before.items() <= _files(days).items()
+    got, want = order_feed.read_days(spark, days), order_feed.read_orders(spark, table)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_stopped_compaction_loses_nothing(spark, scratch, monkeypatch):
+    landing, table, ckpt, days = (f"{scratch}/{name}" for name in ("landing/*", "orders", "ckpt", "days"))
+    rows = [("a", "c", s, f"2017-01-0{d} 10:00:00", None, None, None, None, dt.datetime(2017, 2, d)) for s, d in (("x", 5), ("y", 6))]
+    _land(spark, _ext(spark, rows[:1]), landing, "f1")
+    assert order_feed.run_order_feed(spark, landing, table, ckpt, days).count() == 1
+    _land(spark, _ext(spark, rows[1:]), landing, "f2")
+    with monkeypatch.context() as patch:
+        # The new days are written, but the run ends before it is logged.
+        patch.setattr(type(spark), "createDataFrame", lambda *_: 1 / 0)
+        try:
+            order_feed.run_order_feed(spark, landing, table, ckpt, days)
+        except ZeroDivisionError:
+            pass
+    assert [r.order_status for r in order_feed.read_days(spark, days).collect()] == ["x"]
+    assert order_feed.compact(spark, table, days) == ["2017-01-05", "2017-01-06"]
+    assert [r.order_status for r in order_feed.read_days(spark, days).collect()] == ["y"]
