@@ -13,7 +13,7 @@ bounded by the calendar. A run may keep a few notes of its own there.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +42,10 @@ def day_of(column: str) -> Column:
 
 
 class DayTable:
-    """The table under ``path``, partitioned by the date in ``column``."""
+    """The table under ``path``, partitioned by the date in ``column``.
+
+    Its rows have no columns named ``day`` or ``place``: those name the partitions.
+    """
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         self.spark = spark
@@ -92,3 +95,41 @@ class DayTable:
         places = {day: place for day, place in state.places.items() if day not in empty} | places
         row = (run, state.version + 1, places, dict(notes or {}))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def upsert(
+        self,
+        schema: StructType | str,
+        batch: DataFrame,
+        key: Sequence[str] | str,
+        run: str,
+        later: str | None = None,
+        notes: Mapping[str, str] | None = None,
+    ) -> list[str]:
+        """Put batch rows in the place of rows with the same key, whatever their day; return the rewritten days.
+
+        Table and batch have one row for each key. With ``later``, a column, a batch row
+        counts only if its value there is greater than that of the row in place. Only the
+        key columns are read of days that the batch leaves as they are.
+        """
+        state, keys = self.state(), [key] if isinstance(key, str) else list(key)
+        value = F.col(later) if later else F.lit(None)
+        held = self.read(schema, state=state).select(
+            *keys, day_of(self.column).alias("held_day"), value.alias("held_value")
+        )
+        changed = batch.join(held, keys, "left")
+        if later:
+            changed = changed.where(F.col("held_day").isNull() | (F.col(later) > F.col("held_value")))
+        changed = changed.persist()
+        try:
+            # At most one row for each day of the calendar.
+            pairs = changed.select(day_of(self.column).alias("day"), "held_day").distinct().collect()
+            filled = {row.day for row in pairs}
+            left = {row.held_day for row in pairs} - filled - {None}
+            staying = self.read(schema, left, state).join(changed, keys, "left_anti")
+            filled |= {row[0] for row in staying.select(day_of(self.column)).distinct().collect()}
+            others = self.read(schema, filled, state).join(changed, keys, "left_anti")
+            rows = others.unionByName(changed.drop("held_day", "held_value"))
+            self.replace(rows, filled, left - filled, run, notes, state)
+        finally:
+            changed.unpersist()
+        return sorted(filled | left)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lojastar.operators.day_table import DayTable, day_of
+from lojastar.operators.day_table import DayTable
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, SHOP_ORDERS
 from lojastar.sources.loads import ORDER_COLUMNS, purchase_day
@@ -76,32 +76,16 @@ def compact(spark: SparkSession, table_path: str, days_path: str) -> list[str]:
     an extract that is no later than the row in place changes nothing.
     """
     table = DayTable(spark, days_path, LOAD_DAY)
-    state = table.state()
-    taken = int(state.notes.get("files_until", 0))
-    written = F.unix_micros("_metadata.file_modification_time")
+    taken = int(table.state().notes.get("files_until", 0))
+    written = F.col("_metadata.file_modification_time")
     files = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
-    new = files.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(taken)))
-    until = new.agg(F.max(written)).first()[0]
+    new = files.where(written >= F.timestamp_micros(F.lit(taken)))
+    until = new.agg(F.max(F.unix_micros(written))).first()[0]
     if until is None:
         return []
-    held = table.read(TABLE_SCHEMA, state=state).select(
-        "order_id", F.col("extracted_at").alias("held_at"), day_of(LOAD_DAY).alias("held_day")
-    )
-    changed = _by_day(current_orders(new, stamped=True)).join(held, "order_id", "left")
-    changed = changed.where(F.col("held_at").isNull() | (F.col("extracted_at") > F.col("held_at"))).persist()
-    try:
-        # At most one row for each day of the calendar.
-        filled = {row[0] for row in changed.select(day_of(LOAD_DAY)).distinct().collect()}
-        left = {row[0] for row in changed.select("held_day").distinct().collect()} - filled - {None}
-        staying = table.read(TABLE_SCHEMA, left, state).join(changed, "order_id", "left_anti")
-        filled |= {row[0] for row in staying.select(day_of(LOAD_DAY)).distinct().collect()}
-        if filled or left or until > taken:
-            rows = table.read(TABLE_SCHEMA, filled, state).unionByName(changed.drop("held_at", "held_day"))
-            latest = _by_day(current_orders(rows, stamped=True))
-            table.replace(latest, filled, left - filled, str(until), {"files_until": str(until)}, state)
-    finally:
-        changed.unpersist()
-    return sorted(filled | left)
+    latest = _by_day(current_orders(new, stamped=True))
+    notes = {"files_until": str(until)}
+    return table.upsert(TABLE_SCHEMA, latest, "order_id", str(until), later="extracted_at", notes=notes)
 
 
 def read_days(spark: SparkSession, days_path: str, days: Collection[str] | None = None) -> DataFrame:
