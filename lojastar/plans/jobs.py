@@ -18,7 +18,7 @@ from lojastar.operators import quality as Q
 from lojastar.operators import asof, scd2, staging
 from lojastar.operators.releases import Releases
 from lojastar.operators.staging import current_orders, type_orders
-from lojastar.plans import dashboard, insights
+from lojastar.plans import dashboard, delivery_promise as promises, insights
 from lojastar.plans import reports as R
 from lojastar.plans import suite as S
 from lojastar.plans.gate import SHUFFLED_STAGES, quality_gate, release_name, written_tables
@@ -579,6 +579,22 @@ def incremental_order_fact(
     return replay_order_fact(spark, folder, target, month_starts(first, last))
 
 
+# Orders from this moment on get a promise, learnt from what was known by then.
+PROMISES_FROM = dt.datetime(2018, 7, 1)
+
+
+def delivery_promise(spark, folder, out: str | None = None, since=PROMISES_FROM):
+    """Save the delivery times learnt before ``since``; promise a time for each order bought from then on."""
+    wh = _wh(spark, folder)
+
+    def ways(orders):
+        return promises.order_ways(orders, wh.stg_customers, wh.stg_order_items, wh.stg_sellers)
+
+    past = ways(promises.known_orders(wh.src.shop_orders, since))
+    times = materialize(promises.learn(past).coalesce(1), out or run_folder(spark, "delivery_promise"))
+    return promises.promise(times, ways(wh.stg_orders.where(F.col("purchased_at") >= ntz_literal(since))))
+
+
 # ---------------------------------------------------------------- streams
 def daily_feed_stream(spark, folder, out: str | None = None):
     """Stream the order extracts of ``folder`` into day-partitioned raw orders."""
