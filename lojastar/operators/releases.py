@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lojastar.session import write_all
 from lojastar.sources.raw import read_table
@@ -81,6 +82,26 @@ class Releases:
         gone = {(name, place) for one in state.releases.values() for name, place in one.items()} - held
         write_all([lambda name=name, place=place: self._empty(name, place) for name, place in gone])
 
+    def finish_alone(self, release: str, tables: Collection[str]) -> None:
+        """Make the tables written last a release, with all others taken over, and keep no other release.
+
+        Nothing older stays of these tables in any slot, whatever stopped runs have left.
+        """
+        schemas = {name: self.read(name).schema for name in tables}
+        slots = range(self._highest_slot() + 2)
+        before = self.state()
+        taken_over = before.releases[before.current].keys() - set(tables)
+        Releases(self.spark, self.path, keep=1).finish(release, tables, taken_over)
+        used = {(name, place) for one in self.state().releases.values() for name, place in one.items()}
+        unused = [(name, slot) for name in tables for slot in slots if (name, slot) not in used]
+        write_all([lambda name=name, slot=slot: self._empty(name, slot, schemas[name]) for name, slot in unused])
+
+    def _highest_slot(self) -> int:
+        """The highest slot that any logged release has had."""
+        log = read_table(self.spark, f"{self.path}/log", LOG_SCHEMA)
+        tables = log.select(F.explode("releases").alias("release", "tables"))
+        return tables.select(F.explode("tables").alias("name", "slot")).agg(F.max("slot")).first()[0]
+
     def publish(self, release: str, tables: Mapping[str, DataFrame]) -> None:
         """Write tables and switch readers to them."""
         self.write(tables)
@@ -118,7 +139,7 @@ class Releases:
         row = self.spark.createDataFrame([tuple(state)], LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
-    def _empty(self, name: str, slot: int) -> None:
+    def _empty(self, name: str, slot: int, schema: StructType | None = None) -> None:
         path = f"{self.path}/slot={slot}/{name}"
-        schema = self.spark.read.parquet(path).schema
+        schema = schema or self.spark.read.parquet(path).schema
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
