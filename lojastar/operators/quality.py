@@ -156,28 +156,30 @@ def aggregate_checks(df: DataFrame, model: str, checks: Sequence[Check]) -> Data
 def unique_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Distinct non-NULL values occurring more than once, for every unique check.
 
-    All checked columns of all tables are stacked into one
-    ``(model, column_name, value)`` relation and counted in one grouped
+    All checked columns of all tables are stacked into one relation of values
+    with the number of their check, and counted in one grouped
     aggregate, which combines map-side; a value repeated in a third of all
     rows costs one partial count per partition.
     """
     stacked = None
-    for c in checks:
+    for number, c in enumerate(checks):
         part = tables[c.model].select(
-            F.lit(c.model).alias("model"),
-            F.lit(c.column).alias("column_name"),
-            F.col(c.column).cast("string").alias("value"),
+            F.lit(number).alias("number"), F.col(c.column).cast("string").alias("value")
         ).where(F.col("value").isNotNull())
         stacked = part if stacked is None else stacked.unionByName(part)
     repeated = (
-        stacked.groupBy("model", "column_name", "value")
+        stacked.groupBy("number", "value")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .groupBy("model", "column_name")
+        .groupBy("number")
         .agg(F.count(F.lit(1)).alias("failures"))
     )
+    models, columns = (F.array(*map(F.lit, names)) for names in zip(*[(c.model, c.column) for c in checks]))
     return repeated.select(
-        "model", F.lit(UNIQUE).alias("check_name"), "column_name", F.col("failures").cast("bigint")
+        models[F.col("number")].alias("model"),
+        F.lit(UNIQUE).alias("check_name"),
+        columns[F.col("number")].alias("column_name"),
+        F.col("failures").cast("bigint"),
     )
 
 
