@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: How stored tables are compressed: most of their bytes are keys in hex, which this halves.
+COMPRESSION = "zstd"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +57,7 @@ def materialize(df, folder: str):
     Cuts the lineage so later readers scan the written columns instead of
     recomputing the plan, and lets them prune columns at the scan.
     """
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("overwrite").parquet(folder, compression=COMPRESSION)
     return df.sparkSession.read.parquet(folder)
 
 

@@ -54,6 +54,25 @@ def test_csv_scan_rejects_malformed_input(spark, scratch, body):
         scan_text_csv(spark, path, ABC).collect()
 
 
+def test_csv_scan_splits_one_file_between_tasks(spark, scratch):
+    # Made-up rows, each with line breaks of both kinds, longer than the blocks they are read in.
+    texts = [f'{i} "said"\r\n,{"x" * (i % 7)}\r\n\n"' if i % 3 else str(i) for i in range(3000)]
+    quoted = ['"{}",,"{}"'.format(i, t.replace('"', '""')) for i, t in enumerate(texts)]
+    path = _csv(f"{scratch}/large", "\r\n".join(["\ufeffa,b,c", *quoted, ""]).encode())
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "1000")
+        rows = scan_text_csv(spark, path, ABC, folder=f"{scratch}/lines")
+        found = sorted((int(r.a), r.b, r.c) for r in rows.collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == [(i, None, t) for i, t in enumerate(texts)]
+    assert spark.read.parquet(f"{scratch}/lines").select("block").distinct().count() > 50
+
+
 def _orders(spark, rows):
     return spark.createDataFrame(rows, SOURCES["shop_orders"])
 
