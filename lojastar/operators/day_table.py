@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lojastar.session import COMPRESSION
 from lojastar.sources.raw import read_table
 
 LOG_SCHEMA = "run string, version bigint, places map<string,int>, notes map<string,string>"
@@ -90,7 +91,7 @@ class DayTable:
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("place", "day")
-                .parquet(self.path)
+                .parquet(self.path, compression=COMPRESSION)
             )
         places = {day: place for day, place in state.places.items() if day not in empty} | places
         row = (run, state.version + 1, places, dict(notes or {}))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lojastar.functions.casts import text_caster
 from lojastar.functions.temporal import ntz_literal, to_text_time
 from lojastar.operators.day_table import NO_DAY, DayTable, day_of
+from lojastar.operators.key_filter import are_not_among, key_bits, may_be_among
 from lojastar.plans.marts import Warehouse
 from lojastar.sources import fx
 from lojastar.sources.raw import Sources, read_table
@@ -40,15 +41,19 @@ ORDER_FEEDS = ("shop_orders", "order_lines", "order_payments", "order_reviews")
 
 
 class OrdersOf:
-    """Sources narrowed to the rows of some orders."""
+    """Sources narrowed to the rows of some orders; other rows go before any shuffle."""
 
-    def __init__(self, sources, order_ids: DataFrame):
+    def __init__(self, sources, order_ids: DataFrame, bits: DataFrame):
         self.sources = sources
         self.order_ids = order_ids
+        self.bits = bits
 
     def __getattr__(self, name: str) -> DataFrame:
         table = getattr(self.sources, name)
-        return table.join(self.order_ids, "order_id", "left_semi") if name in ORDER_FEEDS else table
+        return self.narrowed(table) if name in ORDER_FEEDS else table
+
+    def narrowed(self, table: DataFrame) -> DataFrame:
+        return may_be_among(table, self.bits, "order_id").join(self.order_ids, "order_id", "left_semi")
 
 
 class SeenBy:
@@ -123,21 +128,22 @@ class OrderFact:
             return
         # One rate for each calendar day.
         rates = {str(day): str(rate) for day, rate in Warehouse(self.spark, sources).dim_fx_rates.collect()}
-        held = ids = None
+        held = ids = bits = None
         if state.places and touched is not None:
             moved = {day for day in state.places if day != NO_DAY and rates.get(day) != state.notes.get(day)}
             standing = self.table.read(FACT_SCHEMA, moved.union(days), state).select("order_id")
             ids = touched.select("order_id").union(standing).distinct().persist()
-            sources = OrdersOf(sources, ids)
+            bits = key_bits(ids, "order_id").persist()
+            sources = OrdersOf(sources, ids, bits)
             held = self._days_of(sources.shop_orders).union(moved, days)
         old = self.table.read(FACT_SCHEMA, held, state)
         if ids is not None:
-            old = old.join(ids, "order_id", "left_semi")
+            old = sources.narrowed(old)
         changed = self._compared(Warehouse(self.spark, sources).fct_orders, old).persist()
         # From here on, one row for each day that changes.
         pairs = changed.select(day_of("order_date").alias("day"), "old_day", "change").distinct().collect()
         touched_days = {row.old_day for row in pairs if row.old_day} | {row.day for row in pairs if row.change != GONE}
-        kept = self.table.read(FACT_SCHEMA, touched_days, state).join(changed, "order_id", "left_anti")
+        kept = self._without(self.table.read(FACT_SCHEMA, touched_days, state), changed, bits)
         rows = changed.where(F.col("change") != GONE).unionByName(kept, allowMissingColumns=True)
         totals = self._totals(rows).collect()
         log = [(*row[1:], run) for row in totals if row.added_orders or row.changed_orders]
@@ -146,7 +152,17 @@ class OrderFact:
         filled = {row.day for row in totals}
         facts = rows.select(*old.columns)
         self.table.replace(facts, filled, touched_days - filled, run, rates | dict(notes or {}), state)
-        changed.unpersist()
+        for kept_for_run in (changed, ids, bits):
+            if kept_for_run is not None:
+                kept_for_run.unpersist()
+
+    @staticmethod
+    def _without(table: DataFrame, changed: DataFrame, bits: DataFrame | None) -> DataFrame:
+        """The table's rows of other orders than the changed ones, which are among those with a bit set."""
+        if bits is None:
+            return table.join(changed, "order_id", "left_anti")
+        looked_at = may_be_among(table, bits, "order_id").join(changed, "order_id", "left_anti")
+        return are_not_among(table, bits, "order_id").unionByName(looked_at)
 
     @staticmethod
     def _days_of(extracts: DataFrame) -> set[str]:
