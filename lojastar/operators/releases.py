@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lojastar.session import write_all
+from lojastar.session import COMPRESSION, write_all
 from lojastar.sources.raw import read_table
 
 LOG_SCHEMA = "version bigint, current string, releases map<string,map<string,int>>"
@@ -60,7 +60,7 @@ class Releases:
 
         def written(name: str) -> DataFrame:
             path = f"{self.path}/slot={slot}/{name}"
-            tables[name].write.mode("overwrite").parquet(path)
+            tables[name].write.mode("overwrite").parquet(path, compression=COMPRESSION)
             return self.spark.read.parquet(path)
 
         return dict(zip(tables, write_all([lambda name=name: written(name) for name in tables])))

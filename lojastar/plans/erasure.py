@@ -6,6 +6,9 @@ do not change. Older releases would still hold what is to be erased, so none is
 
 The raw tables change last. Until then they tell which orders belong to a person, so an
 erasure that stopped at any point is simply run again.
+
+What is to be erased is looked up once. Rows that surely stay as they are go to the new
+release without a shuffle, so only what may change is compared exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lojastar.functions.keys import surrogate_key
+from lojastar.operators.key_filter import are_not_among, key_bits, may_be_among
 from lojastar.operators.releases import Releases
 
 REPORT_SCHEMA = "table_name string, rows_before bigint, deleted_rows bigint, changed_rows bigint"
@@ -27,12 +31,12 @@ def erase_persons(raw: Releases, marts: Releases, orders: DataFrame, persons: Da
     tables there are taken over. ``orders`` gives the customer_id of each order_id, and
     ``persons`` the customer_unique_id of everyone to be erased.
     """
-    persons = persons.select("customer_unique_id").where("customer_unique_id IS NOT NULL").distinct()
+    persons = persons.select("customer_unique_id").where("customer_unique_id IS NOT NULL").distinct().persist()
     keys = persons.select(surrogate_key("customer_unique_id").alias("customer_key"))
     customers, reviews = raw.read("customers"), raw.read("order_reviews")
     accounts = customers.join(persons, "customer_unique_id", "left_semi")
     bought = orders.join(accounts, "customer_id", "left_semi")
-    reviewed = reviews.join(bought, "order_id", "left_semi").select("review_id").distinct()
+    reviewed = reviews.join(bought, "order_id", "left_semi").select("review_id").distinct().persist()
 
     marked = {
         "customers": _marked(customers, persons),
@@ -60,13 +64,18 @@ def erase_persons(raw: Releases, marts: Releases, orders: DataFrame, persons: Da
         store.write({name: new[name] for name in names})
     for store, names in stores:
         store.finish_alone(run, names)
+    persons.unpersist()
+    reviewed.unpersist()
     return raw.spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def _marked(table: DataFrame, found: DataFrame) -> DataFrame:
     """The table with ``erased``, whether a row's key is among those found."""
-    marks = found.withColumn("erased", F.lit(True))
-    return table.join(marks, found.columns, "left").select(*table.columns, F.col("erased").isNotNull().alias("erased"))
+    (key,) = found.columns
+    bits, marks = key_bits(found, key), found.withColumn("erased", F.lit(True))
+    looked_at = may_be_among(table, bits, key).join(marks, key, "left")
+    looked_at = looked_at.select(*table.columns, F.col("erased").isNotNull().alias("erased"))
+    return are_not_among(table, bits, key).withColumn("erased", F.lit(False)).union(looked_at)
 
 
 def _without(marked: DataFrame) -> DataFrame:

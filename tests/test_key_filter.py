@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lojastar.operators.key_filter import are_not_among, key_bits, may_be_among
+from lojastar.plans.erasure import _marked
 from lojastar.plans.order_fact import OrdersOf
 from lojastar.sources.raw import Sources
 
@@ -40,3 +41,12 @@ def test_an_order_fact_run_shuffles_few_other_orders(spark, sf0001, large_tables
     ids = src.shop_orders.select("order_id").distinct().limit(5)
     narrowed = OrdersOf(src, ids, key_bits(ids, "order_id")).order_lines
     assert "BroadcastHashJoin" in _joins(narrowed)
+
+
+def test_rows_that_no_erasure_concerns_are_not_shuffled(spark, sf0001, large_tables):
+    customers = Sources(spark, sf0001).shop_customers
+    persons = customers.select("customer_unique_id").distinct().limit(5)
+    marked = _marked(customers, persons)
+    assert "LeftAnti" in _joins(marked)
+    assert marked.where("erased").select("customer_unique_id").distinct().count() == 5
+    assert marked.count() == customers.count()
