@@ -21,6 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lojastar.operators.key_filter import key_bits, may_be_among
 from lojastar.operators.releases import Releases
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, RAW_ORDER_LINES, RAW_ORDERS, SHOP_ORDERS
@@ -82,11 +83,11 @@ def _orders_in(shop_orders: DataFrame, day_filter: F.Column) -> DataFrame:
     """Current orders whose purchase day satisfies ``day_filter``.
 
     Only orders with some extract passing the filter can qualify, so the
-    latest-extract aggregate runs on those orders alone; the final filter
-    applies to the current extract.
+    latest-extract aggregate runs on those orders and a few others; the final
+    filter applies to the current extract.
     """
-    candidates = shop_orders.where(day_filter).select("order_id").distinct()
-    touched = shop_orders.join(candidates, "order_id", "left_semi")
+    known = shop_orders.where("order_id IS NOT NULL")
+    touched = may_be_among(known, key_bits(known.where(day_filter), "order_id"), "order_id")
     return current_orders(touched, stamped=True).where(day_filter)
 
 
@@ -101,7 +102,7 @@ def day_orders(shop_orders: DataFrame, day: str) -> DataFrame:
 def day_lines(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every line (repeats kept) of ``orders``, stamped with its order's day."""
     days = orders.select("order_id", LOAD_DAY)
-    return order_lines.join(days, "order_id", "inner").select(
+    return may_be_among(order_lines, key_bits(orders, "order_id"), "order_id").join(days, "order_id", "inner").select(
         *LINE_COLUMNS, LOAD_DAY
     )
 
@@ -196,9 +197,7 @@ def clear_days(empty: DataFrame, table_dir: str, days: Iterable[str], column: st
 
 def _write_range(orders: DataFrame, order_lines: DataFrame, raw_dir: str) -> None:
     """Write the range's orders and their lines, replacing exactly their days."""
-    lines = order_lines.join(
-        orders.select("order_id", LOAD_DAY), "order_id", "inner"
-    ).select(*LINE_COLUMNS, LOAD_DAY)
+    lines = day_lines(order_lines, orders)
     write_all(
         [
             lambda: replace_days(orders, f"{raw_dir}/{RAW_ORDERS_TABLE}"),

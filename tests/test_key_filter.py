@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lojastar.operators.key_filter import are_not_among, key_bits, may_be_among
 from lojastar.plans.erasure import _marked
 from lojastar.plans.order_fact import OrdersOf
+from lojastar.sources.loads import day_lines, day_orders
 from lojastar.sources.raw import Sources
 
 
@@ -35,6 +36,12 @@ def test_every_wanted_key_stays_and_few_others(spark):
     assert kept | gone == set(range(20000)) and not kept & gone
 
 
+def test_a_day_load_shuffles_no_other_days(spark, sf0001, large_tables):
+    src = Sources(spark, sf0001)
+    orders = day_orders(src.shop_orders, "2018-01-05")
+    assert "BroadcastHashJoin" in _joins(orders) and "SortMergeJoin" not in _joins(orders)
+    assert "LeftSemi" in _joins(day_lines(src.order_lines, orders))
+
 
 def test_an_order_fact_run_shuffles_few_other_orders(spark, sf0001, large_tables):
     src = Sources(spark, sf0001)
