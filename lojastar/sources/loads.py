@@ -25,7 +25,7 @@ from lojastar.operators.key_filter import key_bits, may_be_among
 from lojastar.operators.releases import Releases
 from lojastar.operators.staging import current_orders
 from lojastar.schemas import LOAD_DAY, RAW_ORDER_LINES, RAW_ORDERS, SHOP_ORDERS
-from lojastar.session import write_all
+from lojastar.session import COMPRESSION, write_all
 from lojastar.sources.raw import read_source, read_table
 
 # Raw table name -> the source table that feeds it, for the full refresh.
@@ -108,7 +108,7 @@ def day_lines(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _write_day(df: DataFrame, table_dir: str, day: str) -> None:
-    df.drop(LOAD_DAY).write.mode("overwrite").parquet(f"{table_dir}/{LOAD_DAY}={day}")
+    df.drop(LOAD_DAY).write.mode("overwrite").parquet(f"{table_dir}/{LOAD_DAY}={day}", compression=COMPRESSION)
 
 
 def load_day(
@@ -185,7 +185,7 @@ def replace_days(rows: DataFrame, table_dir: str, column: str = LOAD_DAY) -> Non
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
-        .parquet(table_dir)
+        .parquet(table_dir, compression=COMPRESSION)
     )
 
 

@@ -274,3 +274,11 @@ def test_rate_loads_match_sql(spark, sf001, name, source):
     df = getattr(jobs, name)(spark, sf001).drop("loaded_at")
     cols, rows = duck_rows(sf001, _RATE_SQL.format(source=source))
     assert compare(df, cols, rows) == []
+
+
+def test_day_partitions_are_stored_with_zstd(spark, scratch):
+    loads.load_day(_orders(spark, ORDERS), _lines(spark, LINES), "2017-01-06", f"{scratch}/day")
+    loads.replace_days(spark.sql("SELECT '2017-01-06' AS _loaded_for_date, 'a' AS order_id"), f"{scratch}/range")
+    for table in ("day/orders", "day/order_items", "range"):
+        files = spark.read.parquet(f"{scratch}/{table}").inputFiles()
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
